@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,12 +21,17 @@ def strip_white_space(text: Column | str) -> Column:
     return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
+def normal_code(typed: Column | str) -> Column:
+    """A code such as a postcode or a status without spaces and with ASCII letters in upper case."""
+    return F.translate(typed, f"{ascii_lowercase} ", ascii_uppercase)
+
+
 def normal_company_number(typed: Column | str) -> Column:
     """Eight digits, or two capitals and six digits; null if the text is neither when mended.
 
     Mending removes spaces, restores capitals and puts back lost leading zeros.
     """
-    number = F.translate(typed, "abcdefghijklmnopqrstuvwxyz ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    number = normal_code(typed)
     return F.when(number.rlike(r"\A([0-9]{1,8}|[A-Z]{2}[0-9]{6})\z"), F.lpad(number, 8, "0"))
 
 

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from corpledger.functions.text import company_name_key, person_name_key
 from corpledger.operators.graph import connected_components
 from corpledger.operators.grouping import skew_join
-from corpledger.operators.ordered import total_count, total_min, with_group_totals
+from corpledger.operators.ordered import Total, total_count, total_min, with_group_totals
 from corpledger.operators.similarity import similar_texts
 from corpledger.operators.verification import ROLE_KEY, is_verified
-from corpledger.storage.files import materialize
 
 PERSON_COLUMNS = ("person_id", "full_name", "birth_year", "birth_month")
 
 
+def first_role() -> Total:
+    """The role that names a cluster: directors before controllers, then the least id."""
+    kind, role_id = F.col("role_kind"), F.col("role_id")
+    return total_min(
+        F.struct(kind != "director", kind.alias("cluster_kind"), role_id.alias("cluster_id"))
+    )
+
+
 def person_clusters(roles: DataFrame) -> DataFrame:
     """Cluster the rows of a roster with `PERSON_COLUMNS` that belong to one person.
 
@@ -36,20 +43,15 @@ def person_clusters(roles: DataFrame) -> DataFrame:
         named, ["name", "nameless"], ROLE_KEY, node=total_min("person_id")
     ).checkpoint()
     aliases = anchored.where(F.col("person_id") != F.col("node")).select("person_id", "node")
-    people = connected_components(materialize(aliases.distinct().toDF("src", "dst")))
+    people = connected_components(aliases.toDF("src", "dst"))
 
     person = F.coalesce("component", "node")
     cluster = F.struct(person, F.when(person.isNull(), F.struct("name", "nameless")))
-    rank = F.struct(
-        F.col("role_kind") != "director",
-        F.col("role_kind").alias("cluster_kind"),
-        F.col("role_id").alias("cluster_id"),
-    )
     clustered = with_group_totals(
         skew_join(anchored, people, ["node"], "left").withColumn("cluster", cluster),
         ["cluster"],
         ROLE_KEY,
-        first=total_min(rank),
+        first=first_role(),
         cluster_size=total_count(),
         verified=total_count(is_verified()),
     )

@@ -1 +1,97 @@
-"""Queries that fit, save, apply and judge the learned models."""
+"""Queries that fit a model, save it as ``model``, apply it and write its ``quality``.
+
+The forecasts look back from the reporting date, so that what really happened stands beside them.
+"""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+
+from corpledger.functions.time import add_months
+from corpledger.learning import change_likelihood, person_match, unusual_runs, verification_risk
+from corpledger.learning.classifier import quality_report
+from corpledger.learning.identities import resolve_people
+from corpledger.learning.volume_forecast import forecast_volume
+from corpledger.plans.inputs import AS_OF, all_role_records, full_roster, listed_keys, output_folder
+from corpledger.sources.raw import load_documents, load_table
+from corpledger.storage.tables import publish
+
+_QUARTER = 3
+_HELD_OUT_MONTHS = 2
+
+
+def learn_person_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The chance that each director and individual controller of a company are one person."""
+    output_dir = output_folder(spark, output_dir)
+    roles, labels, model = _match_model(spark, data_dir, output_dir, as_of)
+    pairs = person_match.score_company_pairs(roles, labels, model).checkpoint()
+    held_out = pairs.where("label_use = 'test'")
+    publish(quality_report(held_out, "score", "same_person"), f"{output_dir}/quality")
+    return pairs.drop("same_person")
+
+
+def learn_person_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The person behind every role, despite misspellings, initials and second ids."""
+    roles, _, model = _match_model(spark, data_dir, output_folder(spark, output_dir), as_of)
+    return resolve_people(roles, model)
+
+
+def learn_change_likelihood(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Each profile's chance of changing in the last quarter, and whether the feed says it did."""
+    output_dir = output_folder(spark, output_dir)
+    start = add_months(as_of, -_QUARTER)
+    snapshots = load_documents(spark, data_dir, "profile_snapshots")
+    scores = change_likelihood.change_scores(snapshots, start, _QUARTER, f"{output_dir}/model")
+    feed = load_documents(spark, data_dir, "change_feed")
+    judged = change_likelihood.with_feed_outcome(scores, feed, start, _QUARTER).checkpoint()
+    publish(quality_report(judged, "score", "changed"), f"{output_dir}/quality")
+    return judged
+
+
+def learn_verification_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The risk that each role unverified a quarter ago would stay so, and whether it has."""
+    output_dir = output_folder(spark, output_dir)
+    records, start = all_role_records(spark, data_dir), add_months(as_of, -_QUARTER)
+    risks = verification_risk.risk_scores(records, start, _QUARTER, f"{output_dir}/model")
+    judged = verification_risk.with_outcome(risks, full_roster(spark, data_dir, as_of)).checkpoint()
+    publish(quality_report(judged, "risk", "still_unverified"), f"{output_dir}/quality")
+    return judged
+
+
+def learn_volume_forecast(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 14
+) -> DataFrame:
+    """Each shard's forecast and actual events for every hour of the last two weeks."""
+    feed = load_table(spark, data_dir, "change_feed")
+    return forecast_volume(feed, as_of - timedelta(days=days), hours=24 * days)
+
+
+def learn_unusual_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingestion runs ranked by how unusual their errors, pace and yield are, with the reason."""
+    responses = load_documents(spark, data_dir, "responses")
+    traits = unusual_runs.run_traits(listed_keys(spark, data_dir), responses).checkpoint()
+    model = f"{output_folder(spark, output_dir)}/model"
+    return unusual_runs.rank_runs(traits, publish(unusual_runs.learn_baseline(traits), model))
+
+
+def _match_model(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date
+) -> tuple[DataFrame, DataFrame, PipelineModel]:
+    roles = person_match.described_roles(all_role_records(spark, data_dir)).checkpoint()
+    labels = person_match.current_labels(
+        load_table(spark, data_dir, "match_labels"), test_from=add_months(as_of, -_HELD_OUT_MONTHS)
+    )
+    return roles, labels, person_match.fit_match_model(roles, labels, f"{output_dir}/model")

@@ -43,8 +43,7 @@ def ingest_snapshots(
     table = (table or SnapshotTable(spark, f"{output_dir}/snapshots")).ensure()
     quarantine = feed_quarantine(spark, output_dir)
 
-    def store(batch: DataFrame, _: int) -> None:
-        checked = batch.checkpoint()
+    def store(checked: DataFrame, _: int) -> None:
         run_together(
             spark,
             lambda: table.append(to_snapshots(checked.where("valid"), "payload", "delivery_id")),

@@ -41,7 +41,7 @@ class StreamJob:
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.merge(batch, batch_id + 1))
+            .foreachBatch(self._store)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .trigger(**trigger)
             .start()
@@ -51,6 +51,11 @@ class StreamJob:
         """Consume everything that has arrived since the last run, then stop."""
         self.start().awaitTermination()
 
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # State advances only as a batch is read, so read it exactly once, even on a replay that
+        # the tables are going to ignore.
+        self.merge(batch.checkpoint(), batch_id + 1)
+
 
 def upsert_job(updates: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
     """Keep the latest update of each ``key``; one whose optional ``deleted`` is true removes it."""
