@@ -1,73 +1,83 @@
-"""Strict, typed access to raw JSON text, evaluated inside the JVM as variants."""
+"""Strict, typed access to raw JSON text, evaluated inside the JVM.
+
+A document is a struct with one variant for each top-level member of interest. Variants keep their
+JSON type, so a number is never mistaken for a string, and all other members are merely skipped.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_OBJECT_START = r"\A[ \t\r\n]*\{"
+_QUOTED_DATE = r'\A"(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})"\z'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
-@dataclass(frozen=True)
-class Document:
-    """A JSON object found at ``root`` inside the variant column ``column``.
+def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
+    """Add the struct ``name``, null unless ``text`` is exactly one JSON object that fits ``fields``.
 
-    The column is null where a row has no object. Member paths are written ``a.b`` or ``a[0]``.
+    Spark's parser stops after the first value and ignores what follows it. The text is therefore
+    parsed as the middle of an array that has to begin and end with the text's own checksum.
     """
+    checksum = F.col("_checksum")
+    guard = [F.lit('{"_checksum":"'), checksum, F.lit('"}')]
+    framed = F.concat(F.lit('{"parts":['), *guard, F.lit(","), text, F.lit(","), *guard, F.lit("]}"))
+    schema = f"parts array<struct<{fields}, _checksum string>>, unreadable string"
+    first, middle, last = (F.get("_frame.parts", place) for place in range(3))
+    is_whole = (first["_checksum"] == checksum) & (last["_checksum"] == checksum)
+    sole_object = F.when(is_whole & F.isnull("_frame.unreadable"), middle.dropFields("_checksum"))
 
-    column: str
-    root: str = "$"
+    rows = rows.withColumn("_checksum", F.hex(F.xxhash64(text)))
+    rows = with_column_once(rows, "_frame", F.from_json(framed, schema, _STRICT_JSON))
+    return with_column_once(rows, name, sole_object).drop("_frame", "_checksum")
 
-    def exists(self) -> Column:
-        """True where the row has an object."""
-        return F.isnotnull(self.column)
 
-    def get(self, path: str, data_type: str = "variant") -> Column:
-        """A member converted leniently to ``data_type``; null if absent or inconvertible."""
-        return F.try_variant_get(self.column, f"{self.root}.{path}", data_type)
+def with_document(rows: DataFrame, text: Column | str, members: Iterable[str]) -> DataFrame:
+    """Add the ``document`` of ``members``; null unless ``text`` is exactly one JSON object."""
+    return with_json_object(rows, "document", text, _variant_fields(members))
 
-    def is_null(self, path: str) -> Column:
-        """True if the member is absent or JSON null."""
-        return self.get(path, "string").isNull()
 
-    def is_text(self, path: str) -> Column:
-        """True if the member is a JSON string, the only type that converts to binary."""
-        return self.get(path, "binary").isNotNull()
+def as_document(value: Column, members: Iterable[str]) -> Column:
+    """The document of a variant's ``members``; null unless the variant is an object."""
+    return value.try_cast(f"struct<{_variant_fields(members)}>")
 
-    def text(self, path: str) -> Column:
-        """The member if it is a JSON string, else null."""
-        return self.get(path, "binary").cast("string")
 
-    def number(self, path: str) -> Column:
-        """The member as a double if it is a JSON number, else null."""
-        return F.to_json(self.get(path)).try_cast("double")
+def nested(value: Column | str, path: str) -> Column:
+    """The variant at a path such as ``$.a`` or ``$[0]`` inside another; null if there is none."""
+    return F.try_variant_get(value, path, "variant")
 
-    def date(self, path: str) -> Column:
-        """The member as a date if it is a string naming a real day as yyyy-MM-dd, else null."""
-        return F.regexp_extract(self.get(path, "string"), _ISO_DATE, 0).try_cast("date")
 
+def is_missing(value: Column) -> Column:
+    """True if a variant is absent or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
 
-DOCUMENT = Document("_document", root="$[0]")
 
+def is_text(value: Column) -> Column:
+    """True if a variant is a JSON string; never null."""
+    # Printing is far cheaper than converting. It also quotes a number too large for a double.
+    plainly_text = F.to_json(value).rlike(r'\A"(?!-?Infinity")')
+    return value.isNotNull() & (plainly_text | as_text(value).isNotNull())
 
-def with_document(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Parse ``text`` into `DOCUMENT`, which exists only if the text is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows it. The text is therefore
-    parsed as the first element of an array that has to end with the text's own checksum.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = with_column_once(
-        rows, "_framed", F.when(text.rlike(_OBJECT_START), F.try_parse_json(framed))
-    )
-    ends_there = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    document = F.when(ends_there, F.col("_framed"))
-    return with_column_once(parsed, DOCUMENT.column, document).drop("_framed")
+def as_text(value: Column) -> Column:
+    """A variant's text if it is a JSON string, the only type that converts to binary; else null."""
+    return value.try_cast("binary").cast("string")
+
+
+def as_number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    return F.to_json(value).try_cast("double")
+
+
+def as_date(value: Column) -> Column:
+    """A variant as a date if it is a string naming a real day as yyyy-MM-dd, else null."""
+    return F.regexp_extract(F.to_json(value), _QUOTED_DATE, 1).try_cast("date")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -77,3 +87,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     that with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _variant_fields(members: Iterable[str]) -> str:
+    return ", ".join(f"`{member}` variant" for member in members)

@@ -47,7 +47,8 @@ def decimal_header(headers: Column, name: str) -> Column:
 
 
 def _header_matching(headers: Column, name: str, pattern: str) -> Column:
+    spellings = F.map_filter(headers, lambda key, _: key.rlike(rf"(?i)\A{name}\z"))
+    # Several spellings are joined as HTTP joins repeated headers, which no number looks like.
+    value = F.array_join(F.map_values(spellings), ",", null_replacement="")
     # A cast alone would also accept "nan", "inf" and "5d", hence the pattern.
-    spellings = F.map_values(F.map_filter(headers, lambda key, _: key.rlike(rf"(?i)\A{name}\z")))
-    value = F.when(F.size(spellings) == 1, F.get(spellings, 0))
     return F.regexp_substr(F.trim(value), F.lit(rf"\A{pattern}\z"))

@@ -13,6 +13,7 @@ from corpledger.operators.grouping import skew_join
 from corpledger.operators.linking import first_role
 from corpledger.operators.ordered import total_count, total_max, with_group_totals
 from corpledger.operators.verification import ROLE_KEY
+from corpledger.storage.files import materialize
 
 # Two descriptions of one person agree in all fields of at least one block, unless they differ in
 # several ways at once. Each block forgives the fault it is named after.
@@ -50,7 +51,7 @@ def resolve_people(roles: DataFrame, model: PipelineModel, min_score: float = 0.
     links = with_score(compared, agreement("person", "best.person"), model, "score")
     links = links.where(F.col("score") >= min_score).select("node", "best.node").toDF("src", "dst")
 
-    linked = skew_join(held, connected_components(links), ["node"], "left")
+    linked = skew_join(held, connected_components(materialize(links)), ["node"], "left")
     people = with_group_totals(
         linked.drop("person").withColumn("component", F.coalesce("component", "node")),
         ["component"],

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions import http
+from corpledger.functions.documents import with_column_once
 from corpledger.operators.grouping import latest
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 
@@ -36,13 +37,12 @@ def with_throttle_columns(responses: DataFrame) -> DataFrame:
     The last two mean something only together, so both are null if either is unusable.
     """
     headers = F.col("headers")
-    parsed = responses.withColumns(
-        {
-            "retry_after": http.decimal_header(headers, http.RETRY_AFTER),
-            "remaining": http.integer_header(headers, http.QUOTA_REMAINING),
-            "reset_epoch": http.decimal_header(headers, http.QUOTA_RESET),
-        }
+    numbers = F.struct(
+        http.decimal_header(headers, http.RETRY_AFTER).alias("retry_after"),
+        http.integer_header(headers, http.QUOTA_REMAINING).alias("remaining"),
+        http.decimal_header(headers, http.QUOTA_RESET).alias("reset_epoch"),
     )
+    parsed = with_column_once(responses, "numbers", numbers).select(*responses.columns, "numbers.*")
     has_both = F.isnotnull("remaining") & F.isnotnull("reset_epoch")
     return parsed.withColumns(
         {name: F.when(has_both, F.col(name)) for name in ("remaining", "reset_epoch")}

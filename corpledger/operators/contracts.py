@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -9,9 +10,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.functions.documents import DOCUMENT, Document, with_column_once, with_document
-
-NOT_OBJECT = "not_object"
+from corpledger.functions.documents import (
+    as_date,
+    as_text,
+    is_missing,
+    is_text,
+    with_column_once,
+    with_document,
+)
 
 
 @dataclass(frozen=True)
@@ -30,47 +36,58 @@ class Member:
     is_date: bool = False
     alias: str | None = None
 
-    def passes(self, document: Document) -> Column:
-        """True if the document's member is acceptable; never null."""
-        fits = document.date(self.name).isNotNull() if self.is_date else document.is_text(self.name)
-        return fits if self.required else fits | document.is_null(self.name)
+    def value(self) -> Column:
+        """The member's typed value in the column ``document``; null if it has none."""
+        return (as_date if self.is_date else as_text)(self._raw())
+
+    def passes(self) -> Column:
+        """True if the member of the column ``document`` is acceptable; never null."""
+        fits = self.value().isNotNull() if self.is_date else is_text(self._raw())
+        return fits if self.required else fits | is_missing(self._raw())
 
-    def value(self, document: Document) -> Column:
-        """The typed value of a member that passes."""
-        return document.get(self.name, "date" if self.is_date else "string")
+    def _raw(self) -> Column:
+        return F.col(f"document.`{self.name}`")
 
 
 @dataclass(frozen=True)
 class Contract:
-    """The members that a kind of document is checked for."""
+    """The members that a kind of document is checked for.
+
+    Its methods read the column ``document``, as `with_document` adds it for the contract's `names`.
+    """
 
     members: tuple[Member, ...]
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the members in the document."""
+        return [member.name for member in self.members]
+
     @property
     def columns(self) -> list[str]:
         """The names of the typed fields."""
         return [member.alias or member.name for member in self.members]
 
-    def holds(self, document: Document = DOCUMENT) -> Column:
-        """True if the document is an object and all members pass."""
-        return reduce(and_, (member.passes(document) for member in self.members), document.exists())
+    def holds(self) -> Column:
+        """True if there is a document and all its members pass."""
+        return reduce(and_, (member.passes() for member in self.members), F.isnotnull("document"))
 
-    def violations(self, document: Document = DOCUMENT) -> Column:
+    def violations(self) -> Column:
         """The failing members, alphabetical and joined with commas, or ``not_object``."""
         members = sorted(self.members, key=lambda member: member.name)
-        failing = (F.when(~member.passes(document), member.name) for member in members)
-        return F.when(document.exists(), F.concat_ws(",", *failing)).otherwise(NOT_OBJECT)
+        failing = (F.when(~member.passes(), member.name) for member in members)
+        return F.when(F.isnull("document"), "not_object").otherwise(F.concat_ws(",", *failing))
 
-    def fields(self, document: Document = DOCUMENT) -> dict[str, Column]:
-        """The typed members of a valid document, by column name."""
-        return {name: member.value(document) for name, member in zip(self.columns, self.members)}
+    def fields(self) -> dict[str, Column]:
+        """The typed members, by column name."""
+        return {name: member.value() for name, member in zip(self.columns, self.members)}
 
-    def check(self, rows: DataFrame, document: Document = DOCUMENT) -> DataFrame:
-        """Add ``violations``, ``valid`` and the typed fields, which are null on invalid rows."""
+    def check(self, rows: DataFrame) -> DataFrame:
+        """Replace ``document`` with ``violations``, ``valid`` and the fields, null if invalid."""
         valid = F.col("violations") == ""
-        fields = {name: F.when(valid, value) for name, value in self.fields(document).items()}
-        checked = with_column_once(rows, "violations", self.violations(document))
-        return checked.withColumns({"valid": valid, **fields})
+        fields = {name: F.when(valid, value) for name, value in self.fields().items()}
+        checked = with_column_once(rows, "violations", self.violations())
+        return checked.withColumns({"valid": valid, **fields}).drop("document")
 
 
 # The members of a company profile and of a search result that later steps depend on.
@@ -93,15 +110,13 @@ SEARCH_RESULT = Contract(
 )
 
 
-def check_profiles(rows: DataFrame, text: Column | str) -> DataFrame:
+def check_profiles(rows: DataFrame, text: str) -> DataFrame:
     """Check the JSON in ``text`` against the profile contract; see `Contract.check`."""
-    return PROFILE.check(with_document(rows, text)).drop(DOCUMENT.column)
+    return PROFILE.check(with_document(rows, text, PROFILE.names))
 
 
-def valid_profiles(rows: DataFrame, text: str, **extras: Column) -> DataFrame:
-    """The rows whose ``text`` is a valid profile, with its typed fields.
-
-    ``extras`` are further columns to read from `DOCUMENT` while the text is parsed.
-    """
-    valid = with_document(rows, text).where(PROFILE.holds())
-    return valid.withColumns({**PROFILE.fields(), **extras}).drop(DOCUMENT.column)
+def valid_profiles(rows: DataFrame, text: str, extras: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``text`` is a valid profile, with its fields and, as variants, ``extras``."""
+    valid = with_document(rows, text, [*PROFILE.names, *extras]).where(PROFILE.holds())
+    others = {name: F.col("document")[name] for name in extras}
+    return valid.withColumns({**PROFILE.fields(), **others}).drop("document")

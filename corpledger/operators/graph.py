@@ -1,61 +1,93 @@
 """Graph algorithms on an edge list with the columns ``src`` and ``dst``.
 
 Each hop is a join and a partial aggregate, so a node with very many neighbours is never gathered
-in one task. Several hops make one pass, and each pass is saved to the shared checkpoint folder.
-The loops run until nothing changes; there is no limit on depth.
+in one task. Every pass is saved to the shared checkpoint folder. The loops run until nothing
+changes; there is no limit on depth.
 """
 
 from __future__ import annotations
 
 import itertools
+import operator
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import skew_join, union_all
+from corpledger.session import run_together
 from corpledger.storage.files import counted, materialize
 
-HOPS_PER_PASS = 4
+# Edges are joined into edges twice as long only while there are at most this many times as many.
+_GROWTH_LIMIT = 4
+_CONTRACTION_HOPS = 4
 _TRIM_HOPS = 6
 
 
+@dataclass(frozen=True)
+class Weights:
+    """How the ``weight`` of edges combines ``along`` one route and ``across`` parallel routes."""
+
+    along: Callable[[Column, Column], Column]
+    across: Callable[[Column], Column]
+
+
+LENGTHS = Weights(along=operator.add, across=F.min)
+FRACTIONS = Weights(along=operator.mul, across=F.sum)
+
+
 def propagate(
     start: DataFrame,
     edges: DataFrame,
     merge: Callable[[Column], Column],
-    send: Callable[[Column], Column] = lambda value: value,
+    sent: Column | str = "value",
+    weights: Weights = LENGTHS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Carry values along the edges and return what each node ends up with.
+    """Carry values along all routes and return the ``value`` that each ``node`` ends up with.
+
+    After each pass the edges are joined end to end, so the next carries values twice as far and
+    a depth of d takes about log d passes. In a hierarchy that adds no edges. Where it would
+    multiply them, which is worked out beforehand, the last set of edges is followed step by step.
 
     Args:
         start: ``node``, the ``by`` columns and a ``value``.
-        edges: The graph. It is read on every pass, so give a materialised table.
+        edges: The graph, with a ``weight`` on each edge.
         merge: Aggregates the values that meet at a node. On a graph with cycles it must ignore
             repeats, as minimum and set union do; a sum needs an acyclic graph.
-        send: What a value becomes on crossing an edge, whose columns it may use.
+        sent: What ``value`` becomes over a route of a given ``weight``.
+        weights: How the weight of a route follows from those of its edges.
         by: Columns that keep separate propagations apart.
     """
-    keys = ["node", *by]
-    value, is_last = F.col("value"), F.col("is_last")
-    state = frontier = start.checkpoint()
+    spark, keys = start.sparkSession, ["node", *by]
+    value, offered = F.col("value"), F.col("offered")
+    brings_news = ~merge(value).eqNullSafe(merge(F.when(offered.isNull(), value)))
+    news = F.when(brings_news, merge(F.when(offered, value)))
+    outcome = [merge(value).alias("value"), news.alias("news")]
+
+    edges, size = counted(edges)
+    state, edges = run_together(spark, start.checkpoint, partial(materialize, edges))
+    edge_limit = _GROWTH_LIMIT * size.get["rows"]
+    senders, doubling = state, True
     while True:
-        offers = [state.withColumn("is_last", F.lit(False))]
-        for hop in range(1, HOPS_PER_PASS + 1):
-            frontier = _hop(frontier, edges, by).agg(merge(send(value)).alias("value"))
-            offers.append(frontier.withColumn("is_last", F.lit(hop == HOPS_PER_PASS)))
-        # Earlier hops have been passed on already. The last one is pending if it brought news.
-        brings_news = ~merge(value).eqNullSafe(merge(F.when(~is_last, value)))
-        pending = F.when(brings_news, F.first(F.when(is_last, value), ignorenulls=True))
-        merged = union_all(*offers).groupBy(*keys)
-        merged = merged.agg(merge(value).alias("value"), pending.alias("pending"))
-        merged, unsettled = counted(merged, F.isnotnull("pending"))
-        merged = merged.checkpoint()
-        state = merged.drop("pending")
+        offers = _moved(senders, edges).select("dst", *by, sent, F.lit(True))
+        merged = union_all(state, offers.toDF(*keys, "value", "offered")).groupBy(keys).agg(*outcome)
+        merged, unsettled = counted(merged, F.isnotnull("news"))
+        if doubling:
+            square = partial(_squared, edges, weights, edge_limit)
+            merged, longer = run_together(spark, merged.checkpoint, square)
+            doubling = longer is not None
+        else:
+            merged = merged.checkpoint()
+        state = merged.drop("news")
         if not unsettled.get["rows"]:
             return state
-        frontier = merged.select(*keys, F.col("pending").alias("value")).dropna(subset="value")
+        if doubling:
+            senders, edges = state, longer
+        else:
+            senders = merged.select(*keys, F.col("news").alias("value")).dropna(subset="value")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,8 +95,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes adopt the lowest of random ranks a few hops around, and those that agree are contracted
     into one. The graph shrinks by a constant factor, so passes grow with its logarithm.
+    ``edges`` is read twice, so give a materialised table.
     """
-    edges = materialize(edges.select("src", "dst"))
     levels = []
     for level in itertools.count():
         ends = F.array("src", "dst")
@@ -75,7 +107,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         rank = F.struct(F.xxhash64("src", F.lit(level)), F.col("src").alias("component"))
         ranks = around.groupBy(F.col("dst").alias("node")).agg(F.min(rank).alias("rank"))
-        for _ in range(HOPS_PER_PASS):
+        for _ in range(_CONTRACTION_HOPS):
             ranks = _hop(ranks, around).agg(F.min("rank").alias("rank"))
         levels.append(ranks.select("node", "rank.component").checkpoint())
         contracted = (
@@ -103,9 +135,10 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
 
     Nodes that reach each other share their least ancestor and their least descendant. Where these
     two are the same node, its component is found. Edges between nodes that disagree lie on no
-    cycle and are dropped, and the rest is examined again.
+    cycle and are dropped, and the rest is examined again. ``edges`` is read several times, so give
+    a materialised table.
     """
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
     found = [edges.toDF("node", "component").limit(0)]
     while True:
         core, remaining = counted(_trim(edges))
@@ -129,10 +162,29 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
-def _hop(nodes: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+def _moved(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each row of ``nodes`` with each edge that leaves its ``node``."""
+    return skew_join(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
+
+
+def _hop(nodes: DataFrame, edges: DataFrame) -> GroupedData:
     """The rows of ``nodes`` moved along the edges, grouped by the ``node`` they arrive at."""
-    moved = skew_join(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
-    return moved.groupBy(F.col("dst").alias("node"), *by)
+    return _moved(nodes, edges).groupBy(F.col("dst").alias("node"))
+
+
+def _squared(edges: DataFrame, weights: Weights, limit: int) -> DataFrame | None:
+    """One edge for all routes of two edges between two nodes; None if these exceed ``limit``."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("enters", "node"))
+    through = F.sum("enters").cast("double") * F.sum(1 - F.col("enters"))
+    routes = ends.groupBy("node").agg(through.alias("routes")).agg(F.sum("routes")).first()[0]
+    if not routes:
+        return edges.limit(0)
+    if routes > limit:
+        return None
+    first = edges.select("src", "dst", "weight").toDF("origin", "node", "first_weight")
+    weight = weights.across(weights.along(F.col("first_weight"), F.col("weight")))
+    joined = _moved(first, edges).groupBy("origin", "dst").agg(weight)
+    return materialize(joined.toDF("src", "dst", "weight"))
 
 
 def _with_labels(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
@@ -162,7 +214,8 @@ def _trim(edges: DataFrame) -> DataFrame:
 def _least_relatives(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``least`` ancestor and descendant, counting itself as both."""
     arcs = _both_ways(edges).select(
-        *(F.struct(F.col(end).alias("id"), "forward").alias(end) for end in ("src", "dst"))
+        *(F.struct(F.col(end).alias("id"), "forward").alias(end) for end in ("src", "dst")),
+        F.lit(1).alias("weight"),
     )
     ends = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     least = propagate(ends.withColumn("value", F.col("node.id")), arcs, F.min)

@@ -42,6 +42,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop("_key_hash")
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out to all shuffle partitions ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes going in, and would give that step too few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

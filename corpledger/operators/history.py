@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpledger.functions.canonical import leaf_values
-from corpledger.functions.documents import DOCUMENT, with_column_once
+from corpledger.functions.documents import as_date, as_text, nested, with_column_once
 from corpledger.functions.time import DAY, MINUTE, micros_between, month_of
 from corpledger.operators.contracts import valid_profiles
 from corpledger.operators.grouping import latest, skew_join
@@ -24,14 +24,16 @@ UNKNOWN = "unknown"
 
 def latest_profiles(snapshots: DataFrame) -> DataFrame:
     """Each company's newest valid snapshot as one flat, typed row."""
-    extras = {
-        "jurisdiction": DOCUMENT.text("jurisdiction"),
-        "locality": DOCUMENT.text("registered_office_address.locality"),
-        "postal_code": DOCUMENT.text("registered_office_address.postal_code"),
-        "first_sic_code": DOCUMENT.text("sic_codes[0]"),
-        "accounts_next_due": DOCUMENT.date("accounts.next_due"),
-    }
-    profiles = valid_profiles(snapshots, "payload", **extras).select(
+    members = ["jurisdiction", "registered_office_address", "sic_codes", "accounts"]
+    jurisdiction, address, sic_codes, accounts = map(F.col, members)
+    extras = [
+        as_text(jurisdiction).alias("jurisdiction"),
+        as_text(nested(address, "$.locality")).alias("locality"),
+        as_text(nested(address, "$.postal_code")).alias("postal_code"),
+        as_text(nested(sic_codes, "$[0]")).alias("first_sic_code"),
+        as_date(nested(accounts, "$.next_due")).alias("accounts_next_due"),
+    ]
+    profiles = valid_profiles(snapshots, "payload", members).select(
         "company_number",
         "snapshot_id",
         "fetched_at",

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.text import normal_company_number
-from corpledger.operators.graph import connected_components, cyclic_components, propagate, reverse
+from corpledger.operators.graph import (
+    FRACTIONS,
+    connected_components,
+    cyclic_components,
+    propagate,
+    reverse,
+)
 from corpledger.operators.grouping import latest, skew_join, union_all
 from corpledger.operators.ordered import total_count, total_min, total_sum, with_group_totals
 from corpledger.operators.verification import RECORD_ORDER, is_active, is_verified
@@ -64,17 +70,15 @@ def unverified_propagation(edges: DataFrame, controllers: DataFrame) -> DataFram
         nearest = F.min(value.nearest)
         return reach(nearest.depth, nearest.source_number, F.min(value.least), F.max(value.greatest))
 
-    def send(value: Column) -> Column:
-        nearest = value.nearest
-        return reach(nearest.depth + 1, nearest.source_number, value.least, value.greatest)
-
-    node = F.col("node")
+    node, value = F.col("node"), F.col("value")
     sources = _nodes(controllers.where(~is_verified()))
     start = sources.withColumn("value", reach(F.lit(0), node, node, node))
-    return propagate(start, materialize(_arcs(edges)), merge, send).select(
+    depth = value.nearest.depth + F.col("weight")
+    sent = reach(depth, value.nearest.source_number, value.least, value.greatest)
+    return propagate(start, _steps(edges), merge, sent).select(
         node.alias("company_number"),
         "value.nearest.*",
-        ((F.col("value.least") != node) | (F.col("value.greatest") != node)).alias("inherited"),
+        ((value.least != node) | (value.greatest != node)).alias("inherited"),
     )
 
 
@@ -94,9 +98,7 @@ def ultimate_controllers(edges: DataFrame, controllers: DataFrame) -> DataFrame:
     start = holders.select(
         F.col("via_number").alias("node"), "via_number", F.lit(0).alias("value")
     ).distinct()
-    below = propagate(
-        start, materialize(_arcs(edges)), F.min, lambda depth: depth + 1, by=["via_number"]
-    )
+    below = propagate(start, _steps(edges), F.min, F.expr("value + weight"), by=["via_number"])
     return below.join(holders, "via_number").select(
         F.col("node").alias("company_number"),
         "control_id",
@@ -157,12 +159,12 @@ def effective_ownership(edges: DataFrame, controllers: DataFrame) -> DataFrame:
     ``controllers`` is a roster with ``natures``. Shares multiply along a route and add up across
     routes. Edges within a ring are left out, since they would count a holding again and again.
     """
-    arcs = materialize(_arcs(edges, "min_share"))
+    arcs = materialize(_arcs(edges, F.col("min_share").alias("weight")))
     rings = cyclic_components(arcs).checkpoint()
     for end in ("src", "dst"):
         arcs = skew_join(arcs, rings.toDF(end, f"{end}_ring"), [end], "left")
     between_rings = F.coalesce(F.col("src_ring") != F.col("dst_ring"), F.lit(True))
-    acyclic = arcs.where(between_rings & (F.col("min_share") > 0)).select("src", "dst", "min_share")
+    acyclic = arcs.where(between_rings & (F.col("weight") > 0)).select("src", "dst", "weight")
 
     def shares(traced: Column, unverified: Column) -> Column:
         return F.struct(traced.alias("traced_share"), unverified.alias("unverified_share"))
@@ -170,17 +172,14 @@ def effective_ownership(edges: DataFrame, controllers: DataFrame) -> DataFrame:
     def merge(value: Column) -> Column:
         return shares(F.sum(value.traced_share), F.sum(value.unverified_share))
 
-    def send(value: Column) -> Column:
-        stake = F.col("min_share")
-        return shares(value.traced_share * stake, value.unverified_share * stake)
-
-    held = share_floor()
+    held, value, stake = share_floor(), F.col("value"), F.col("weight")
+    sent = shares(value.traced_share * stake, value.unverified_share * stake)
     holdings = controllers.where(held > 0).select(
         F.col("company_number").alias("node"),
         shares(held, F.when(is_verified(), 0.0).otherwise(held)).alias("value"),
     )
     return (
-        propagate(holdings, materialize(acyclic), merge, send)
+        propagate(holdings, acyclic, merge, sent, FRACTIONS)
         .select(F.col("node").alias("company_number"), "value.*")
         .where(F.col("traced_share") > 0)
     )
@@ -192,7 +191,7 @@ def control_reach(edges: DataFrame, controllers: DataFrame) -> DataFrame:
     Sets of companies travel up the chains as theta sketches. These are exact up to 4,096
     companies and have a standard error of 1.6% beyond, at 32 KB however large the group.
     """
-    upward = materialize(reverse(_arcs(edges)))
+    upward = reverse(_steps(edges)).checkpoint()
     families = (
         upward.select(F.col("dst").alias("node"), F.explode(F.array("src", "dst")).alias("member"))
         .groupBy("node")
@@ -209,8 +208,13 @@ def control_reach(edges: DataFrame, controllers: DataFrame) -> DataFrame:
     )
 
 
-def _arcs(edges: DataFrame, *columns: str) -> DataFrame:
-    return edges.select("parent_number", "company_number", *columns).toDF("src", "dst", *columns)
+def _arcs(edges: DataFrame, *columns: Column) -> DataFrame:
+    ends = F.col("parent_number").alias("src"), F.col("company_number").alias("dst")
+    return edges.select(*ends, *columns)
+
+
+def _steps(edges: DataFrame) -> DataFrame:
+    return _arcs(edges, F.lit(1).alias("weight"))
 
 
 def _nodes(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.functions.documents import DOCUMENT, Document, with_column_once, with_document
-from corpledger.operators.attempts import resolve_attempts
+from corpledger.functions.documents import as_document, as_number, with_column_once, with_document
+from corpledger.operators.attempts import distinct_attempts, resolve_attempts
 from corpledger.operators.chains import follow_chain
 from corpledger.operators.contracts import SEARCH_RESULT
 from corpledger.operators.fetches import FETCH_ORDER
@@ -16,35 +16,40 @@ from corpledger.operators.temporal import as_of_join
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 
 SEARCH_KEY = ["run_id", "search_text"]
-RESULT_FIELDS = ["company_number", "title", "company_status", "company_type"]
-
-_ITEM = Document("_item")
 
 
 def search_answers(responses: DataFrame) -> DataFrame:
-    """Each search attempt with a status below 400 once, with its offset and body."""
-    return (
-        responses.where(F.isnotnull("search_text") & (F.col("http_status") < 400))
-        .select("response_id", "start_index", "body")
-        .dropDuplicates(["response_id"])
-    )
+    """The search attempts with a status below 400, with their offsets and bodies."""
+    return responses.where(_is_page()).select("response_id", "start_index", "body")
 
 
 def explode_search_items(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` with a row per ``item``, a variant, and its ``position``."""
-    items = F.posexplode(DOCUMENT.get("items", "array<variant>")).alias("item_index", "item")
+    elements = F.col("document.items").try_cast("array<variant>")
+    items = F.posexplode(elements).alias("item_index", "item")
     return (
-        with_document(pages, "body")
+        with_document(pages, "body", ["items"])
         .select(*(name for name in pages.columns if name != "body"), items)
         .withColumn("position", F.col("start_index").cast("bigint") + F.col("item_index"))
     )
 
 
-def check_search_items(items: DataFrame) -> DataFrame:
-    """Check each ``item`` against the search-result contract and add its typed fields."""
-    is_object = F.try_variant_get("item", "$", "struct<title: string>").isNotNull()
-    objects = with_column_once(items, _ITEM.column, F.when(is_object, F.col("item")))
-    return SEARCH_RESULT.check(objects, _ITEM).drop(_ITEM.column)
+def check_search_items(responses: DataFrame) -> DataFrame:
+    """Each item of each logged page once, checked against the search-result contract.
+
+    A valid item has its typed fields, and an invalid one its JSON text as ``item``.
+    """
+    items = explode_search_items(search_answers(responses))
+    document = as_document(F.col("item"), SEARCH_RESULT.names)
+    return distinct_attempts(
+        SEARCH_RESULT.check(with_column_once(items, "document", document)),
+        "item_index",
+        "position",
+        "valid",
+        "violations",
+        *SEARCH_RESULT.columns,
+        F.when(~F.col("valid"), F.to_json("item")).alias("item"),
+    )
 
 
 def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -54,12 +59,13 @@ def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLI
     empty, reaches the announced total or is short; that page has a ``stop_reason`` and the search
     is ``complete``. It also ends, incomplete, before a page that is missing or unusable.
     """
-    is_page = F.isnotnull("search_text") & (F.col("http_status") < 400)
-    item_count = F.when(DOCUMENT.exists() & DOCUMENT.get("items").isNull(), 0).otherwise(
-        F.array_size(DOCUMENT.get("items", "array<boolean>"))
+    items = F.col("document.items")
+    item_count = F.when(F.isnotnull("document") & items.isNull(), 0).otherwise(
+        F.array_size(items.try_cast("array<boolean>"))
     )
-    measured = with_document(responses, F.when(is_page, F.col("body"))).withColumns(
-        {"item_count": item_count, "total": DOCUMENT.number("total_results")}
+    parsed = with_document(responses, F.when(_is_page(), F.col("body")), ["items", "total_results"])
+    measured = parsed.withColumns(
+        {"item_count": item_count, "total": as_number(F.col("document.total_results"))}
     )
     requests = resolve_attempts(
         measured, policy, carry=("search_text", "start_index", "page_size", "item_count", "total")
@@ -83,21 +89,20 @@ def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLI
 
 def page_items(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every item on the selected ``pages``, checked."""
-    bodies = search_answers(responses).drop("start_index")
-    return check_search_items(explode_search_items(pages.join(bodies, "response_id")))
+    return check_search_items(responses).join(pages, "response_id")
 
 
 def search_results(items: DataFrame) -> DataFrame:
     """The valid ones of `page_items`. An invalid item leaves a gap in the positions."""
     return items.where("valid").select(
-        *SEARCH_KEY, "position", *RESULT_FIELDS, "received_at", "complete"
+        *SEARCH_KEY, "position", *SEARCH_RESULT.columns, "received_at", "complete"
     )
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
     """The invalid ones of checked items, as JSON text with their reasons."""
     return items.where(~F.col("valid")).select(
-        "response_id", "item_index", "position", "violations", F.to_json("item").alias("item")
+        "response_id", "item_index", "position", "violations", "item"
     )
 
 
@@ -183,3 +188,7 @@ def result_changes(pages: DataFrame, results: DataFrame) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .select(*comparison, change.alias("change"), old, new)
     )
+
+
+def _is_page() -> Column:
+    return F.isnotnull("search_text") & (F.col("http_status") < 400)

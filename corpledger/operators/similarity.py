@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.text import trigrams
-from corpledger.operators.grouping import skew_join, union_all
+from corpledger.operators.grouping import fan_out, skew_join, union_all
+from corpledger.storage.files import materialize
 
 # Longer texts are signed with single trigrams, because their pairs would grow quadratically.
 _LONGEST_PAIRED = 100
@@ -27,7 +28,7 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    texts = _with_rare_pieces(left, right, threshold).checkpoint()
+    texts = fan_out(_with_rare_pieces(left, right, threshold), "text").checkpoint()
     size = F.size("pieces")
     paired = (_least_overlap(size, threshold) >= 2) & (size <= _LONGEST_PAIRED)
     # The left text decides between pairs and single trigrams; a right text offers whichever kinds
@@ -40,8 +41,9 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     left_size, right_size = F.size("left_pieces"), F.size("right_pieces")
     shared = F.size(F.array_intersect("left_pieces", "right_pieces"))
     needed = (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
+    # Size estimates overlook how signing multiplies rows, and would have a side broadcast.
     return (
-        probes.join(targets, "signature")
+        probes.join(targets.hint("merge"), "signature")
         .where(F.least("left_most_shared", "right_most_shared") >= needed)
         .withColumn("similarity", shared / (left_size + right_size - shared))
         .where(F.col("similarity") >= threshold)
@@ -63,8 +65,8 @@ def _with_rare_pieces(left: DataFrame, right: DataFrame, threshold: float) -> Da
     texts = sides.groupBy("text").agg(
         F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right")
     )
-    pieces = texts.checkpoint().withColumn("piece", F.explode(trigrams("text")))
-    frequencies = pieces.groupBy("piece").agg(F.count("*").alias("frequency"))
+    pieces = fan_out(texts, "text").checkpoint().withColumn("piece", F.explode(trigrams("text")))
+    frequencies = materialize(pieces.groupBy("piece").agg(F.count("*").alias("frequency")))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "piece")))["piece"]
     size = F.size("pieces")
     return (

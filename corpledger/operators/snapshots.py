@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.canonical import payload_digest
-from corpledger.functions.documents import DOCUMENT, with_column_once, with_document
+from corpledger.functions.documents import as_text, with_column_once, with_document
 from corpledger.operators.contracts import PROFILE
 from corpledger.operators.grouping import earliest, skew_join
 from corpledger.operators.ordered import (
@@ -131,10 +131,11 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
         "missing_hash": stored.isNull(),
         "hash_mismatch": stored.isNotNull() & ~stored.eqNullSafe(F.col("payload_hash")),
         "invalid_profile": ~PROFILE.holds(),
-        "number_mismatch": DOCUMENT.text("company_number") != F.col("company_number"),
+        "number_mismatch": as_text(F.col("document.company_number")) != F.col("company_number"),
     }
     flags = [found.alias(name) for name, found in problems.items()]
-    examined = with_document(hashed, "payload").select(*CONTENT_KEY, *SNAPSHOT_ORDER, *flags)
+    parsed = with_document(hashed, "payload", PROFILE.names)
+    examined = parsed.select(*CONTENT_KEY, *SNAPSHOT_ORDER, *flags)
     return (
         _with_first_of_content(examined)
         .withColumn("repeated_content", F.col("first_id") != F.col("snapshot_id"))

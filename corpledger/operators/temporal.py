@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpledger.functions.time import floor_to
-from corpledger.operators.grouping import union_all
+from corpledger.operators.grouping import fan_out, union_all
 from corpledger.operators.ordered import by_time, last_known, total_count, with_running
 
 _PARTNERS_PER_TILE = 256
@@ -116,11 +116,11 @@ def overlapping_spans(
         F.greatest(first, tile * _PARTNERS_PER_TILE),
         F.least(last, (tile + 1) * _PARTNERS_PER_TILE - 1),
     )
-    wanted = (
-        ranked.where(first <= last)
-        .withColumn("tile", F.explode(F.sequence(tile_of(first), tile_of(last))))
-        .repartition(*keys, "rank", "tile")
-        .select(*keys, span_id, start, end, F.explode(in_tile).alias("rank"))
+    tiles = ranked.where(first <= last).withColumn(
+        "tile", F.explode(F.sequence(tile_of(first), tile_of(last)))
+    )
+    wanted = fan_out(tiles, *keys, "rank", "tile").select(
+        *keys, span_id, start, end, F.explode(in_tile).alias("rank")
     )
     later = [F.col(name).alias(f"later_{name}") for name in (span_id, start, end)]
     partners = ranked.select(*keys, "rank", *later)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpledger.functions.documents import Document
+from corpledger.functions.documents import as_text, nested
 from corpledger.operators import search
+from corpledger.operators.attempts import distinct_attempts
 from corpledger.operators.fetches import observations
 from corpledger.plans.inputs import listed_keys, output_folder
 from corpledger.session import run_together
@@ -23,27 +24,23 @@ def select_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_search_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every logged page with its position and the company number it shows."""
     pages = search.search_answers(load_table(spark, data_dir, "responses"))
-    number = Document("item").text("company_number").alias("company_number")
-    return search.explode_search_items(pages).select("response_id", "item_index", "position", number)
+    number = as_text(nested("item", "$.company_number")).alias("company_number")
+    return distinct_attempts(search.explode_search_items(pages), "item_index", "position", number)
 
 
 def validate_search_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check every item of every logged page. Invalid ones go to ``quarantine`` as JSON."""
-    pages = search.search_answers(load_documents(spark, data_dir, "responses"))
-    items = search.check_search_items(search.explode_search_items(pages)).checkpoint()
+    items = search.check_search_items(load_documents(spark, data_dir, "responses")).checkpoint()
     publish(search.rejected_items(items), f"{output_folder(spark, output_dir)}/quarantine")
-    return items.select(
-        "response_id", "item_index", "position", "valid", "violations", *search.RESULT_FIELDS
-    )
+    return items.drop("item")
 
 
 def search_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return each search's ordered, valid results; the rest go to ``quarantine``."""
     output_dir = output_folder(spark, output_dir)
-    responses = load_table(spark, data_dir, "responses")
-    items = search.page_items(search.select_search_pages(responses), responses).checkpoint()
+    items = _pages_and_items(spark, data_dir)[1].checkpoint()
     results, _ = run_together(
         spark,
         lambda: publish(search.search_results(items), f"{output_dir}/results"),
@@ -55,14 +52,14 @@ def search_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 def search_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged search ended, and how many of its pages and items were of use."""
     responses = load_table(spark, data_dir, "responses")
-    return search.search_completeness(responses, *_pages_and_results(responses))
+    return search.search_completeness(responses, *_pages_and_results(spark, data_dir))
 
 
 def search_discovered_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Companies that searches found but nobody requested or stored; also written to ``keys``."""
-    _, results = _pages_and_results(load_table(spark, data_dir, "responses"))
+    _, results = _pages_and_results(spark, data_dir)
     discovered = search.discovered_companies(
         results, listed_keys(spark, data_dir), load_table(spark, data_dir, "profile_snapshots")
     ).checkpoint()
@@ -72,7 +69,7 @@ def search_discovered_keys(
 
 def search_profile_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search results that disagree in name or status with the profile known at that moment."""
-    _, results = _pages_and_results(load_table(spark, data_dir, "responses"))
+    _, results = _pages_and_results(spark, data_dir)
     responses = load_documents(spark, data_dir, "responses")
     profiles = observations(responses, "company_name", "company_status")
     return search.profile_mismatches(results, profiles)
@@ -80,9 +77,14 @@ def search_profile_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that entered, left or moved in a search's results from one run to the next."""
-    return search.result_changes(*_pages_and_results(load_table(spark, data_dir, "responses")))
+    return search.result_changes(*_pages_and_results(spark, data_dir))
+
+
+def _pages_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pages = search.select_search_pages(load_table(spark, data_dir, "responses"))
+    return pages, search.page_items(pages, load_documents(spark, data_dir, "responses"))
 
 
-def _pages_and_results(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pages = search.select_search_pages(responses)
-    return pages, search.search_results(search.page_items(pages, responses))
+def _pages_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pages, items = _pages_and_items(spark, data_dir)
+    return pages, search.search_results(items)

@@ -28,6 +28,8 @@ TUNING_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let a resumed stream reuse the code generated for its last run.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These can only be set before the session starts.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpledger.functions.documents import with_json_object
 from corpledger.session import run_together
 from corpledger.sources.schemas import RESPONSES
 from corpledger.storage.tables import AppendOnlyTable
@@ -20,12 +21,6 @@ REQUIRED_FIELDS = (
     "received_at",
 )
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Parse the column ``line`` into a struct ``entry`` and a ``damage`` that is null if sound.
@@ -33,16 +28,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     ``damage`` is ``malformed`` for a line that is not exactly one object of the declared schema,
     and ``missing_field`` for one that lacks a required field.
     """
-    # Text after an object, such as a second entry whose line feed was lost, would go unnoticed
-    # unless the parser has to read on to a closing member.
-    checksum = F.xxhash64("line")
-    framed = F.format_string('{"entry": %s, "checksum": %d}', "line", checksum)
-    schema = f"entry struct<{RESPONSES}>, checksum bigint, unreadable string"
-    parsed = lines.select("*", F.inline(F.array(F.from_json(framed, schema, _STRICT_JSON))))
-    readable = F.isnull("unreadable") & F.col("checksum").eqNullSafe(checksum)
     lacks_field = F.greatest(*(F.isnull(f"entry.{name}") for name in REQUIRED_FIELDS))
-    damage = F.when(~readable, "malformed").when(lacks_field, "missing_field")
-    return parsed.select(*lines.columns, "entry", damage.alias("damage"))
+    damage = F.when(F.isnull("entry"), "malformed").when(lacks_field, "missing_field")
+    return with_json_object(lines, "entry", "line", RESPONSES).withColumn("damage", damage)
 
 
 class ResponseLog:

@@ -3,12 +3,10 @@
 import json
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from corpledger.functions.documents import with_document
 from corpledger.operators.contracts import PROFILE, Contract, Member, check_profiles, valid_profiles
-from corpledger.operators.search import check_search_items, explode_search_items, rejected_items
-from tests.support import frame, profile, rows_of, values_by
+from corpledger.operators.search import check_search_items, rejected_items
+from tests.support import frame, profile, raw, rows_of, values_by
 
 NOT_ONE_OBJECT = [
     None,
@@ -22,7 +20,9 @@ NOT_ONE_OBJECT = [
     profile() + " ok",
     profile() + "{}",
     profile() + ",1",
-    profile() + ",1] junk",
+    profile() + ",{}]} junk",
+    '{}], "parts": [{}, ' + profile(),
+    profile()[:-1] + ', "type": "\\q,"n": 1}',
     profile()[:-1] + ",}",
     profile()[:-1] + ', "n": NaN}',
     profile()[:-1] + ', "n": 01}',
@@ -90,7 +90,7 @@ def test_invalid_rows_have_no_fields_and_the_filter_agrees_with_the_check(spark)
 
 def test_a_contract_of_ones_own(spark):
     filing = Contract((Member("made_on", required=True, is_date=True, alias="day"),))
-    rows = with_document(bodies(spark, '{"made_on": "2026-01-02"}', "{}"), "body")
+    rows = with_document(bodies(spark, '{"made_on": "2026-01-02"}', "{}"), "body", filing.names)
     assert rows_of(filing.check(rows), "violations", "day") == [
         ("", date(2026, 1, 2)),
         ("made_on", None),
@@ -99,10 +99,9 @@ def test_a_contract_of_ones_own(spark):
 
 def test_search_items_keep_their_place_and_rejects_their_json(spark):
     items = [{"company_number": "1", "title": ""}, None, [], "x", {"company_number": 1, "title": {}}]
-    pages = bodies(spark, json.dumps({"items": items}), "{}", '{"items": {}}').select(
-        F.col("id").alias("response_id"), F.lit(10).alias("start_index"), "body"
-    )
-    checked = check_search_items(explode_search_items(pages))
+    texts = [json.dumps({"items": items}), "{}", '{"items": {}}']
+    pages = [{"search_text": "acme", "start_index": 10, "body": text} for text in texts]
+    checked = check_search_items(raw(spark, "responses", *pages))
     assert rows_of(checked.where("valid"), "position", "company_number", "title") == [(10, "1", "")]
     assert rows_of(rejected_items(checked), "position", "violations", "item") == [
         (11, "not_object", "null"),

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corpledger.functions.canonical import leaf_values, member_types, payload_digest
-from corpledger.functions.documents import DOCUMENT, with_document
+from corpledger.functions.documents import with_document
 from corpledger.sources.raw import load_table
 from tests.support import data_dir, values_by
 from tests.test_contracts import NOT_ONE_OBJECT, bodies
@@ -70,8 +70,8 @@ def test_digest_and_contract_agree_on_what_is_an_object(spark, documents, random
     for text in map(json.dumps, documents * 20):
         place = random.randrange(len(text))
         texts.append(text[:place] + random.choice('{}[]",:\\ 0-e.\t\0') + text[place + 1 :])
-    parsed = with_document(bodies(spark, *texts), "body")
-    assert parsed.where(DOCUMENT.exists() == payload_digest("body").isNull()).isEmpty()
+    parsed = with_document(bodies(spark, *texts), "body", ["0"])
+    assert parsed.where(F.isnotnull("document") == payload_digest("body").isNull()).isEmpty()
 
 
 def test_paths_enter_objects_but_not_arrays(spark):

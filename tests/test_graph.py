@@ -26,6 +26,8 @@ def tangle():
 
 EDGES = tangle()
 NODES = sorted({node for edge in EDGES for node in edge})
+# So many routes cross at one node that joining edges end to end would multiply them.
+CROSSING = [edge for n in range(60) for edge in ((f"in-{n}", "hub"), ("hub", f"out-{n}"))]
 
 
 def distances(source, edges):
@@ -42,13 +44,35 @@ def edges(spark):
     return frame(spark, "src string, dst string", *EDGES)
 
 
-def test_shortest_distances_from_every_node(spark, edges):
+@pytest.mark.parametrize("extra", [[], CROSSING], ids=["doubling", "step by step"])
+def test_shortest_distances_from_every_node(spark, extra):
+    edges = frame(spark, "src string, dst string", *EDGES, *extra).withColumn("weight", F.lit(1))
     start = frame(spark, "node string, origin string, value int", *((n, n, 0) for n in NODES))
-    reached = graph.propagate(start, edges, F.min, lambda depth: depth + 1, by=["origin"])
-    expected = sorted((n, *found) for n in NODES for found in distances(n, EDGES).items())
+    reached = graph.propagate(start, edges, F.min, F.expr("value + weight"), by=["origin"])
+    expected = sorted((n, *found) for n in NODES for found in distances(n, EDGES + extra).items())
     assert rows_of(reached, "origin", "node", "value") == expected
 
 
+def test_a_very_long_chain_takes_few_passes(spark):
+    edges = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    start = frame(spark, "node bigint, value int", (0, 0))
+    reached = graph.propagate(start, edges, F.min, F.expr("value + weight"))
+    assert rows_of(reached) == [(n, n) for n in range(3001)]
+
+
+def test_every_route_is_summed_once_when_doubling_stops_midway(spark):
+    fan = range(40)
+    spine = [(f"s{n}", f"s{n + 1}") for n in range(2)]
+    links = [(f"in{n}", "s0") for n in fan] + spine + [("s2", f"out{n}") for n in fan]
+    links += [("out0", "tail0"), *((f"tail{n}", f"tail{n + 1}") for n in range(5))]
+    edges = frame(spark, "src string, dst string", *links).withColumn("weight", F.lit(1.0))
+    nodes = {node for link in links for node in link}
+    start = frame(spark, "node string, value double", *((node, 1.0) for node in nodes))
+    summed = graph.propagate(start, edges, F.sum, F.expr("value * weight"), graph.FRACTIONS)
+    reach = [distances(node, links) for node in nodes]
+    assert rows_of(summed) == sorted((n, sum(n in found for found in reach)) for n in nodes)
+
+
 def test_connected_components(edges):
     either_way = EDGES + [(b, a) for a, b in EDGES]
     labels = dict(rows_of(graph.connected_components(edges), "node", "component"))

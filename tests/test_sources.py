@@ -4,8 +4,11 @@ import json
 from datetime import date
 from pathlib import Path
 
-from corpledger.sources.key_files import read_keys, write_key_list, write_run_files
+import pytest
+
+from corpledger.sources.key_files import LINES_PER_FILE, read_keys, write_key_list, write_run_files
 from corpledger.sources.response_log import ResponseLog
+from corpledger.storage.files import Location
 from tests.support import at, frame, raw, rows_of
 
 
@@ -25,12 +28,24 @@ def test_keys_are_stripped_and_otherwise_left_alone(spark, tmp_path):
     assert rows_of(read_keys(spark, str(tmp_path), "other")) == [("other", key) for key in keys]
 
 
-def test_any_run_id_and_line_survive_the_trip_through_files(spark, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_any_run_id_and_line_survive_the_trip_through_files(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
     keys = sorted((run, "\N{ZERO WIDTH NO-BREAK SPACE}1") for run in ("01", "", "a/b=c%", "_é.*"))
     lines = raw(spark, "key_lines", *({"run_id": run, "line_text": key} for run, key in keys))
     assert rows_of(read_keys(spark, write_run_files(lines, str(tmp_path)))) == keys
 
 
+def test_a_run_is_one_file_in_line_order_until_it_grows_too_long(spark, tmp_path):
+    numbers = [2, LINES_PER_FILE + 1, 1]
+    lines = raw(spark, "key_lines", *({"line_no": n, "line_text": str(n)} for n in numbers))
+    folder = write_run_files(lines, str(tmp_path))
+    texts = [file.read_text() for file in sorted(Path(folder).rglob("*.txt"))]
+    assert texts == ["1\n2\n", f"{LINES_PER_FILE + 1}\n"]
+    assert rows_of(read_keys(spark, folder), "run_id") == [("run",)] * 3
+
+
 def test_a_key_list_is_in_order_across_its_files(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = [(f"{n:03d}", -n) for n in range(100)]
