@@ -20,14 +20,14 @@ _STRICT_JSON = {
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
-    """Add the struct ``name``, null unless ``text`` is exactly one JSON object that fits ``fields``.
+    """Add the struct ``name``; null unless ``text`` is exactly one JSON object fitting ``fields``.
 
     Spark's parser stops after the first value and ignores what follows it. The text is therefore
     parsed as the middle of an array that has to begin and end with the text's own checksum.
     """
     checksum = F.col("_checksum")
-    guard = [F.lit('{"_checksum":"'), checksum, F.lit('"}')]
-    framed = F.concat(F.lit('{"parts":['), *guard, F.lit(","), text, F.lit(","), *guard, F.lit("]}"))
+    guard = F.concat(F.lit('{"_checksum":"'), checksum, F.lit('"}'))
+    framed = F.concat(F.lit('{"parts":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
     schema = f"parts array<struct<{fields}, _checksum string>>, unreadable string"
     first, middle, last = (F.get("_frame.parts", place) for place in range(3))
     is_whole = (first["_checksum"] == checksum) & (last["_checksum"] == checksum)

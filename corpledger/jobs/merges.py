@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpledger.operators.fetches import observations
-from corpledger.operators.grouping import latest
+from corpledger.operators.grouping import KeyFilter, latest
 from corpledger.operators.history import fetch_sightings, snapshot_sightings, status_periods
 from corpledger.storage.tables import DerivedTable, KeyedTable
 
@@ -43,13 +43,11 @@ class CurrentProfiles:
         version = self._table.latest_version()
         fetched = observations(responses, *PROFILE_FIELDS)
         fetched = fetched.withColumnRenamed("received_at", "last_seen_at")
+        fetched = latest(fetched, _COMPANY, self._RECENCY).checkpoint()
         recency = F.struct(*self._RECENCY)
-        stored = self._table.read(version).select(*_COMPANY, recency.alias("stored"))
-        newer = (
-            latest(fetched, _COMPANY, self._RECENCY)
-            .join(stored, _COMPANY, "left")
-            .where(F.isnull("stored") | (recency > F.col("stored")))
-        )
+        stored = self._table.read(version, only=KeyFilter(fetched, _COMPANY))
+        compared = fetched.join(stored.select(*_COMPANY, recency.alias("stored")), _COMPANY, "left")
+        newer = compared.where(F.isnull("stored") | (recency > F.col("stored")))
         self._table.merge(newer, version + 1)
 
     def read(self) -> DataFrame:
@@ -70,7 +68,7 @@ class CurrentProfiles:
 
 
 class StatusPeriods:
-    """Each company's status periods. The sightings are kept, since a late one may split a period."""
+    """Each company's status periods. Sightings are kept too, as a late one may split a period."""
 
     _SIGHTINGS = """
         company_number string, from_log boolean, sighting_id bigint, seen_at timestamp,

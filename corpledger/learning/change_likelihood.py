@@ -53,11 +53,11 @@ def with_feed_outcome(scores: DataFrame, feed: DataFrame, start: date, months: i
 
 def _standing(versions: DataFrame) -> DataFrame:
     """Each company's latest version, how many contents it has had and since when it is known."""
-    newest = F.max_by(F.struct("company_status", "company_type", "digest"), F.struct(*SNAPSHOT_ORDER))
+    version = F.struct("company_status", "company_type", "digest")
     return (
         versions.groupBy("company_number")
         .agg(
-            newest.alias("newest"),
+            F.max_by(version, F.struct(*SNAPSHOT_ORDER)).alias("newest"),
             F.count_distinct("digest").alias("contents"),
             F.min("fetched_at").alias("known_since"),
         )

@@ -11,7 +11,7 @@ from corpledger.learning.person_match import agreement
 from corpledger.operators.graph import connected_components
 from corpledger.operators.grouping import skew_join
 from corpledger.operators.linking import first_role
-from corpledger.operators.ordered import total_count, total_max, with_group_totals
+from corpledger.operators.ordered import total_count, with_group_totals
 from corpledger.operators.verification import ROLE_KEY
 from corpledger.storage.files import materialize
 
@@ -38,18 +38,13 @@ def resolve_people(roles: DataFrame, model: PipelineModel, min_score: float = 0.
     held = roles.withColumn("node", F.coalesce(holder, F.concat_ws(":", *ROLE_KEY)))
     fields = roles.schema["person"].dataType.names
     commonest = [F.mode(f"person.{name}", deterministic=True).alias(name) for name in fields]
-    holders = held.groupBy("node").agg(F.struct(*commonest).alias("person"))
+    holders = held.groupBy("node").agg(F.struct(*commonest).alias("person")).checkpoint()
 
-    blocks = F.array_compact(F.array(*(_block(name, parts) for name, parts in BLOCKS.items())))
-    detail = sum(F.isnotnull(f"person.{name}").cast("int") for name in fields)
-    compared = with_group_totals(
-        holders.withColumn("block", F.explode(blocks)),
-        ["block"],
-        ["node"],
-        best=total_max(F.struct(F.length("person.given") > 1, detail, "node", "person")),
-    ).where(F.col("node") != F.col("best.node"))
-    links = with_score(compared, agreement("person", "best.person"), model, "score")
-    links = links.where(F.col("score") >= min_score).select("node", "best.node").toDF("src", "dst")
+    pairs = _candidates(holders)
+    for end in ("src", "dst"):
+        pairs = skew_join(pairs, holders.toDF(end, f"{end}_person"), [end], "inner")
+    scored = with_score(pairs, agreement("src_person", "dst_person"), model, "score")
+    links = scored.where(F.col("score") >= min_score).select("src", "dst")
 
     linked = skew_join(held, connected_components(materialize(links)), ["node"], "left")
     people = with_group_totals(
@@ -70,6 +65,22 @@ def resolve_people(roles: DataFrame, model: PipelineModel, min_score: float = 0.
     )
 
 
+def _candidates(holders: DataFrame) -> DataFrame:
+    """Each holder as ``src`` with the best described other member of its blocks as ``dst``."""
+    fields = holders.schema["person"].dataType.names
+    detail = sum(F.isnotnull(f"person.{name}").cast("int") for name in fields)
+    blocks = F.array_compact(F.array(*(_block(name, parts) for name, parts in BLOCKS.items())))
+    members = holders.withColumn("block", F.explode(blocks))
+    best = F.max(F.struct(F.length("person.given") > 1, detail, "node"))["node"]
+    shared = members.groupBy("block").agg(best.alias("dst"), F.count("*").alias("members"))
+    return (
+        skew_join(members, shared.where("members > 1"), ["block"], "inner")
+        .select(F.col("node").alias("src"), "dst")
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
+
 def _block(name: str, parts: tuple[str, ...]) -> Column:
     """The block a ``person`` falls in; null if one of its parts is unknown."""
     initial = F.left("person.given", F.lit(1))

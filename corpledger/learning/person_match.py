@@ -12,7 +12,7 @@ from corpledger.functions.documents import with_column_once
 from corpledger.functions.text import fold, normal_code, person_words
 from corpledger.functions.time import midnight
 from corpledger.learning.classifier import Features, fit_and_save, with_score
-from corpledger.operators.grouping import latest, skew_join
+from corpledger.operators.grouping import fan_out, latest, skew_join
 from corpledger.operators.verification import ROLE_KEY, current_records
 
 _PARTICULARS = ("person_id", "full_name", "birth_year", "birth_month", "address")
@@ -76,19 +76,8 @@ def fit_match_model(roles: DataFrame, labels: DataFrame, path: str) -> PipelineM
 
 
 def score_company_pairs(roles: DataFrame, labels: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score each director of a company against each of its individual controllers.
-
-    These pairs are the result itself. Those of a company with very many roles are made in square
-    tiles, each by its own task.
-    """
-    tiles = F.ceil(F.count("*") / _ROLES_PER_TILE).alias("tiles")
-    sized = skew_join(roles, roles.groupBy("company_number").agg(tiles), ["company_number"], "inner")
-    tiled = sized.withColumn("own_tile", F.pmod(F.xxhash64("role_id"), "tiles")).withColumn(
-        "other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    )
-    directors, controllers = _sides(tiled, "own_tile", "other_tile")
-    facing = controllers.withColumns({"own_tile": F.col("other_tile"), "other_tile": F.col("own_tile")})
-    pairs = directors.join(facing, ["company_number", "own_tile", "other_tile"])
+    """Score each director of a company against each of its individual controllers."""
+    pairs = _company_pairs(roles.where("must_verify"))
     return (
         with_score(pairs, agreement("director", "controller"), model, "score")
         .join(labels, ["appointment_id", "control_id"], "left")
@@ -104,6 +93,27 @@ def score_company_pairs(roles: DataFrame, labels: DataFrame, model: PipelineMode
     )
 
 
+def _company_pairs(roles: DataFrame) -> DataFrame:
+    """The pairs to be reported. A crowded company's are made in tiles, each by its own task."""
+    kind, company = F.col("role_kind"), ["company_number"]
+    grid = roles.groupBy(company).agg(
+        F.ceil(F.count_if(kind == "director") / _ROLES_PER_TILE).alias("rows"),
+        F.ceil(F.count_if(kind == "controller") / _ROLES_PER_TILE).alias("columns"),
+    )
+    sized = skew_join(roles, grid.where("rows > 0 AND columns > 0"), company, "inner")
+    directors, controllers = _sides(sized, "rows", "columns")
+    tile = [*company, "row", "column"]
+
+    def tiled(side: DataFrame, role_id: str, own: str, other: str) -> DataFrame:
+        placed = side.withColumn(own, F.pmod(F.xxhash64(role_id), f"{own}s"))
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        return fan_out(placed.withColumn(other, every).drop("rows", "columns"), *tile)
+
+    return tiled(directors, "appointment_id", "row", "column").join(
+        tiled(controllers, "control_id", "column", "row").hint("merge"), tile
+    )
+
+
 def _sides(roles: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     def side(kind: str, id_column: str) -> DataFrame:
         of_kind = roles.where(F.col("must_verify") & (F.col("role_kind") == kind))

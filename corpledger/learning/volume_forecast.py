@@ -46,7 +46,8 @@ def forecast_volume(feed: DataFrame, start: date, hours: int) -> DataFrame:
     is_burst = F.col("known") > median + _BURST_DEVIATIONS * F.sqrt(median + 1)
     smooth = F.col("smooth")
     correction = (total(usual, slot) + _PRIOR_EVENTS) / (total(smooth, slot) + _PRIOR_EVENTS)
-    excess = F.try_divide(total((usual - expected) ** 2 - expected, shard), total(expected**2, shard))
+    beyond_poisson = total((usual - expected) ** 2 - expected, shard)
+    excess = F.try_divide(beyond_poisson, total(expected**2, shard))
     margin = _BAND_DEVIATIONS * F.sqrt(expected + F.greatest(excess, F.lit(0.0)) * expected**2)
     return (
         _hourly_counts(feed, start, hours)
@@ -76,11 +77,11 @@ def _hourly_counts(feed: DataFrame, start: date, hours: int) -> DataFrame:
         .groupBy("shard", hour)
         .agg(F.count_if("was_known").alias("known"), F.count("*").alias("actual"))
     )
-    span = F.sequence(F.least(F.min(hour), cut_off - one_hour), cut_off + one_hour * (hours - 1), one_hour)
+    first, last = F.least(F.min(hour), cut_off - one_hour), cut_off + one_hour * (hours - 1)
     calendar = (
         counts.where(F.col("known") > 0)
         .groupBy("shard")
-        .agg(span.alias("hours"))
+        .agg(F.sequence(first, last, one_hour).alias("hours"))
         .select("shard", F.explode("hours").alias("hour_start"))
     )
     half_lives = micros_between(hour, cut_off) / (_HALF_LIFE_DAYS * DAY)

@@ -40,8 +40,8 @@ def audit_retry_waits(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLICY
         is_retriable(status).alias("retriable"),
         F.when(status.isNotNull() & is_retriable(status), retry_after).alias("retry_after"),
     )
-    block = F.struct("attempt", F.shiftright("response_id", 16))
-    in_attempt_order = Ordering(["request_id"], ["attempt", "response_id"], block)
+    block = F.struct("attempt", F.shiftright("response_id", 14))
+    in_attempt_order = Ordering(["request_id"], ["attempt", "response_id"], lambda _: block)
     retried = with_next(attempts, in_attempt_order, retried_at="sent_at").where(
         F.col("retriable") & F.isnotnull("retried_at")
     )
@@ -228,7 +228,7 @@ def outage_episodes(
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
         .where((failures >= min_failures) & (2 * failures >= F.col("attempts")))
     )
-    calendar = Ordering([], ["minute"], F.to_date("minute"))
+    calendar = by_time([], "minute")
     follows = micros_between("previous", "minute") <= max_gap_minutes * MINUTE
     minutes = with_running(
         with_previous(bad_minutes, calendar, previous="minute"),
@@ -264,7 +264,8 @@ def _with_window_count(attempts: DataFrame, policy: FetchPolicy) -> DataFrame:
 def _announced_deadline(policy: FetchPolicy) -> Column:
     """The future quota reset of an answer that says the quota is all but used up."""
     reset = epoch_to_micros(F.col("reset_epoch"))
-    announces = (F.col("remaining") <= policy.safety_margin) & (reset > F.unix_micros("received_at"))
+    nearly_spent = F.col("remaining") <= policy.safety_margin
+    announces = nearly_spent & (reset > F.unix_micros("received_at"))
     return F.when(announces, F.timestamp_micros(reset)).alias("deadline")
 
 

@@ -73,8 +73,8 @@ def propagate(
     senders, doubling = state, True
     while True:
         offers = _moved(senders, edges).select("dst", *by, sent, F.lit(True))
-        merged = union_all(state, offers.toDF(*keys, "value", "offered")).groupBy(keys).agg(*outcome)
-        merged, unsettled = counted(merged, F.isnotnull("news"))
+        gathered = union_all(state, offers.toDF(*keys, "value", "offered")).groupBy(keys)
+        merged, unsettled = counted(gathered.agg(*outcome), F.isnotnull("news"))
         if doubling:
             square = partial(_squared, edges, weights, edge_limit)
             merged, longer = run_together(spark, merged.checkpoint, square)

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpledger.storage.files import counted
+
+# The most key hashes that are broadcast, at eight bytes each.
+BROADCAST_KEYS = 1_000_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each group in ``order``.
@@ -42,13 +47,45 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop("_key_hash")
 
 
+class KeyFilter:
+    """Narrows large tables to the keys that occur in a batch, and by chance a few more.
+
+    The batch's keys are hashed and counted. If they are few, the hashes are broadcast and the
+    large table is filtered where it is read, without a shuffle.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*keys)
+        hashes, count = counted(batch.select(self._hash.alias("_wanted")).distinct())
+        self._hashes = hashes.checkpoint()
+        self.is_small = count.get["rows"] <= BROADCAST_KEYS
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        hashes = F.broadcast(self._hashes) if self.is_small else self._hashes.hint("merge")
+        return rows.join(hashes, self._hash == F.col("_wanted"), "left_semi")
+
+
+def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a checkpointed ``batch`` whose ``keys`` no row of ``stored`` has.
+
+    Only the keys of ``stored`` are read, and for a small batch only its own are shuffled.
+    """
+    in_batch = KeyFilter(batch, keys)
+    known = in_batch(stored) if in_batch.is_small else stored
+    return batch.join(known.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes going in, and would give that step too few.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session of ``rows`` divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:

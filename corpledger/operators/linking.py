@@ -30,12 +30,12 @@ def person_clusters(roles: DataFrame) -> DataFrame:
     number of steps. A name stands for the least person id that bears it, so only the few names
     with several ids leave a graph to solve.
     """
-    identity = ["name_key", "birth_year", "birth_month"]
-    is_identifying = (F.col("name_key") != "") & F.isnotnull("birth_year") & F.isnotnull("birth_month")
+    has_birth = F.isnotnull("birth_year") & F.isnotnull("birth_month")
+    name = F.struct("name_key", "birth_year", "birth_month")
+    identifying_name = F.when(has_birth & (F.col("name_key") != ""), name)
     named = (
         roles.withColumn("name_key", person_name_key("full_name"))
-        .select(*ROLE_KEY, "status", "person_id", F.when(is_identifying, F.struct(*identity)))
-        .toDF(*ROLE_KEY, "status", "person_id", "name")
+        .select(*ROLE_KEY, "status", "person_id", identifying_name.alias("name"))
         # A role without an identifying name forms a group of its own.
         .withColumn("nameless", F.when(F.isnull("name"), F.struct(*ROLE_KEY)))
     )
@@ -72,6 +72,6 @@ def owner_name_matches(
     companies = profiles.select("company_number", company_name_key("company_name").alias("text"))
     owners, companies = owners.checkpoint(), companies.checkpoint()
     pairs = similar_texts(owners, companies, threshold)
-    pairs = skew_join(owners.toDF("control_id", "left_text"), pairs, ["left_text"], "inner")
-    pairs = skew_join(pairs, companies.toDF("matched_number", "right_text"), ["right_text"], "inner")
-    return pairs.select("control_id", "matched_number", "similarity")
+    for named, text in ((owners, "left_text"), (companies, "right_text")):
+        pairs = skew_join(pairs, named.withColumnRenamed("text", text), [text], "inner")
+    return pairs.select("control_id", F.col("company_number").alias("matched_number"), "similarity")

@@ -1,10 +1,10 @@
 """Window functions for groups that are too large for one task.
 
 An ordinary window sends a whole group to one task, and here one company or credential can be a
-third of a table. These functions cut each group's sequence into blocks, usually minutes, and first
+third of a table. These functions cut each group's sequence into blocks, usually of time, and first
 work inside the blocks. Only one or two rows per block then meet to pass values from block to
-block. No task sees more than one block of a group, or two rows for each of its blocks. The input
-is read once and never joined with itself.
+block. No window holds more than one block of a group, or two rows for each of its blocks. The
+input is read once and never joined with itself.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from corpledger.functions.time import MINUTE, floor_to
-from corpledger.operators.grouping import skew_join
+from corpledger.functions.time import DAY, MINUTE, floor_to
+from corpledger.operators.grouping import shuffle_partitions, skew_join
 
-_SALTS = 65_536
+_SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,14 @@ class Ordering:
     Attributes:
         keys: The columns that make a group.
         order: The columns that order its rows. To speak of neighbours, they must leave no ties.
-        block: A non-null expression that never decreases along ``order``. It works best with
-            about as many values as there are rows per value in the largest group.
+        block: Given the number of shuffle partitions, a non-null expression that never decreases
+            along ``order``. It affects only how the work is spread.
         descending: Whether the sequence runs backwards.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Callable[[int], Column]
     descending: bool = False
 
     def reversed(self) -> Ordering:
@@ -49,8 +49,15 @@ class Ordering:
 
 
 def by_time(keys: Sequence[str], time: str, *ties: str) -> Ordering:
-    """Order each group by the timestamp ``time``, then by ``ties``, in blocks of a minute."""
-    return Ordering(keys, [time, *ties], floor_to(F.unix_micros(time), MINUTE))
+    """Order each group by the timestamp ``time``, then by ``ties``.
+
+    A day is cut into one block per shuffle partition, down to blocks of a minute.
+    """
+
+    def block(partitions: int) -> Column:
+        return floor_to(F.unix_micros(time), max(DAY // partitions, MINUTE))
+
+    return Ordering(keys, [time, *ties], block)
 
 
 @dataclass(frozen=True)
@@ -125,7 +132,10 @@ def with_group_totals(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **totals: Total
 ) -> DataFrame:
     """Add ``totals`` over the whole group to each of its rows, salting groups by ``row_id``."""
-    salt = F.pmod(F.xxhash64(*row_id), F.lit(_SALTS))
+
+    def salt(partitions: int) -> Column:
+        return F.pmod(F.xxhash64(*row_id), F.lit(_SALTS_PER_PARTITION * partitions))
+
     return _with_totals(rows, Ordering(keys, row_id, salt), totals, running=False)
 
 
@@ -152,7 +162,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
     Spark's own median keeps all distinct values of a group in one task's memory.
     """
     tally = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    ordering = Ordering(keys, [value], floor_to(F.col(value), block_width))
+    ordering = Ordering(keys, [value], lambda _: floor_to(F.col(value), block_width))
     ranked = with_running(tally, ordering, _up_to=total_sum("_ties"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     holds_middle = F.expr("_size BETWEEN 2 * (_up_to - _ties) AND 2 * _up_to")
@@ -161,8 +171,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width:
 
 
 def _in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    blocks = rows.withColumn("_block", ordering.block(shuffle_partitions(rows)))
     # Stated outright, because a window would also accept input partitioned by the keys alone.
-    return rows.withColumn("_block", ordering.block).repartition(*ordering.keys, "_block")
+    return blocks.repartition(*ordering.keys, "_block")
 
 
 def _with_totals(

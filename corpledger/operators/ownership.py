@@ -67,8 +67,8 @@ def unverified_propagation(edges: DataFrame, controllers: DataFrame) -> DataFram
         return F.struct(nearest.alias("nearest"), least.alias("least"), greatest.alias("greatest"))
 
     def merge(value: Column) -> Column:
-        nearest = F.min(value.nearest)
-        return reach(nearest.depth, nearest.source_number, F.min(value.least), F.max(value.greatest))
+        nearest, least, greatest = F.min(value.nearest), F.min(value.least), F.max(value.greatest)
+        return reach(nearest.depth, nearest.source_number, least, greatest)
 
     node, value = F.col("node"), F.col("value")
     sources = _nodes(controllers.where(~is_verified()))

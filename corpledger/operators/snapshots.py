@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpledger.functions.canonical import payload_digest
 from corpledger.functions.documents import as_text, with_column_once, with_document
 from corpledger.operators.contracts import PROFILE
-from corpledger.operators.grouping import earliest, skew_join
+from corpledger.operators.grouping import earliest, skew_join, without_keys
 from corpledger.operators.ordered import (
     Ordering,
     by_time,
@@ -65,8 +65,7 @@ def new_snapshots(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     A return to old content is therefore not new. Stored rows without a hash block nothing.
     """
-    known = stored.select(CONTENT_KEY).where(F.isnotnull("payload_hash")).distinct()
-    return batch.join(known, CONTENT_KEY, "left_anti")
+    return without_keys(batch.checkpoint(), stored, CONTENT_KEY)
 
 
 def snapshot_history(snapshots: DataFrame, keys: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def credential_scorecard(
     output_dir: str | None = None,
     policy: FetchPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Write and return each credential's daily ``report``; offending attempts go to ``evidence``."""
+    """Write and return each credential's daily ``report``, and its breaches as ``evidence``."""
     output_dir = output_folder(spark, output_dir)
     audited = audits.audit_attempts(load_table(spark, data_dir, "responses"), policy).checkpoint()
     report, _ = run_together(

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from corpledger.storage.files import checkpoint_root
+from corpledger.storage.files import shared_folder
 
 # Results depend on these: days are UTC days, and a repeated JSON member keeps its last value.
 REQUIRED_SETTINGS = {
@@ -45,10 +45,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for this library and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in TUNING_DEFAULTS.items():
+    defaults = dict(TUNING_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    checkpoint_root(spark)
+    shared_folder(spark)
     return spark
 
 

@@ -47,7 +47,11 @@ class Location:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        # Fetched as one text, since a call into the JVM for each of many entries takes seconds.
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [name[:-1] for name in listing.split(f"{self.uri()}/")[1:]]
 
     def create(self) -> None:
         """Make this folder and its parents, unless they exist."""
@@ -84,23 +88,22 @@ class StagingFolder(Location):
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the `shared_folder`."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which is also made to receive checkpoints.
 
     A local session without the setting gets a temporary folder. On a cluster the setting is
     required, since one machine's disk is neither shared nor safe.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="corpledger-"))
-    return context.getCheckpointDir()
+    return (shared or context.getCheckpointDir()).rstrip("/")
 
 
 def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Observation]:

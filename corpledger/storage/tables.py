@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from corpledger.operators.grouping import latest, skew_join
+from corpledger.operators.grouping import KeyFilter, latest, without_keys
 from corpledger.storage.files import Location, StagingFolder, counted
 
 _VERSION_PREFIX = "version="
@@ -109,7 +109,8 @@ class Table(VersionedFolder):
         return version not in self.versions() and self.commit(self._stage_rows(rows), version)
 
     def _stage_rows(self, rows: DataFrame) -> StagingFolder:
-        return self.stage(rows.select(self.schema.names).write.partitionBy(self.partition_by).parquet)
+        writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
+        return self.stage(writer.parquet)
 
 
 class AppendOnlyTable(Table):
@@ -132,10 +133,12 @@ class AppendOnlyTable(Table):
         A writer commits only on top of the versions it has compared itself with. One that was
         overtaken compares itself with the table again.
         """
+        rows = rows.checkpoint()
         while True:
             seen = self.versions()
-            version = max(seen, default=0) + 1
-            fresh, count = counted(self._unseen(rows, self.read_versions(seen)))
+            version, stored = max(seen, default=0) + 1, self.read_versions(seen)
+            fresh = without_keys(rows, stored, self.key) if seen else rows
+            fresh, count = counted(self._arrange(fresh, stored))
             staged = self._stage_rows(fresh)
             if not count.get["rows"]:
                 staged.discard()
@@ -147,8 +150,8 @@ class AppendOnlyTable(Table):
         """The rows that the table has gained since the given version."""
         return self.read_versions([v for v in self.versions() if v > version]).drop("version")
 
-    def _unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        fresh = rows.join(stored, self.key, "left_anti")
+    def _arrange(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        """Make new rows ready to be written after the ``stored`` ones."""
         # Few files per folder, while a crowded folder is still written by many tasks.
         return fresh.hint("rebalance", *self.partition_by) if self.partition_by else fresh
 
@@ -179,17 +182,22 @@ class KeyedTable:
         """The newest committed version, or 0 if there is none."""
         return self._changes.latest_version()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood after ``version``, by default the newest."""
+    def read(
+        self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as it stood after ``version``, by default the newest.
+
+        ``only`` filters the rows, before the changes are laid over them.
+        """
         versions = [v for v in self._changes.versions() if version is None or v <= version]
         copies = [v for v in self._copies.versions() if v in versions]
         store, base = (self._copies, copies[-1:]) if copies else (self._changes, versions[:1])
-        rows = store.read_versions(base)
+        rows = only(store.read_versions(base))
         newer = [v for v in versions if v > base[0]]
         if newer:
             changes = self._changes.read_versions(newer)
             winners = latest(changes, self.key, ["version"]) if len(newer) > 1 else changes
-            rows = rows.join(changes, self.key, "left_anti").unionByName(winners)
+            rows = rows.join(changes, self.key, "left_anti").unionByName(only(winners))
         return rows.where(~F.col("deleted")).select(self.columns)
 
     def merge(self, rows: DataFrame, version: int) -> None:
@@ -216,13 +224,13 @@ class KeyedTable:
         self.merge(changes.select("row.*", "deleted"), version)
 
     def groups_changed_by(self, version: int, group: Sequence[str]) -> DataFrame:
-        """The distinct values of the ``group`` columns that rows had or got in a version."""
+        """The values of the ``group`` columns that rows had or got in a version."""
         changes = self._changes.read_versions([version])
         groups = changes.select(*group)
         if not set(group) <= set(self.key):
             replaced = self.read(version - 1).join(changes, self.key, "left_semi")
             groups = groups.unionByName(replaced.select(*group))
-        return groups.distinct()
+        return groups
 
 
 class DerivedTable:
@@ -255,9 +263,9 @@ class DerivedTable:
         self.facts.merge(facts, version)
         # More than one version is due only after a stop between the two tables' writes.
         for due in range(self._rows.latest_version() + 1, version + 1):
-            current, stale = self.facts.read(due), self._rows.read(due - 1)
-            if due > 1:
-                touched = self.facts.groups_changed_by(due, self._group).checkpoint()
-                current = skew_join(current, touched, self._group, "left_semi")
-                stale = skew_join(stale, touched, self._group, "left_semi")
-            self._rows.replace(stale, self._derive(current), due)
+            if due == 1:
+                self._rows.merge(self._derive(self.facts.read(due)), due)
+                continue
+            touched = KeyFilter(self.facts.groups_changed_by(due, self._group), self._group)
+            fresh = self._derive(self.facts.read(due, only=touched))
+            self._rows.replace(self._rows.read(due - 1, only=touched), fresh, due)

@@ -79,7 +79,8 @@ def current_profiles(feed: DataFrame, output_dir: str) -> StreamJob:
 
 def status_alerts(feed: DataFrame, output_dir: str) -> StreamJob:
     """Keep a table of status changes, adding and withdrawing alerts as late events fall in."""
-    checked = check_profiles(feed, "payload").withColumn("counts", F.expr(f"valid AND {_IS_CHANGE}"))
+    counts = F.expr(f"valid AND {_IS_CHANGE}")
+    checked = check_profiles(feed, "payload").withColumn("counts", counts)
     return derived_job(
         events.first_deliveries(
             checked, "company_number", "published_at", "company_status", "counts"

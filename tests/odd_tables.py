@@ -1,4 +1,4 @@
-"""Small raw tables, made up at random, in which ties, nulls, repeats and boundaries are the rule."""
+"""Small raw tables, made up at random and full of ties, nulls, repeats and damaged texts."""
 
 import hashlib
 import json
@@ -90,8 +90,9 @@ class OddTables:
 
     def headers(self, sent_at):
         reset = int(sent_at.timestamp()) + self.pick(-5, 0, 1, 60, 300, 301)
+        wait = self.pick("1", " 0.5 ", "-1", "5d", "nan", None)
         headers = {
-            self.pick("Retry-After", "retry-after"): self.pick("1", " 0.5 ", "-1", "5d", "nan", None),
+            self.pick("Retry-After", "retry-after"): wait,
             "X-RATELIMIT-REMAIN": self.pick("0", "1", "+2", "598", "12.0", ""),
             "x-ratelimit-reset": self.pick(str(reset), f"{reset}.25", "9" * 18, "soon"),
             self.pick("Server", "Server", "Server", "RETRY-AFTER"): "2",

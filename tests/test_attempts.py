@@ -3,7 +3,11 @@
 import pytest
 
 from corpledger import FetchPolicy
-from corpledger.operators.attempts import classify_responses, resolve_attempts, with_throttle_columns
+from corpledger.operators.attempts import (
+    classify_responses,
+    resolve_attempts,
+    with_throttle_columns,
+)
 from tests.support import raw, rows_of
 
 
@@ -20,7 +24,8 @@ def test_each_status_has_its_class(spark):
         (500, "retriable", True),
     ]
     log = raw(spark, "responses", *({"http_status": status} for status, _, _ in expected))
-    assert rows_of(classify_responses(log), "http_status", "response_class", "may_retry") == expected
+    classified = classify_responses(log)
+    assert rows_of(classified, "http_status", "response_class", "may_retry") == expected
 
 
 def test_the_first_final_attempt_within_the_cap_decides(spark):
@@ -51,7 +56,8 @@ def test_headers_are_read_in_any_case_but_only_as_plain_numbers(spark):
         ({"Retry-After": "1", "retry-after": "1"}, (None, None, None)),
         ({"Retry-After": "Wed, 01 Apr 2026 00:00:00 GMT"}, (None, None, None)),
         ({"Retry-After": "1e3", "X-Ratelimit-Remain": "3"}, (None, None, None)),
-        ({"Retry-After": "1\n", "X-Ratelimit-Remain": "3", "X-Ratelimit-Reset": "9"}, (None, 3, 9.0)),
+        ({"Retry-After": "1\n"}, (None, None, None)),
+        ({"X-Ratelimit-Remain": "3", "X-Ratelimit-Reset": "9"}, (None, 3, 9.0)),
         ({"X-Ratelimit-Remain": "3.0", "X-Ratelimit-Reset": "9"}, (None, None, None)),
         (None, (None, None, None)),
     ]
@@ -63,7 +69,7 @@ def test_headers_are_read_in_any_case_but_only_as_plain_numbers(spark):
 def test_the_policy_has_defaults_that_the_environment_overrides():
     policy = FetchPolicy.from_env({})
     assert (policy.max_attempts, policy.max_requests, policy.window_seconds) == (5, 600, 300)
-    changed = FetchPolicy.from_env({"CORPLEDGER_MAX_ATTEMPTS": "2", "CORPLEDGER_WINDOW_SECONDS": ".5"})
-    assert changed == FetchPolicy(max_attempts=2, window_seconds=0.5)
+    environ = {"CORPLEDGER_MAX_ATTEMPTS": "2", "CORPLEDGER_WINDOW_SECONDS": ".5"}
+    assert FetchPolicy.from_env(environ) == FetchPolicy(max_attempts=2, window_seconds=0.5)
     with pytest.raises(ValueError, match="max_attempts"):
         FetchPolicy(max_attempts=0)

@@ -40,7 +40,9 @@ def test_run_publishes_a_query_for_the_given_date(spark, tmp_path):
     assert rows_of(roster, "status", "days_overdue") == [("overdue", 2)]
 
 
-@pytest.mark.parametrize(("status", "failing"), [("active", []), ("Active", [("status_accepted", 1)])])
+@pytest.mark.parametrize(
+    ("status", "failing"), [("active", []), ("Active", [("status_accepted", 1)])]
+)
 def test_data_tests_fail_the_command_and_keep_the_rows(spark, tmp_path, status, failing):
     folder = write_raw_tables(tmp_path, profile_snapshots=[{"payload": profile(status)}])
     assert main(["test", folder, f"{folder}/out"]) == len(failing)

@@ -66,7 +66,8 @@ def test_members_must_be_strings_and_are_never_converted(spark):
 
 def test_a_date_must_be_a_real_day_written_in_full(spark):
     good = ["0001-01-01", "1582-10-10", "2024-02-29", "9999-12-31"]
-    bad = ["0000-01-01", "2023-02-29", "1985", "1985-6-7", "1985-06-07\n", "1985-06-07T00:00", "", 5]
+    bad = ["0000-01-01", "2023-02-29", "1985", "1985-6-7", "1985-06-07\n", "1985-06-07T00:00"]
+    bad += ["", 5]
     found = violations(spark, *(profile(date_of_creation=day) for day in good + bad))
     assert found == [""] * len(good) + ["date_of_creation"] * len(bad)
 
@@ -98,7 +99,8 @@ def test_a_contract_of_ones_own(spark):
 
 
 def test_search_items_keep_their_place_and_rejects_their_json(spark):
-    items = [{"company_number": "1", "title": ""}, None, [], "x", {"company_number": 1, "title": {}}]
+    items = [{"company_number": "1", "title": ""}, None, [], "x"]
+    items.append({"company_number": 1, "title": {}})
     texts = [json.dumps({"items": items}), "{}", '{"items": {}}']
     pages = [{"search_text": "acme", "start_index": 10, "body": text} for text in texts]
     checked = check_search_items(raw(spark, "responses", *pages))

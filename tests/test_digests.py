@@ -57,7 +57,8 @@ def test_digests_equal_those_in_the_stored_history(spark):
 @given(OBJECTS)
 def test_order_padding_and_escaping_do_not_matter(spark, documents):
     plain = [json.dumps(document) for document in documents]
-    varied = [json.dumps(dict(reversed(d.items())), indent=2, ensure_ascii=False) for d in documents]
+    reordered = [dict(reversed(document.items())) for document in documents]
+    varied = [json.dumps(document, indent=2, ensure_ascii=False) for document in reordered]
     digests = apply(spark, payload_digest, *plain, *varied)
     assert None not in digests and digests[: len(plain)] == digests[len(plain) :]
 

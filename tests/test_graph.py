@@ -104,8 +104,8 @@ def test_shares_add_up_over_exponentially_many_routes(spark):
 def test_reach_is_exact_for_groups_of_ordinary_size(spark):
     folder = data_dir("sf0.01")
     exact = run_sql(
-        f"SELECT control_id, via_number, status, count(*) FROM ({duckdb_sql('ultimate_controllers')})"
-        " WHERE status <> 'verified' GROUP BY ALL",
+        "SELECT control_id, via_number, status, count(*) "
+        f"FROM ({duckdb_sql('ultimate_controllers')}) WHERE status <> 'verified' GROUP BY ALL",
         folder,
     )
     assert rows_of(approx_control_reach(spark, folder)) == rows_of(exact)

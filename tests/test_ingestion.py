@@ -64,8 +64,9 @@ def test_a_restart_keeps_the_committed_piece_and_finishes_the_rest(spark, tmp_pa
     keys = clean_keys(lines(spark, run=["00000001"]))
     requests = listed_requests(keys, raw(spark, "responses", *log))
     table = SnapshotTable(spark, str(tmp_path / "snapshots"))
+    dying = Dying(spark, table.location.path)
     with pytest.raises(ConnectionError):
-        store_profiles(requests, Dying(spark, table.location.path), str(tmp_path), [date(2026, 4, 2)])
+        store_profiles(requests, dying, str(tmp_path), commit_before=[date(2026, 4, 2)])
     [committed] = rows_of(table.read())
     store_profiles(requests, table, str(tmp_path))
     assert rows_of(table.read())[0] == committed

@@ -10,7 +10,7 @@ from corpledger.learning import classifier, person_match
 from corpledger.learning.identities import resolve_people
 from corpledger.learning.verification_risk import risk_scores
 from corpledger.learning.volume_forecast import forecast_volume
-from corpledger.operators.verification import known_before, role_records
+from corpledger.operators.verification import ROLE_KEY, known_before, role_records
 from corpledger.plans.inputs import all_role_records
 from corpledger.plans.learning import queries
 from corpledger.sources.raw import load_table
@@ -32,7 +32,8 @@ def matching(spark, tmp_path_factory):
     """The sample register's roles and labels, and a model fitted on them."""
     folder = data_dir("sf0.1")
     roles = person_match.described_roles(all_role_records(spark, folder)).checkpoint()
-    labels = person_match.current_labels(load_table(spark, folder, "match_labels"), date(2026, 5, 1))
+    verdicts = load_table(spark, folder, "match_labels")
+    labels = person_match.current_labels(verdicts, test_from=date(2026, 5, 1))
     path = str(tmp_path_factory.mktemp("model"))
     return roles, labels, person_match.fit_match_model(roles, labels, path)
 
@@ -53,7 +54,8 @@ def test_held_out_labels_do_not_reach_the_model(matching, tmp_path):
 
 def test_every_pair_of_a_crowded_company_is_scored_once(spark, matching):
     _, labels, model = matching
-    records = role_records(raw(spark, "officers", *[{}] * 1100), raw(spark, "controllers", *[{}] * 9))
+    officers = raw(spark, "officers", *[{}] * 1100)
+    records = role_records(officers, raw(spark, "controllers", *[{}] * 9))
     pairs = person_match.score_company_pairs(person_match.described_roles(records), labels, model)
     assert rows_of(pairs.where("score BETWEEN 0 AND 1"), "appointment_id", "control_id") == [
         (director, controller) for director in range(1, 1101) for controller in range(1, 10)
@@ -63,7 +65,7 @@ def test_every_pair_of_a_crowded_company_is_scored_once(spark, matching):
 def test_identities_recover_person_ids_that_are_hidden_from_them(matching):
     roles, _, model = matching
     blind = resolve_people(roles.withColumn("person_id", F.lit(None).cast("bigint")), model)
-    people = blind.drop("person_id").join(roles.dropna(subset="person_id"), ["role_kind", "role_id"])
+    people = blind.drop("person_id").join(roles.dropna(subset="person_id"), ROLE_KEY)
     people = people.select("cluster_id", "person_id").toPandas().assign(one=1)
     agreeing = people.groupby(["cluster_id", "person_id"]).one.transform("sum")
     precision = agreeing / people.groupby("cluster_id").one.transform("sum")
@@ -74,7 +76,7 @@ def test_identities_recover_person_ids_that_are_hidden_from_them(matching):
 def test_identities_join_spellings_and_keep_relatives_apart(spark, matching):
     def person(name, year=1970, **columns):
         address = {"locality": "Northby", "postal_code": "ZZ1 1ZZ"}
-        return {"full_name": name, "birth_year": year, "birth_month": 4, "address": address, **columns}
+        return dict(full_name=name, birth_year=year, birth_month=4, address=address) | columns
 
     officers = [
         person("QUILLFEATHER, Orla", person_id=1),
@@ -84,8 +86,8 @@ def test_identities_join_spellings_and_keep_relatives_apart(spark, matching):
         person("QUILLFEATHER, Tam", 1968),
         {"full_name": None},
     ]
-    controllers = [person("dr  orla quillfeather")]
-    records = role_records(raw(spark, "officers", *officers), raw(spark, "controllers", *controllers))
+    controllers = raw(spark, "controllers", person("dr  orla quillfeather"))
+    records = role_records(raw(spark, "officers", *officers), controllers)
     people = resolve_people(person_match.described_roles(records), matching[2])
     clusters = [row[2] for row in rows_of(people, "role_kind", "role_id", "cluster_id")]
     assert clusters == [1, 1, 1, 1, 4, 5, 6]
@@ -98,7 +100,9 @@ def test_identities_join_spellings_and_keep_relatives_apart(spark, matching):
         (queries.learn_verification_risk, "risk", "still_unverified", 0.68),
     ],
 )
-def test_predictions_beat_chance_and_report_their_quality(spark, tmp_path, query, score, truth, least):
+def test_predictions_beat_chance_and_report_their_quality(
+    spark, tmp_path, query, score, truth, least
+):
     area = auc(query(spark, data_dir("sf0.1"), str(tmp_path)).select(score, truth))
     assert area > least
     assert read_published(spark, f"{tmp_path}/quality").first().auc == pytest.approx(area, abs=1e-3)
@@ -124,10 +128,12 @@ def test_the_forecast_follows_the_rhythm_and_ignores_a_burst_and_the_future(spar
         return forecast_volume(feed, at().date(), 168).orderBy("hour_start").toPandas()
 
     chance = random.Random(12)
-    events = [h for h in range(-5 * 168, 168) for _ in range(300) if chance.random() < rate(h) / 300]
+    hours = range(-5 * 168, 168)
+    events = [hour for hour in hours for _ in range(300) if chance.random() < rate(hour) / 300]
     events += [-300] * 2000
     week, blind = forecast(events), forecast([hour for hour in events if hour < 0])
-    assert list(week.expected) == pytest.approx([rate(hour) for hour in range(168)], rel=0.15, abs=1)
+    rates = [rate(hour) for hour in range(168)]
+    assert list(week.expected) == pytest.approx(rates, rel=0.15, abs=1)
     assert 0.8 < week.actual.between(week.lower_bound, week.upper_bound).mean() < 0.98
     assert list(blind.expected) == pytest.approx(list(week.expected)) and not blind.actual.any()
 
@@ -143,7 +149,8 @@ def test_unusual_runs_come_first_with_their_reason(spark, tmp_path):
             if run != "stopped" or n < 8:
                 answer = {"http_status": status, "body": profile(), **times}
                 log.append({"run_id": run, "company_number": str(n), **answer})
-    ranked = queries.learn_unusual_runs(spark, write_raw_tables(tmp_path, key_lines=keys, responses=log))
+    folder = write_raw_tables(tmp_path, key_lines=keys, responses=log)
+    ranked = queries.learn_unusual_runs(spark, folder)
     assert rows_of(ranked.where("is_unusual OR rank <= 3"), "run_id", "main_trait") == [
         ("locked out", "rejected"),
         ("slow", "latency"),

@@ -7,11 +7,16 @@ from corpledger.operators.history import latest_profiles
 from tests.support import at, profile, raw, rows_of
 
 SNAPSHOTS = [{"company_number": company, "fetched_at": at(10)} for company in "abc"]
+SEEN = [
+    ("a", 20, "liquidation"),
+    ("a", 30, "active"),
+    ("b", 10, None),
+    ("c", 5, "x"),
+    ("d", 1, "x"),
+]
 FETCHES = [
     {"company_number": company, "response_id": n, "sent_at": at(time), "body": profile(status)}
-    for n, (company, time, status) in enumerate(
-        [("a", 20, "liquidation"), ("a", 30, "active"), ("b", 10, None), ("c", 5, "x"), ("d", 1, "x")]
-    )
+    for n, (company, time, status) in enumerate(SEEN)
 ]
 SPLITS = [[FETCHES], [FETCHES[1:3], FETCHES[:1] + FETCHES[3:], FETCHES[:2]]]
 

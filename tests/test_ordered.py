@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpledger.functions.time import SECOND
 from corpledger.operators import ordered, temporal
 from corpledger.operators.ordered import by_time, last_known, total_count, total_max, total_min
-from tests.support import at, frame, in_order, rows_of, values_by
+from tests.support import at, frame, rows_of, values_by
 
 SCHEMA = "id int, key string, time timestamp, value int"
 
@@ -23,7 +23,7 @@ def events(seed, count=400):
         (
             n,
             chance.choice(["hot", "hot", "warm", f"cold-{n % 50}"]),
-            at(chance.choice([chance.randrange(0, 200, 10), chance.randrange(5000)])),
+            at(chance.choice([chance.randrange(0, 200, 10), chance.randrange(900_000)])),
             chance.choice([None, None, chance.randrange(-50, 50)]),
         )
         for n in range(count)
@@ -32,7 +32,7 @@ def events(seed, count=400):
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return frame(spark, SCHEMA, *events(1), (-1, None, at(0), 1), (-2, None, at(90), None))
+    return frame(spark, SCHEMA, *events(1), (-1, None, at(0), 1), (-2, None, at(days=1), None))
 
 
 def blocked():
@@ -123,10 +123,9 @@ def test_trailing_sum(spark):
         width=70 * SECOND,
         weight=F.col("id"),
     )
-    assert values_by(summed, "id", "sum") == [
-        sum(m for m, k, t, _ in data if k == key and (t, m) <= (time, n) and (time - t).seconds < 70)
-        for n, key, time, _ in data
-    ]
+    for (n, key, time, _), found in zip(data, values_by(summed, "id", "sum"), strict=True):
+        so_far = [(t, m) for m, k, t, _ in data if k == key and (t, m) <= (time, n)]
+        assert found == sum(m for t, m in so_far if (time - t).total_seconds() < 70)
 
 
 def test_overlapping_spans(spark):
@@ -141,7 +140,8 @@ def test_overlapping_spans(spark):
     ]
     table = frame(spark, "id int, key boolean, start timestamp, end timestamp", *spans)
     pairs = temporal.overlapping_spans(table, ["key"], "id", "start", "end")
-    assert in_order(tuple(sorted(pair)) for pair in rows_of(pairs, "id", "later_id")) == sorted(expected)
+    found = pairs.select(F.least("id", "later_id"), F.greatest("id", "later_id"))
+    assert rows_of(found) == sorted(expected)
 
 
 def test_batches_are_consecutive_and_lose_nothing(rows):

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corpledger.plans.catalog import all_queries, duckdb_sql, sql_names
@@ -11,16 +13,23 @@ EXACT = sorted(set(QUERIES) & set(sql_names()))
 
 
 @pytest.fixture(scope="module")
-def odd_tables(spark, tmp_path_factory):
-    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+def comparisons(spark, request, tmp_path_factory):
+    """Starts the selected comparisons a few at a time, as each alone leaves most cores idle."""
+    folders = {
+        "sample": data_dir("sf0.01"),
+        "odd": OddTables(seed=1).write(tmp_path_factory.mktemp("odd")),
+    }
 
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), duckdb_sql(name), folders[tables])
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), duckdb_sql(name), folder)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables(spark, odd_tables, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables), duckdb_sql(name), odd_tables)
+def test_query_equals_its_sql(comparisons, request, name, tables):
+    comparisons[request.node.nodeid].result()

@@ -43,8 +43,8 @@ def test_the_stop_rules(spark):
         ("short", 2, 3, "short"),
         ("whole", 3, 5, "total_reached"),
     ]
-    whole = rows_of(results.where("search_text = 'whole'"), "position", "company_number", "complete")
-    assert whole == [(n, str(n), True) for n in range(5)]
+    whole = results.where("search_text = 'whole' AND complete")
+    assert rows_of(whole, "position", "company_number") == [(n, str(n)) for n in range(5)]
 
 
 def test_chains_across_many_blocks_equal_a_plain_walk(spark):

@@ -42,7 +42,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
         texts = set(stems)
         for stem in stems * 3:
             cut = chance.choice([0, len(stem), chance.randrange(len(stem))])
-            texts.add(stem[:cut] + chance.choice(["", *letters]) + stem[cut + chance.randrange(9) :])
+            inserted, resume = chance.choice(["", *letters]), cut + chance.randrange(9)
+            texts.add(stem[:cut] + inserted + stem[resume:])
         return sorted(texts)
 
     left, right = variants(), variants()

@@ -65,7 +65,8 @@ def test_landing_keeps_sound_lines_once_and_sets_the_rest_aside(spark, tmp_path)
     log = ResponseLog(spark, str(tmp_path / "log"))
     log.land(str(file))
     log.land(str(file))
-    assert rows_of(log.attempts.read(), "response_id", "sent_day", "sent_at", "body", "headers") == [
+    landed = log.attempts.read()
+    assert rows_of(landed, "response_id", "sent_day", "sent_at", "body", "headers") == [
         (1, date(2026, 4, 1), at(0.000001), '{"é": \n', [("A", None)]),
         (2, date(2026, 4, 1), at(0.000001), "", None),
     ]

@@ -26,7 +26,8 @@ class Feeder:
             inbox.location.create()
 
     def job(self):
-        streams = [read_stream(self.spark, i.location.path, i.schema) for i in self.inboxes.values()]
+        inboxes = self.inboxes.values()
+        streams = [read_stream(self.spark, inbox.location.path, inbox.schema) for inbox in inboxes]
         return self.make_job(*streams, self.output_dir)
 
     def deliver(self, **tables):

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpledger.storage.files import checkpoint_root, scratch_path
+from corpledger.operators import grouping
+from corpledger.storage.files import scratch_path, shared_folder
 from corpledger.storage.tables import DerivedTable, KeyedTable, publish, read_published
 from tests.support import frame, rows_of
 
@@ -40,6 +41,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, members):
     assert [rows_of(members.read(version)) for version in range(8)] == states
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_batch_is_compared_exactly_whether_broadcast_or_not(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(grouping, "BROADCAST_KEYS", broadcast_keys)
+    batch = frame(spark, SCHEMA, (1, "a"), (2, "b"), (3, None))
+    stored = frame(spark, SCHEMA, (1, "a"), (1, "a"), (2, "c"), (3, None))
+    narrow = grouping.KeyFilter(batch, ["team"])
+    assert narrow.is_small == bool(broadcast_keys)
+    assert rows_of(narrow(stored), "id") == [(1,), (1,), (3,)]
+    assert rows_of(grouping.without_keys(batch, stored, ["id", "team"]), "id") == [(2,), (3,)]
+
+
 def test_a_derived_table_catches_up_after_a_stop_between_its_writes(spark, members, tmp_path):
     def sizes(rows):
         return rows.groupBy("team").agg(F.count("*").alias("size"))
@@ -51,11 +63,13 @@ def test_a_derived_table_catches_up_after_a_stop_between_its_writes(spark, membe
     assert rows_of(teams.read()) == [("b", 2), ("c", 1), ("d", 1)]
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
+def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
+    context = SimpleNamespace(getCheckpointDir=lambda: "/shared/1", applicationId="app")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})
+    assert scratch_path(session, "table").startswith("/shared/app/table-")
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -15,9 +15,11 @@ def test_coverage_is_close_and_exactly_zero_when_nothing_was_served(spark):
     served = [(day, str(chance.randrange(30_000))) for day in (0, 1, 6, 7) for _ in range(6000)]
     served += [(45, ""), (45, "")]
     log = [{"sent_at": at(days=day), "company_number": number} for day, number in served]
-    log += [{"sent_at": at(days=-1), "http_status": 404}, {"sent_at": at(days=46), "company_number": None}]
+    log.append({"sent_at": at(days=-1), "http_status": 404})
+    log.append({"sent_at": at(days=46), "company_number": None})
 
-    estimates = rows_of(usage.trailing_coverage(usage.daily_company_sketches(raw(spark, "responses", *log))))
+    sketches = usage.daily_company_sketches(raw(spark, "responses", *log))
+    estimates = rows_of(usage.trailing_coverage(sketches))
     assert [row[0] for row in estimates] == [at(days=day).date() for day in range(-1, 47)]
     for today, (_, *found) in enumerate(estimates, -1):
         exact = [len({n for day, n in served if 0 <= today - day < span}) for span in (1, 7, 30)]
