@@ -12,7 +12,7 @@ from corpledger.functions.documents import with_column_once
 from corpledger.functions.text import fold, normal_code, person_words
 from corpledger.functions.time import midnight
 from corpledger.learning.classifier import Features, fit_and_save, with_score
-from corpledger.operators.grouping import fan_out, latest, skew_join
+from corpledger.operators.grouping import fan_out, latest, never_broadcast, skew_join
 from corpledger.operators.verification import ROLE_KEY, current_records
 
 _PARTICULARS = ("person_id", "full_name", "birth_year", "birth_month", "address")
@@ -110,7 +110,7 @@ def _company_pairs(roles: DataFrame) -> DataFrame:
         return fan_out(placed.withColumn(other, every).drop("rows", "columns"), *tile)
 
     return tiled(directors, "appointment_id", "row", "column").join(
-        tiled(controllers, "control_id", "column", "row").hint("merge"), tile
+        never_broadcast(tiled(controllers, "control_id", "column", "row")), tile
     )
 
 

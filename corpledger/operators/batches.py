@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpledger.functions.text import strip_white_space
 from corpledger.operators.attempts import profile_answers, resolve_attempts
 from corpledger.operators.contracts import check_profiles
-from corpledger.operators.grouping import latest, skew_join, union_all
+from corpledger.operators.grouping import latest, never_broadcast, skew_join, union_all
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 
 RUN_KEY = ["run_id", "company_number"]
@@ -41,7 +41,8 @@ def listed_requests(
         .dropDuplicates(["response_id"])
     )
     outcome = F.when(F.col("violations") != "", "invalid_payload").otherwise(F.col("outcome"))
-    return listed.join(bodies, "response_id", "left").withColumn("outcome", outcome)
+    answered = listed.join(never_broadcast(bodies), "response_id", "left")
+    return answered.withColumn("outcome", outcome)
 
 
 def lookup_profiles(keys: DataFrame, requests: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def lookup_profiles(keys: DataFrame, requests: DataFrame) -> DataFrame:
     last_requests = latest(requests, RUN_KEY, ["received_at", "response_id"])
     outcome = F.coalesce("outcome", F.lit("no_response"))
     return (
-        skew_join(keys, last_requests, RUN_KEY, "left")
+        skew_join(keys, never_broadcast(last_requests), RUN_KEY, "left")
         .withColumns({"ok": outcome == "ok", "error": F.nullif(outcome, F.lit("ok"))})
         .drop("outcome")
     )

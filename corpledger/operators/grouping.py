@@ -47,6 +47,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return joined.drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with ``rows`` shuffle, for a side that is far larger than Spark estimates.
+
+    Its estimates take every string for short and overlook rows that are multiplied on the way.
+    """
+    return rows.hint("merge")
+
+
 class KeyFilter:
     """Narrows large tables to the keys that occur in a batch, and by chance a few more.
 
@@ -61,7 +69,7 @@ class KeyFilter:
         self.is_small = count.get["rows"] <= BROADCAST_KEYS
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        hashes = F.broadcast(self._hashes) if self.is_small else self._hashes.hint("merge")
+        hashes = F.broadcast(self._hashes) if self.is_small else never_broadcast(self._hashes)
         return rows.join(hashes, self._hash == F.col("_wanted"), "left_semi")
 
 

@@ -10,7 +10,7 @@ from corpledger.operators.attempts import distinct_attempts, resolve_attempts
 from corpledger.operators.chains import follow_chain
 from corpledger.operators.contracts import SEARCH_RESULT
 from corpledger.operators.fetches import FETCH_ORDER
-from corpledger.operators.grouping import latest, skew_join, union_all
+from corpledger.operators.grouping import latest, never_broadcast, skew_join, union_all
 from corpledger.operators.ordered import by_time, with_previous
 from corpledger.operators.temporal import as_of_join
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
@@ -89,7 +89,7 @@ def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLI
 
 def page_items(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every item on the selected ``pages``, checked."""
-    return check_search_items(responses).join(pages, "response_id")
+    return never_broadcast(check_search_items(responses)).join(pages, "response_id")
 
 
 def search_results(items: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.text import trigrams
-from corpledger.operators.grouping import fan_out, skew_join, union_all
+from corpledger.operators.grouping import fan_out, never_broadcast, skew_join, union_all
 from corpledger.storage.files import materialize
 
 # Longer texts are signed with single trigrams, because their pairs would grow quadratically.
@@ -41,9 +41,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     left_size, right_size = F.size("left_pieces"), F.size("right_pieces")
     shared = F.size(F.array_intersect("left_pieces", "right_pieces"))
     needed = (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
-    # Size estimates overlook how signing multiplies rows, and would have a side broadcast.
     return (
-        probes.join(targets.hint("merge"), "signature")
+        probes.join(never_broadcast(targets), "signature")
         .where(F.least("left_most_shared", "right_most_shared") >= needed)
         .withColumn("similarity", shared / (left_size + right_size - shared))
         .where(F.col("similarity") >= threshold)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpledger.functions.canonical import payload_digest
 from corpledger.functions.documents import as_text, with_column_once, with_document
 from corpledger.operators.contracts import PROFILE
-from corpledger.operators.grouping import earliest, skew_join, without_keys
+from corpledger.operators.grouping import earliest, never_broadcast, skew_join, without_keys
 from corpledger.operators.ordered import (
     Ordering,
     by_time,
@@ -78,9 +78,10 @@ def snapshot_history(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
         "left_semi",
     )
     ranked = with_running(wanted, in_snapshot_order().reversed(), recency=total_count())
-    return ranked.join(
-        snapshots.select("snapshot_id", "http_status", "payload"), "snapshot_id"
-    ).select("snapshot_id", "company_number", "recency", "fetched_at", "http_status", "payload")
+    payloads = never_broadcast(snapshots.select("snapshot_id", "http_status", "payload"))
+    return ranked.join(payloads, "snapshot_id").select(
+        "snapshot_id", "company_number", "recency", "fetched_at", "http_status", "payload"
+    )
 
 
 def snapshot_counts(snapshots: DataFrame) -> DataFrame:

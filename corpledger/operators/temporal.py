@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpledger.functions.time import floor_to
-from corpledger.operators.grouping import fan_out, union_all
+from corpledger.operators.grouping import fan_out, never_broadcast, union_all
 from corpledger.operators.ordered import by_time, last_known, total_count, with_running
 
 _PARTNERS_PER_TILE = 256
@@ -124,7 +124,7 @@ def overlapping_spans(
     )
     later = [F.col(name).alias(f"later_{name}") for name in (span_id, start, end)]
     partners = ranked.select(*keys, "rank", *later)
-    return wanted.join(partners, [*keys, "rank"]).drop("rank")
+    return wanted.join(never_broadcast(partners), [*keys, "rank"]).drop("rank")
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:

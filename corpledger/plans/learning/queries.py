@@ -1,6 +1,7 @@
-"""Queries that fit a model, save it as ``model``, apply it and write its ``quality``.
+"""Queries that fit a model and apply it.
 
-The forecasts look back from the reporting date, so that what really happened stands beside them.
+Models are saved as ``model``, and the classifiers' figures on held-out data as ``quality``. The
+predictions look back from the reporting date, so that what really happened stands beside them.
 """
 
 from __future__ import annotations

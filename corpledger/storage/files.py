@@ -69,17 +69,19 @@ class StagingFolder(Location):
         super().__init__(parent.spark, f"{parent.path}/_staging-{uuid.uuid4().hex}")
 
     def promote(self, target: Location) -> bool:
-        """Become ``target`` in one step. If that name is taken, vanish and return False."""
-        if not target.exists() and self._system.rename(self._path, target._path):
-            # Where another writer won just now, the file system moves this folder into theirs.
-            nested = target / self.name
-            if not nested.exists():
-                return True
-            self._system.delete(nested._path, True)
-        elif target.exists():
-            self.discard()
-        else:
+        """Become ``target`` in one step. If that name is taken, stay and return False."""
+        if target.exists():
+            return False
+        if not self._system.rename(self._path, target._path):
+            if target.exists():
+                return False
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        # Where another writer won just now, the file system has moved this folder into theirs.
+        nested = target / self.name
+        if not nested.exists():
+            return True
+        if not self._system.rename(nested._path, self._path):
+            raise OSError(f"cannot rename {nested.path} to {self.path}")
         return False
 
     def discard(self) -> None:

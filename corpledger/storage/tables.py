@@ -53,8 +53,8 @@ class VersionedFolder:
     def commit_next(self, staged: StagingFolder) -> str:
         """Make ``staged`` the newest version and return its path."""
         version = self.latest_version() + 1
-        if not self.commit(staged, version):
-            raise FileExistsError(f"another writer has just committed {self.path_of(version)}")
+        while not self.commit(staged, version):
+            version += 1
         return self.path_of(version)
 
     def add(self, write: Callable[[str], None]) -> str:
@@ -106,7 +106,13 @@ class Table(VersionedFolder):
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Commit ``rows`` as the given version. False, and no change, if it exists already."""
-        return version not in self.versions() and self.commit(self._stage_rows(rows), version)
+        return version not in self.versions() and self._settle(self._stage_rows(rows), version)
+
+    def _settle(self, staged: StagingFolder, version: int) -> bool:
+        committed = self.commit(staged, version)
+        if not committed:
+            staged.discard()
+        return committed
 
     def _stage_rows(self, rows: DataFrame) -> StagingFolder:
         writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
@@ -143,7 +149,7 @@ class AppendOnlyTable(Table):
             if not count.get["rows"]:
                 staged.discard()
                 return self.read_versions([]).drop("version")
-            if self.commit(staged, version):
+            if self._settle(staged, version):
                 return self.read_versions([version]).drop("version")
 
     def read_after(self, version: int) -> DataFrame:
@@ -207,7 +213,8 @@ class KeyedTable:
         """
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        self._changes.write(rows, version)
+        if version > self.latest_version() and not self._changes.write(rows, version):
+            raise FileExistsError(f"another writer has committed {self._changes.path_of(version)}")
         if version % self._copy_every == 0:
             self._copies.write(self.read(version).withColumn("deleted", F.lit(False)), version)
 

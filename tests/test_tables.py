@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpledger.operators import grouping
-from corpledger.storage.files import scratch_path, shared_folder
-from corpledger.storage.tables import DerivedTable, KeyedTable, publish, read_published
+from corpledger.storage.files import Location, scratch_path, shared_folder
+from corpledger.storage.tables import (
+    DerivedTable,
+    KeyedTable,
+    VersionedFolder,
+    publish,
+    read_published,
+)
 from tests.support import frame, rows_of
 
 SCHEMA = "id int, team string"
@@ -29,6 +35,18 @@ def test_publishing_replaces_a_table_without_disturbing_its_readers(spark, tmp_p
     assert read_published(spark, str(tmp_path)).count() == 0 and first.count() == 3
 
 
+def test_a_folder_that_loses_the_race_at_the_last_moment_gets_the_next_version(
+    spark, tmp_path, monkeypatch
+):
+    folder = VersionedFolder(spark, str(tmp_path))
+    staged = folder.stage(spark.range(2).write.parquet)
+    taken = Location(spark, folder.add(spark.range(1).write.parquet))
+    monkeypatch.setattr(taken, "exists", lambda: False)
+    assert not staged.promote(taken)
+    assert spark.read.parquet(folder.commit_next(staged)).count() == 2
+    assert spark.read.parquet(taken.path).count() == 1
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(spark, members):
     chance, model, states = random.Random(9), {}, [[]]
     for version in range(1, 8):
