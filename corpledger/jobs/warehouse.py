@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpledger.operators import history, ownership, verification
 from corpledger.operators.data_tests import DataTestError, bad_keys, has_schema
 from corpledger.operators.grouping import union_all
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.storage.tables import VersionedFolder, publish
 
 LAYERS = ("staging", "intermediate", "mart")

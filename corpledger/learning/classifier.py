@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import union_all
-from corpledger.storage.files import counted
+from corpledger.runtime import counted
 from corpledger.storage.tables import VersionedFolder
 
 # Feature expressions by name. Text and booleans are categories, numbers should be of order one,

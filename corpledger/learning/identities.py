@@ -13,7 +13,7 @@ from corpledger.operators.grouping import skew_join
 from corpledger.operators.linking import first_role
 from corpledger.operators.ordered import total_count, with_group_totals
 from corpledger.operators.verification import ROLE_KEY
-from corpledger.storage.files import materialize
+from corpledger.runtime import materialize
 
 # Two descriptions of one person agree in all fields of at least one block, unless they differ in
 # several ways at once. Each block forgives the fault it is named after.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OFFSETS_PER_BLOCK = 32_768
+OFFSETS_PER_BLOCK = 4096
 
 _END = -1
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.canonical import payload_digest
+from corpledger.functions.text import normal_company_number
 from corpledger.functions.time import midnight
 from corpledger.operators.attempts import distinct_attempts, served_profiles
 from corpledger.operators.contracts import valid_profiles
@@ -112,6 +113,27 @@ def refetch_worklist(
     return ranked.withColumn("planned_at", F.timestamp_micros(planned))
 
 
+def mistyped_keys(keys: DataFrame, responses: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The listed keys that cannot be company numbers, and the attempts wasted on each.
+
+    ``suggested_number`` is the key with zeros, case and spaces mended, if that company is stored.
+    """
+    mended = normal_company_number("company_number")
+    is_mistyped = ~mended.eqNullSafe(F.col("company_number"))
+    uses = union_all(
+        keys.where(is_mistyped), distinct_attempts(responses.where(is_mistyped), "company_number")
+    )
+    mistyped = (
+        uses.groupBy(F.col("company_number").alias("key"), mended.alias("mended"))
+        .agg(F.count("run_id").alias("times_listed"), F.count("response_id").alias("attempts"))
+        .where(F.col("times_listed") > 0)
+    )
+    stored = snapshots.select(F.col("company_number").alias("suggested_number")).distinct()
+    return skew_join(
+        mistyped, stored.withColumn("mended", F.col("suggested_number")), ["mended"], "left"
+    ).select("key", "times_listed", "attempts", "suggested_number")
+
+
 def _with_previous_content(seen: DataFrame) -> DataFrame:
     return with_previous(
         seen,

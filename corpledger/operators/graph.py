@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import skew_join, union_all
-from corpledger.session import run_together
-from corpledger.storage.files import counted, materialize
+from corpledger.runtime import counted, materialize, run_together
 
 # Edges are joined into edges twice as long only while there are at most this many times as many.
 _GROWTH_LIMIT = 4

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.storage.files import counted
+from corpledger.runtime import counted
 
 # The most key hashes that are broadcast, at eight bytes each.
 BROADCAST_KEYS = 1_000_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.functions.text import company_name_key, person_name_key
+from corpledger.functions.text import company_name_key, normal_company_number, person_name_key
 from corpledger.operators.graph import connected_components
 from corpledger.operators.grouping import skew_join
 from corpledger.operators.ordered import Total, total_count, total_min, with_group_totals
@@ -75,3 +75,29 @@ def owner_name_matches(
     for named, text in ((owners, "left_text"), (companies, "right_text")):
         pairs = skew_join(pairs, named.withColumnRenamed("text", text), [text], "inner")
     return pairs.select("control_id", F.col("company_number").alias("matched_number"), "similarity")
+
+
+def check_owner_links(statements: DataFrame, matches: DataFrame) -> DataFrame:
+    """Judge the typed number of each corporate controller by its `owner_name_matches`.
+
+    The ``verdict`` is ``confirmed`` if a matching company has that number and ``unmatched`` if no
+    name matches. Otherwise it is ``ambiguous`` if several match equally well; a single best match
+    is the ``suggested_number``, which ``mends`` an unusable number or ``contradicts`` a usable one.
+    """
+    parent = normal_company_number("registration_number").alias("parent_number")
+    typed = statements.select("control_id", "company_number", parent)
+    matched, similarity = F.col("matched_number"), F.col("similarity")
+    best = F.max_by(matched, F.struct(similarity, matched))
+    verdict = (
+        F.when(F.bool_or(matched == F.col("parent_number")), "confirmed")
+        .when(best.isNull(), "unmatched")
+        .when(best != F.min_by(matched, F.struct(-similarity, matched)), "ambiguous")
+        .when(F.isnull("parent_number"), "mends")
+        .otherwise("contradicts")
+    )
+    suggestion = F.when(verdict.isin("mends", "contradicts"), best)
+    return (
+        skew_join(typed, matches, ["control_id"], "left")
+        .groupBy(typed.columns)
+        .agg(verdict.alias("verdict"), suggestion.alias("suggested_number"))
+    )

@@ -18,7 +18,7 @@ from corpledger.operators.graph import (
 from corpledger.operators.grouping import latest, skew_join, union_all
 from corpledger.operators.ordered import total_count, total_min, total_sum, with_group_totals
 from corpledger.operators.verification import RECORD_ORDER, is_active, is_verified
-from corpledger.storage.files import materialize
+from corpledger.runtime import materialize
 
 # The least share that each declared band of shares stands for.
 SHARE_FLOORS = {"shares-25-to-50": 0.25, "shares-50-to-75": 0.5, "shares-75-to-100": 0.75}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpledger.functions.text import trigrams
 from corpledger.operators.grouping import fan_out, never_broadcast, skew_join, union_all
-from corpledger.storage.files import materialize
+from corpledger.runtime import materialize
 
 # Longer texts are signed with single trigrams, because their pairs would grow quadratically.
 _LONGEST_PAIRED = 100
@@ -66,7 +66,9 @@ def _with_rare_pieces(left: DataFrame, right: DataFrame, threshold: float) -> Da
     )
     pieces = fan_out(texts, "text").checkpoint().withColumn("piece", F.explode(trigrams("text")))
     frequencies = materialize(pieces.groupBy("piece").agg(F.count("*").alias("frequency")))
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "piece")))["piece"]
+    # From here on a piece is a number, which is smaller to shuffle and quicker to compare.
+    ranked = F.struct("frequency", F.xxhash64("piece").alias("piece"))
+    by_rarity = F.sort_array(F.collect_list(ranked))["piece"]
     size = F.size("pieces")
     return (
         skew_join(pieces, frequencies, ["piece"], "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpledger.operators import audits
 from corpledger.plans.inputs import output_folder
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 

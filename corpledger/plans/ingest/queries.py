@@ -11,7 +11,7 @@ from corpledger.jobs.ingestion import IngestionReport, ingest, store_profiles
 from corpledger.operators import batches, snapshots
 from corpledger.operators.attempts import served_profiles
 from corpledger.plans.inputs import checked_requests, history_table, listed_keys, output_folder
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.sources import key_files
 from corpledger.sources.raw import load_documents, load_table
 from corpledger.storage.snapshot_table import HISTORY_VERSION, SnapshotTable

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpledger.operators import batches, verification
 from corpledger.operators.history import latest_profiles
+from corpledger.runtime import scratch_path
 from corpledger.sources.raw import load_documents, load_table
-from corpledger.storage.files import scratch_path
 from corpledger.storage.snapshot_table import SnapshotTable
 
 # The reporting date, wherever a query is not given another as ``as_of``.

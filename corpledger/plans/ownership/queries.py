@@ -12,7 +12,7 @@ from corpledger.functions.time import add_months
 from corpledger.operators import linking, ownership
 from corpledger.operators.verification import controller_records, known_before, roster
 from corpledger.plans.inputs import AS_OF, full_roster, stored_profiles
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.sources.raw import load_table
 
 
@@ -77,6 +77,13 @@ def approx_owner_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.owner_name_matches(statements, stored_profiles(spark, data_dir))
 
 
+def owner_link_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each corporate controller's name confirms, mends or contradicts its typed number."""
+    controllers = load_table(spark, data_dir, "controllers")
+    statements = ownership.current_statements(controllers, "company_number", "registration_number")
+    return linking.check_owner_links(statements, approx_owner_name_matches(spark, data_dir))
+
+
 def _edges_and_individuals(
     controllers: DataFrame, as_of: date, carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from corpledger.operators import search
 from corpledger.operators.attempts import distinct_attempts
 from corpledger.operators.fetches import observations
 from corpledger.plans.inputs import listed_keys, output_folder
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.sources.key_files import write_key_list
 from corpledger.sources.raw import load_documents, load_table
 from corpledger.storage.tables import publish

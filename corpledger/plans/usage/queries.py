@@ -40,6 +40,15 @@ def refetch_worklist(
     return worklist
 
 
+def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed keys that cannot be company numbers, the quota they waste and their likely fix."""
+    return fetches.mistyped_keys(
+        listed_keys(spark, data_dir),
+        load_table(spark, data_dir, "responses"),
+        load_table(spark, data_dir, "profile_snapshots"),
+    )
+
+
 def approx_company_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

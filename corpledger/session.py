@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from corpledger.storage.files import shared_folder
+from corpledger.runtime import shared_folder
 
 # Results depend on these: days are UTC days, and a repeated JSON member keeps its last value.
 REQUIRED_SETTINGS = {
@@ -61,13 +58,3 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     if master is not None:
         builder = builder.master(master)
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
-
-    All of them run to their end before the first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]

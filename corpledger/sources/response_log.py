@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpledger.functions.documents import with_json_object
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.sources.schemas import RESPONSES
 from corpledger.storage.tables import AppendOnlyTable
 

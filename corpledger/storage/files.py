@@ -1,12 +1,10 @@
-"""Paths on whichever file system Spark writes to, and shared space for intermediate results."""
+"""Paths on whichever file system Spark writes to."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -87,40 +85,3 @@ class StagingFolder(Location):
     def discard(self) -> None:
         """Remove this folder with what was written to it."""
         self._system.delete(self._path, True)
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the `shared_folder`."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which is also made to receive checkpoints.
-
-    A local session without the setting gets a temporary folder. On a cluster the setting is
-    required, since one machine's disk is neither shared nor safe.
-    """
-    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if shared is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="corpledger-"))
-    return (shared or context.getCheckpointDir()).rstrip("/")
-
-
-def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` count them, or those meeting ``condition``, as ``rows``."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return rows.observe(observation, count.alias("rows")), observation
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``rows`` to the shared folder as Parquet.
-
-    This costs more than ``checkpoint()``, but later plans know the true size of the result and
-    read only the columns they need, which pays off for tables that are joined repeatedly.
-    """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from corpledger.operators.grouping import KeyFilter, latest, without_keys
-from corpledger.storage.files import Location, StagingFolder, counted
+from corpledger.runtime import counted
+from corpledger.storage.files import Location, StagingFolder
 
 _VERSION_PREFIX = "version="
 
@@ -142,9 +143,9 @@ class AppendOnlyTable(Table):
         rows = rows.checkpoint()
         while True:
             seen = self.versions()
-            version, stored = max(seen, default=0) + 1, self.read_versions(seen)
-            fresh = without_keys(rows, stored, self.key) if seen else rows
-            fresh, count = counted(self._arrange(fresh, stored))
+            version = max(seen, default=0) + 1
+            fresh = without_keys(rows, self.read_versions(seen), self.key) if seen else rows
+            fresh, count = counted(self._arrange(fresh, seen))
             staged = self._stage_rows(fresh)
             if not count.get["rows"]:
                 staged.discard()
@@ -156,8 +157,8 @@ class AppendOnlyTable(Table):
         """The rows that the table has gained since the given version."""
         return self.read_versions([v for v in self.versions() if v > version]).drop("version")
 
-    def _arrange(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """Make new rows ready to be written after the ``stored`` ones."""
+    def _arrange(self, fresh: DataFrame, seen: Sequence[int]) -> DataFrame:
+        """Make new rows ready to be written on top of the versions ``seen``."""
         # Few files per folder, while a crowded folder is still written by many tasks.
         return fresh.hint("rebalance", *self.partition_by) if self.partition_by else fresh
 

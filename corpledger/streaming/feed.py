@@ -14,7 +14,7 @@ from corpledger.operators.contracts import check_profiles
 from corpledger.operators.feed import EVENT_KEY, PUBLICATION_ORDER
 from corpledger.operators.grouping import latest, union_all
 from corpledger.operators.snapshots import to_snapshots
-from corpledger.session import run_together
+from corpledger.runtime import run_together
 from corpledger.storage.snapshot_table import SnapshotTable
 from corpledger.storage.tables import AppendOnlyTable, KeyedTable
 from corpledger.streaming.job import StreamJob, derived_job, upsert_job

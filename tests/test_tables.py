@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpledger.operators import grouping
-from corpledger.storage.files import Location, scratch_path, shared_folder
+from corpledger.runtime import scratch_path, shared_folder
+from corpledger.storage.files import Location
 from corpledger.storage.tables import (
     DerivedTable,
     KeyedTable,
