@@ -128,10 +128,9 @@ def publish_tested(model: Model, rows: DataFrame, output_dir: str) -> Publicatio
     """Write ``rows`` out of sight, test what was written, and publish it only if it passes."""
     if not has_schema(rows, model.schema):
         return Publication({"schema": 1})
-    reader = rows.sparkSession.read.schema(model.schema)
     folder = VersionedFolder(rows.sparkSession, model.path(output_dir))
     staged = folder.stage(rows.write.parquet)
-    keys = bad_keys(reader.parquet(f"{staged.path}/*.parquet"), model.key)
+    keys = bad_keys(staged.read(model.schema), model.key)
     tested = keys.agg(
         F.count_if("has_null").alias("key_not_null"),
         F.count_if(F.col("rows") > 1).alias("key_unique"),
@@ -140,7 +139,8 @@ def publish_tested(model: Model, rows: DataFrame, output_dir: str) -> Publicatio
     if any(failures.values()):
         staged.discard()
         return Publication(failures)
-    return Publication(failures, reader.parquet(folder.commit_next(staged)))
+    published = folder.commit_next(staged)
+    return Publication(failures, rows.sparkSession.read.schema(model.schema).parquet(published))
 
 
 def build_warehouse(

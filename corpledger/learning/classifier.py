@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import union_all
-from corpledger.runtime import counted
 from corpledger.storage.tables import VersionedFolder
 
 # Feature expressions by name. Text and booleans are categories, numbers should be of order one,
@@ -35,11 +34,10 @@ def fit_and_save(
     known = examples.select(label, *inputs.values()).toDF("label", *inputs)
     # One blank example of each class keeps the fit defined when the data has one class or none.
     prior = examples.sparkSession.range(2, numPartitions=1).select((F.col("id") > 0).alias("label"))
-    training, size = counted(union_all(known, prior).withColumn("label", F.expr("double(label)")))
-    training = training.checkpoint()
+    training = union_all(known, prior).withColumn("label", F.expr("double(label)")).checkpoint()
     stages = [
         FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(regParam=penalty / size.get["rows"], standardization=False, tol=1e-4),
+        LogisticRegression(regParam=penalty / training.count(), standardization=False, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(training)
     return PipelineModel.load(VersionedFolder(examples.sparkSession, path).add(model.save))

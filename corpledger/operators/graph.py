@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import skew_join, union_all
-from corpledger.runtime import counted, materialize, run_together
+from corpledger.runtime import materialize, run_together
 
 # Edges are joined into edges twice as long only while there are at most this many times as many.
 _GROWTH_LIMIT = 4
@@ -64,29 +64,31 @@ def propagate(
     value, offered = F.col("value"), F.col("offered")
     brings_news = ~merge(value).eqNullSafe(merge(F.when(offered.isNull(), value)))
     news = F.when(brings_news, merge(F.when(offered, value)))
-    outcome = [merge(value).alias("value"), news.alias("news")]
 
-    edges, size = counted(edges)
+    def one_pass(
+        state: DataFrame, senders: DataFrame, edges: DataFrame
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The state once the senders' values have crossed an edge, and what was news, if any."""
+        offers = _moved(senders, edges).select("dst", *by, sent, F.lit(True))
+        gathered = union_all(state, offers.toDF(*keys, "value", "offered")).groupBy(keys)
+        merged = gathered.agg(merge(value).alias("value"), news.alias("news")).checkpoint()
+        unsent = merged.select(*keys, F.col("news").alias("value")).dropna(subset="value")
+        return merged.drop("news"), None if unsent.isEmpty() else unsent
+
     state, edges = run_together(spark, start.checkpoint, partial(materialize, edges))
-    edge_limit = _GROWTH_LIMIT * size.get["rows"]
+    edge_limit = _GROWTH_LIMIT * edges.count()
     senders, doubling = state, True
     while True:
-        offers = _moved(senders, edges).select("dst", *by, sent, F.lit(True))
-        gathered = union_all(state, offers.toDF(*keys, "value", "offered")).groupBy(keys)
-        merged, unsettled = counted(gathered.agg(*outcome), F.isnotnull("news"))
+        advance = partial(one_pass, state, senders, edges)
         if doubling:
             square = partial(_squared, edges, weights, edge_limit)
-            merged, longer = run_together(spark, merged.checkpoint, square)
+            (state, unsent), longer = run_together(spark, advance, square)
             doubling = longer is not None
         else:
-            merged = merged.checkpoint()
-        state = merged.drop("news")
-        if not unsettled.get["rows"]:
+            state, unsent = advance()
+        if unsent is None:
             return state
-        if doubling:
-            senders, edges = state, longer
-        else:
-            senders = merged.select(*keys, F.col("news").alias("value")).dropna(subset="value")
+        senders, edges = (state, longer) if doubling else (unsent, edges)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -115,9 +117,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("src") != F.col("dst"))
             .distinct()
         )
-        contracted, remaining = counted(contracted)
         edges = materialize(contracted)
-        if not remaining.get["rows"]:
+        if edges.isEmpty():
             break
 
     components = levels.pop()
@@ -140,20 +141,17 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("src", "dst")
     found = [edges.toDF("node", "component").limit(0)]
     while True:
-        core, remaining = counted(_trim(edges))
-        edges = materialize(core)
-        if not remaining.get["rows"]:
+        edges = materialize(_trim(edges))
+        if edges.isEmpty():
             return union_all(*found)
         kept = _with_labels(edges, _least_relatives(edges), "least")
-        kept = kept.where(F.col("src_least") == F.col("dst_least"))
+        kept = materialize(kept.where(F.col("src_least") == F.col("dst_least")))
         solved = F.col("src_least.ancestor") == F.col("src_least.descendant")
-        kept, unsolved = counted(kept, ~solved)
-        kept = materialize(kept)
         members = kept.where(solved).select("src", "src_least.ancestor").distinct()
         found.append(members.toDF("node", "component"))
-        if not unsolved.get["rows"]:
-            return union_all(*found)
         edges = kept.where(~solved).select("src", "dst")
+        if edges.isEmpty():
+            return union_all(*found)
 
 
 def reverse(edges: DataFrame) -> DataFrame:

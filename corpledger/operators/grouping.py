@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.runtime import counted
-
 # The most key hashes that are broadcast, at eight bytes each.
 BROADCAST_KEYS = 1_000_000
 
@@ -64,9 +62,8 @@ class KeyFilter:
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
         self._hash = F.xxhash64(*keys)
-        hashes, count = counted(batch.select(self._hash.alias("_wanted")).distinct())
-        self._hashes = hashes.checkpoint()
-        self.is_small = count.get["rows"] <= BROADCAST_KEYS
+        self._hashes = batch.select(self._hash.alias("_wanted")).distinct().checkpoint()
+        self.is_small = self._hashes.count() <= BROADCAST_KEYS
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         hashes = F.broadcast(self._hashes) if self.is_small else never_broadcast(self._hashes)

@@ -1,4 +1,4 @@
-"""Helpers for jobs of several steps: shared scratch space, row counts and parallel actions."""
+"""Helpers for jobs of several steps: shared scratch space and parallel actions."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -32,13 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
     return (shared or context.getCheckpointDir()).rstrip("/")
 
 
-def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` count them, or those meeting ``condition``, as ``rows``."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return rows.observe(observation, count.alias("rows")), observation
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing ``rows`` to the shared folder as Parquet.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -66,6 +67,11 @@ class StagingFolder(Location):
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/_staging-{uuid.uuid4().hex}")
 
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows written here, for their writer to examine before committing them."""
+        contents = [f"{self.path}/*"] if self.size() else []
+        return self.spark.read.schema(schema).parquet(*contents)
+
     def promote(self, target: Location) -> bool:
         """Become ``target`` in one step. If that name is taken, stay and return False."""
         if target.exists():

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from corpledger.operators.grouping import KeyFilter, latest, without_keys
-from corpledger.runtime import counted
 from corpledger.storage.files import Location, StagingFolder
 
 _VERSION_PREFIX = "version="
@@ -145,9 +144,8 @@ class AppendOnlyTable(Table):
             seen = self.versions()
             version = max(seen, default=0) + 1
             fresh = without_keys(rows, self.read_versions(seen), self.key) if seen else rows
-            fresh, count = counted(self._arrange(fresh, seen))
-            staged = self._stage_rows(fresh)
-            if not count.get["rows"]:
+            staged = self._stage_rows(self._arrange(fresh, seen))
+            if staged.read(self.schema).isEmpty():
                 staged.discard()
                 return self.read_versions([]).drop("version")
             if self._settle(staged, version):
