@@ -15,6 +15,7 @@ _QUOTED_DATE = r'\A"(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})"\z'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "unreadable",
 }
 

@@ -98,6 +98,7 @@ def silences(slots: DataFrame, tolerated_hours: int) -> DataFrame:
 
     One that still lasts has no ``resumed_at`` and is measured to the newest delivery of any shard.
     """
+    # A shard has one row per slot, however many deliveries it had.
     by_slot = Window.partitionBy("shard").orderBy("slot")
     until = F.coalesce("resumed_at", "now")
     return (

@@ -96,9 +96,11 @@ def schema_drift(snapshots: DataFrame) -> DataFrame:
         .groupBy("month", "path", "json_type")
         .agg(F.sum("snapshots").alias("snapshots"))
     )
+    # A path and type now has at most one row per month.
+    first_month = F.min("month").over(Window.partitionBy("path", "json_type"))
     return skew_join(members, monthly, ["month"], "inner").select(
         *members.columns,
         (F.col("snapshots") / F.col("in_month")).alias("share"),
-        F.min("month").over(Window.partitionBy("path", "json_type")).alias("first_month"),
+        first_month.alias("first_month"),
         F.col("path").isin([member.name for member in PROFILE.members]).alias("in_contract"),
     )

@@ -5,9 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpledger.sources.key_files import LINES_PER_FILE, read_keys, write_key_list, write_run_files
-from corpledger.sources.response_log import ResponseLog
+from corpledger.sources.response_log import ResponseLog, parse_log_lines
 from corpledger.storage.files import Location
 from tests.support import at, frame, raw, rows_of
 
@@ -55,6 +56,13 @@ def test_a_key_list_is_in_order_across_its_files(spark, tmp_path, settings):
     assert "".join(file.read_text() for file in files).split() == [key for key, _ in ranked[::-1]]
 
 
+def test_a_very_long_body_is_not_taken_for_damage(spark):
+    head, tail = entry(1, body="@").split("@")
+    line = F.concat(F.lit(head), F.repeat("id", 21_000_000), F.lit(tail)).alias("line")
+    parsed = parse_log_lines(spark.range(1).select(line))
+    assert rows_of(parsed.select("damage", F.length("entry.body"))) == [(None, 21_000_000)]
+
+
 def test_landing_keeps_sound_lines_once_and_sets_the_rest_aside(spark, tmp_path):
     sound = [entry(1, body='{"é": \n', headers={"A": None}), entry(2, body="", other=1)]
     malformed = [entry(3)[:-1], entry(4) + entry(5), entry(6, attempt="x"), f"[{entry(7)}]"]
