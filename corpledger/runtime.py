@@ -11,6 +11,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from corpledger.storage.files import Location, StagingFolder
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the `shared_folder`."""
@@ -37,9 +41,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     This costs more than ``checkpoint()``, but later plans know the true size of the result and
     read only the columns they need, which pays off for tables that are joined repeatedly.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """Room in the shared folder for the intermediate tables of a ``with`` block.
+
+    They are removed when the block ends, so `materialize` whatever has to outlive it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = StagingFolder(Location(spark, shared_folder(spark)))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The shuffle files behind them are freed at once."""
+        before = self._spark.conf.get(_FREE_SHUFFLE_FILES)
+        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            return _written(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+        finally:
+            self._spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -50,3 +78,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -72,6 +72,13 @@ class StagingFolder(Location):
         contents = [f"{self.path}/*"] if self.size() else []
         return self.spark.read.schema(schema).parquet(*contents)
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files written here another ending than the one that Spark's writer chose."""
+        for name in self.children():
+            source, target = self / name, self / (name.removesuffix(old) + new)
+            if name.endswith(old) and not self._system.rename(source._path, target._path):
+                raise OSError(f"cannot rename {source.path} to {target.path}")
+
     def promote(self, target: Location) -> bool:
         """Become ``target`` in one step. If that name is taken, stay and return False."""
         if target.exists():
