@@ -70,14 +70,16 @@ def _types(document: dict, _: Encode) -> dict[str, str]:
     return {path: _JSON_TYPES[type(value)] for path, value in _members(document)}
 
 
-def _members(document: dict, prefix: str = "") -> Iterator[tuple[str, Any]]:
-    for name, value in document.items():
-        # JSON can spell a lone surrogate, which a UTF-8 column cannot hold.
-        printable = name if name.isascii() else name.encode(errors="replace").decode()
-        path = prefix + printable.replace(".", "\\.")
-        yield path, value
-        if isinstance(value, dict):
-            yield from _members(value, path + ".")
+def _members(document: dict) -> Iterator[tuple[str, Any]]:
+    objects = [("", document)]
+    for prefix, members in objects:
+        for name, value in members.items():
+            # JSON can spell a lone surrogate, which a UTF-8 column cannot hold.
+            printable = name if name.isascii() else name.encode(errors="replace").decode()
+            path = prefix + printable.replace(".", "\\.")
+            yield path, value
+            if isinstance(value, dict):
+                objects.append((path + ".", value))
 
 
 def _reject_constant(name: str) -> None:
@@ -88,6 +90,7 @@ def _per_object(
     text: Column | str, describe: Callable[[dict, Encode], Any], result_type: pa.DataType
 ) -> Column:
     def canonical_json(texts: pa.Array) -> pa.Array:
+        sys.set_int_max_str_digits(0)
         decode = json.JSONDecoder(parse_constant=_reject_constant).decode
         encode = json.JSONEncoder(sort_keys=True, check_circular=False).encode
 

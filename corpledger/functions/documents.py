@@ -11,13 +11,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Members of interest are parsed recursively, so their depth has to fit a thread's stack.
+MAX_NESTING = 2500
+
 _QUOTED_DATE = r'\A"(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})"\z'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(MAX_NESTING + 2),
     "columnNameOfCorruptRecord": "unreadable",
 }
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_NAME_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# The parser refuses member names of over 50,000 UTF-16 units, and has no option to allow them.
+_LONG_NAME = 25_000
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
@@ -41,9 +50,25 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str
 
 def with_document(rows: DataFrame, text: Column | str, members: Iterable[str]) -> DataFrame:
     """Add the ``document`` of ``members``; null unless ``text`` is exactly one JSON object."""
+    # A name of such length is not among ``members``, so the empty name can stand in for it.
+    long_name = rf'"{_NAME_CHARACTER}{{{_LONG_NAME},}}+(")(?=\s*+:)'
+    shortened = F.regexp_replace(text, f"{long_name}|({_STRING})", "$1$1$2")
+    text = F.coalesce(F.when(F.octet_length(text) > _LONG_NAME, shortened), text)
     return with_json_object(rows, "document", text, _variant_fields(members))
 
 
+def is_too_deep(text: Column | str) -> Column:
+    """True if the brackets of ``text``, outside its strings, nest beyond `MAX_NESTING`."""
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth > MAX_NESTING, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    brackets = F.split(F.regexp_replace(text, _STRING + r'|[^"\[\]{}]++', ""), "")
+    is_long = F.octet_length(text) > MAX_NESTING
+    return is_long & (F.aggregate(brackets, F.lit(0), descend) > MAX_NESTING)
+
+
 def as_document(value: Column, members: Iterable[str]) -> Column:
     """The document of a variant's ``members``; null unless the variant is an object."""
     return value.try_cast(f"struct<{_variant_fields(members)}>")

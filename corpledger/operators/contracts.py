@@ -15,6 +15,7 @@ from corpledger.functions.documents import (
     as_text,
     is_missing,
     is_text,
+    is_too_deep,
     with_column_once,
     with_document,
 )
@@ -111,8 +112,14 @@ SEARCH_RESULT = Contract(
 
 
 def check_profiles(rows: DataFrame, text: str) -> DataFrame:
-    """Check the JSON in ``text`` against the profile contract; see `Contract.check`."""
-    return PROFILE.check(with_document(rows, text, PROFILE.names))
+    """Check the JSON in ``text`` against the profile contract; see `Contract.check`.
+
+    A text that nests too deeply to be parsed is not judged, and has the violation ``too_deep``.
+    """
+    violations = F.col("violations")
+    reason = F.when((violations == "not_object") & is_too_deep(text), "too_deep")
+    checked = PROFILE.check(with_document(rows, text, PROFILE.names))
+    return checked.withColumn("violations", reason.otherwise(violations))
 
 
 def valid_profiles(rows: DataFrame, text: str, extras: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+from corpledger.functions.canonical import payload_digest
+from corpledger.functions.documents import MAX_NESTING
 from corpledger.functions.documents import with_document
 from corpledger.operators.contracts import PROFILE, Contract, Member, check_profiles, valid_profiles
 from corpledger.operators.search import check_search_items, rejected_items
@@ -111,3 +113,22 @@ def test_search_items_keep_their_place_and_rejects_their_json(spark):
         (13, "not_object", '"x"'),
         (14, "company_number,title", '{"company_number":1,"title":{}}'),
     ]
+
+
+def test_only_extreme_nesting_stops_a_valid_profile_and_it_has_its_own_reason(spark):
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    extras = {
+        f'"x": {"9" * 5000}': "",
+        f'"x": {nested(MAX_NESTING - 1)}': "",
+        f'"x": "{"[" * 3000}", "{"n" * 50_001}": {{"{"é" * 60_000}" : 1}}': "",
+        f'"type": {nested(MAX_NESTING - 1)}': "type",
+        f'"type": {"9" * 5000}': "type",
+        f'"x": {nested(MAX_NESTING)}': "too_deep",
+        f'"{"n" * 50_001}\t": "{"[" * 3000}"': "not_object",
+    }
+    bodies = [(n, f"{profile()[:-1]}, {extra}}}") for n, extra in enumerate(extras)]
+    checked = check_profiles(frame(spark, "n int, body string", *bodies), "body")
+    judged = checked.select("n", "violations", payload_digest("body").isNotNull())
+    assert rows_of(judged) == [(n, v, v != "not_object") for n, v in enumerate(extras.values())]
