@@ -104,7 +104,7 @@ def _stream(args: argparse.Namespace) -> int:
     make_job, tables = STREAMS[args.job]
     inboxes = {name: f"{args.inbox}/{name}" for name in tables}
     spark = _session_with_inputs(*inboxes.values())
-    sources = [read_stream(spark, path, RAW_TABLES[name]) for name, path in inboxes.items()]
+    sources = [read_stream(spark, inboxes[t], RAW_TABLES[t], args.batch_bytes) for t in tables]
     args.table = args.table and SnapshotTable(spark, args.table)
     make_job(*sources, **_options_of(make_job, args)).start(args.every).awaitTermination()
     return 0
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     takes("inbox", help="folder with a subfolder of Parquet files for each raw table")
     takes("output_dir", help="folder for the job's tables and saved progress")
     takes("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    takes("--batch-bytes", type=int, help="input per micro-batch (all that has arrived)")
     takes("--table", help="snapshot table for ingest_snapshots (<output_dir>/snapshots)")
     takes("--as-of", **as_of)
 

@@ -9,7 +9,7 @@ from corpledger.jobs.migration import migrate_history
 from corpledger.operators import fetches, history, snapshots
 from corpledger.operators.temporal import split_by_arrival
 from corpledger.plans.inputs import listed_keys, output_folder, stored_profiles
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,27 +30,27 @@ def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods for which each company had each status."""
-    return history.status_history(load_documents(spark, data_dir, "profile_snapshots"))
+    return history.status_history(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often companies moved between statuses, and the median stay before moving."""
-    return history.status_transitions(load_documents(spark, data_dir, "profile_snapshots"))
+    return history.status_transitions(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that were added, removed or changed between consecutive snapshots."""
-    return history.field_changes(load_documents(spark, data_dir, "profile_snapshots"))
+    return history.field_changes(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def register_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies by status and type, as they were known at the end of each month."""
-    return history.month_ends(load_documents(spark, data_dir, "profile_snapshots"))
+    return history.month_ends(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def lost_reversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches at which a company returned to earlier content, which snapshots cannot show."""
-    return fetches.lost_reversions(load_documents(spark, data_dir, "responses"))
+    return fetches.lost_reversions(load_table(spark, data_dir, "responses"))
 
 
 def vanished_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def merge_status_history(
 ) -> DataFrame:
     """Merge the request log, batch by batch, into a table of status periods and return it."""
     table = StatusPeriods(spark, output_folder(spark, output_dir))
-    table.start_from(load_documents(spark, data_dir, "profile_snapshots"))
+    table.start_from(load_table(spark, data_dir, "profile_snapshots"))
     for batch in _log_batches(spark, data_dir, batches):
         table.merge(batch)
     return table.read()
@@ -91,4 +91,4 @@ def backfill_payload_hashes(
 
 
 def _log_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
-    return split_by_arrival(load_documents(spark, data_dir, "responses"), "response_id", batches)
+    return split_by_arrival(load_table(spark, data_dir, "responses"), "response_id", batches)

@@ -13,7 +13,7 @@ from corpledger.operators.attempts import served_profiles
 from corpledger.plans.inputs import checked_requests, history_table, listed_keys, output_folder
 from corpledger.runtime import run_together
 from corpledger.sources import key_files
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.snapshot_table import HISTORY_VERSION, SnapshotTable
 
 _STORED_CONTENT = ["company_number", "payload_hash", "fetched_at", "payload"]
@@ -108,7 +108,7 @@ def new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.to_snapshots(served_profiles(load_documents(spark, data_dir, "responses")))
+    return snapshots.to_snapshots(served_profiles(load_table(spark, data_dir, "responses")))
 
 
 def _run_files(spark: SparkSession, data_dir: str, output_dir: str) -> str:
@@ -121,7 +121,7 @@ def _ingest_key_files(spark: SparkSession, data_dir: str, output_dir: str) -> In
         partial(_run_files, spark, data_dir, output_dir),
         partial(history_table, spark, data_dir, output_dir),
     )
-    responses = load_documents(spark, data_dir, "responses")
+    responses = load_table(spark, data_dir, "responses")
     return ingest(key_files.read_key_lines(spark, files), responses, table, output_dir)
 
 

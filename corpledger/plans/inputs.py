@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpledger.operators import batches, verification
 from corpledger.operators.history import latest_profiles
 from corpledger.runtime import scratch_path
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.snapshot_table import SnapshotTable
 
 # The reporting date, wherever a query is not given another as ``as_of``.
@@ -29,7 +29,7 @@ def listed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved and checked requests for the keys of all runs."""
-    responses = load_documents(spark, data_dir, "responses")
+    responses = load_table(spark, data_dir, "responses")
     return batches.listed_requests(listed_keys(spark, data_dir), responses)
 
 
@@ -41,7 +41,7 @@ def history_table(spark: SparkSession, data_dir: str, output_dir: str) -> Snapsh
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's newest valid snapshot, flattened."""
-    return latest_profiles(load_documents(spark, data_dir, "profile_snapshots"))
+    return latest_profiles(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def all_role_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from corpledger.learning.classifier import quality_report
 from corpledger.learning.identities import resolve_people
 from corpledger.learning.volume_forecast import forecast_volume
 from corpledger.plans.inputs import AS_OF, all_role_records, full_roster, listed_keys, output_folder
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 
 _QUARTER = 3
@@ -50,9 +50,9 @@ def learn_change_likelihood(
     """Each profile's chance of changing in the last quarter, and whether the feed says it did."""
     output_dir = output_folder(spark, output_dir)
     start = add_months(as_of, -_QUARTER)
-    snapshots = load_documents(spark, data_dir, "profile_snapshots")
+    snapshots = load_table(spark, data_dir, "profile_snapshots")
     scores = change_likelihood.change_scores(snapshots, start, _QUARTER, f"{output_dir}/model")
-    feed = load_documents(spark, data_dir, "change_feed")
+    feed = load_table(spark, data_dir, "change_feed")
     judged = change_likelihood.with_feed_outcome(scores, feed, start, _QUARTER).checkpoint()
     publish(quality_report(judged, "score", "changed"), f"{output_dir}/quality")
     return judged
@@ -82,7 +82,7 @@ def learn_unusual_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingestion runs ranked by how unusual their errors, pace and yield are, with the reason."""
-    responses = load_documents(spark, data_dir, "responses")
+    responses = load_table(spark, data_dir, "responses")
     traits = unusual_runs.run_traits(listed_keys(spark, data_dir), responses).checkpoint()
     model = f"{output_folder(spark, output_dir)}/model"
     return unusual_runs.rank_runs(traits, publish(unusual_runs.learn_baseline(traits), model))

@@ -13,7 +13,7 @@ from corpledger.operators.fetches import observations
 from corpledger.operators.grouping import union_all
 from corpledger.operators.snapshots import snapshot_problems
 from corpledger.plans.inputs import AS_OF, output_folder
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 
 
@@ -30,7 +30,7 @@ def data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots with a missing or wrong digest, a misfiled or invalid payload, or old content."""
-    return snapshot_problems(load_documents(spark, data_dir, "profile_snapshots"))
+    return snapshot_problems(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -59,7 +59,7 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types found in each month's payloads."""
-    return monitors.schema_drift(load_documents(spark, data_dir, "profile_snapshots"))
+    return monitors.schema_drift(load_table(spark, data_dir, "profile_snapshots"))
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed had told the same story as each company's latest fetch."""
-    fetched = observations(load_documents(spark, data_dir, "responses"), "payload_hash")
-    return feed.reconcile_with_fetches(load_documents(spark, data_dir, "change_feed"), fetched)
+    fetched = observations(load_table(spark, data_dir, "responses"), "payload_hash")
+    return feed.reconcile_with_fetches(load_table(spark, data_dir, "change_feed"), fetched)

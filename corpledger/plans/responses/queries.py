@@ -11,7 +11,7 @@ from corpledger.operators.contracts import PROFILE, check_profiles
 from corpledger.operators.snapshots import with_payload_hash
 from corpledger.plans.inputs import output_folder
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 
 
@@ -38,7 +38,7 @@ def validate_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check and type every profile body. Invalid ones go to ``quarantine`` with their text."""
-    answers = profile_answers(load_documents(spark, data_dir, "responses"))
+    answers = profile_answers(load_table(spark, data_dir, "responses"))
     invalid = ~F.col("valid")
     checked = distinct_attempts(
         check_profiles(answers, "body"),
@@ -54,5 +54,5 @@ def validate_profiles(
 
 def payload_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content digest of every profile body, as the snapshot table stores it."""
-    answers = profile_answers(load_documents(spark, data_dir, "responses"))
+    answers = profile_answers(load_table(spark, data_dir, "responses"))
     return distinct_attempts(with_payload_hash(answers, "body"), "company_number", "payload_hash")

@@ -11,7 +11,7 @@ from corpledger.operators.fetches import observations
 from corpledger.plans.inputs import listed_keys, output_folder
 from corpledger.runtime import run_together
 from corpledger.sources.key_files import write_key_list
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 
 
@@ -32,7 +32,7 @@ def validate_search_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check every item of every logged page. Invalid ones go to ``quarantine`` as JSON."""
-    items = search.check_search_items(load_documents(spark, data_dir, "responses")).checkpoint()
+    items = search.check_search_items(load_table(spark, data_dir, "responses")).checkpoint()
     publish(search.rejected_items(items), f"{output_folder(spark, output_dir)}/quarantine")
     return items.drop("item")
 
@@ -70,7 +70,7 @@ def search_discovered_keys(
 def search_profile_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search results that disagree in name or status with the profile known at that moment."""
     _, results = _pages_and_results(spark, data_dir)
-    responses = load_documents(spark, data_dir, "responses")
+    responses = load_table(spark, data_dir, "responses")
     profiles = observations(responses, "company_name", "company_status")
     return search.profile_mismatches(results, profiles)
 
@@ -82,7 +82,7 @@ def search_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pages_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     pages = search.select_search_pages(load_table(spark, data_dir, "responses"))
-    return pages, search.page_items(pages, load_documents(spark, data_dir, "responses"))
+    return pages, search.page_items(pages, load_table(spark, data_dir, "responses"))
 
 
 def _pages_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

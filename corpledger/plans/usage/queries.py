@@ -11,13 +11,13 @@ from corpledger.operators import fetches, usage
 from corpledger.plans.inputs import AS_OF, listed_keys, output_folder
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 from corpledger.sources.key_files import write_key_list
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 from corpledger.storage.tables import publish
 
 
 def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the share of its profile attempts that brought new or changed content."""
-    return fetches.fetch_yield(load_documents(spark, data_dir, "responses"))
+    return fetches.fetch_yield(load_table(spark, data_dir, "responses"))
 
 
 def refetch_worklist(

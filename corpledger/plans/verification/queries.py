@@ -17,7 +17,7 @@ from corpledger.plans.inputs import (
     output_folder,
     stored_profiles,
 )
-from corpledger.sources.raw import load_documents, load_table
+from corpledger.sources.raw import load_table
 
 
 def verification_roster(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -42,7 +42,7 @@ def warehouse_build(
 ) -> DataFrame:
     """Build, test and publish the five warehouse tables; returns the size of each."""
     raw = {
-        "profile_snapshots": load_documents(spark, data_dir, "profile_snapshots"),
+        "profile_snapshots": load_table(spark, data_dir, "profile_snapshots"),
         "officers": load_table(spark, data_dir, "officers"),
         "controllers": load_table(spark, data_dir, "controllers"),
     }

@@ -7,10 +7,6 @@ from pyspark.sql.types import StructType
 
 from corpledger.session import configure
 from corpledger.sources.schemas import RAW_TABLES
-from corpledger.storage.files import Location
-
-# With fewer bytes than this per core, a table has too few row groups to occupy all cores.
-_SMALL_SHARE_BYTES = 4 * 1024 * 1024
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,20 +14,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a raw table whose JSON is about to be parsed.
+def read_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files that land anywhere below the folder ``inbox``.
 
-    Parsing costs far more than reading, so a small table is first dealt out to all cores by its
-    id. A large one is split by the scan itself and is not shuffled.
+    With ``batch_bytes``, a backlog is taken in micro-batches of about that size.
     """
-    table = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, f"{data_dir}/{name}.parquet").size() >= cores * _SMALL_SHARE_BYTES:
-        return table
-    return table.repartition(cores, table.columns[0])
-
-
-def read_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """Follow the Parquet files that land anywhere below the folder ``inbox``."""
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
     reader = configure(spark).readStream.schema(schema)
-    return reader.option("recursiveFileLookup", "true").parquet(inbox)
+    return reader.options(recursiveFileLookup=True, **limit).parquet(inbox)
