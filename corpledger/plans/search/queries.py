@@ -63,7 +63,7 @@ def search_discovered_keys(
     discovered = search.discovered_companies(
         results, listed_keys(spark, data_dir), load_table(spark, data_dir, "profile_snapshots")
     ).checkpoint()
-    write_key_list(discovered, f"{output_folder(spark, output_dir)}/keys")
+    write_key_list(discovered, f"{output_folder(spark, output_dir)}/keys", run_id="discovered")
     return discovered
 
 

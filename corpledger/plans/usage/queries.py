@@ -36,7 +36,8 @@ def refetch_worklist(
         starts_on=as_of,
         policy=policy,
     )
-    write_key_list(worklist, f"{output_folder(spark, output_dir)}/keys", order="priority")
+    path = f"{output_folder(spark, output_dir)}/keys"
+    write_key_list(worklist, path, run_id=f"refetch-{as_of}", order="priority")
     return worklist
 
 

@@ -29,11 +29,6 @@ class Location:
         """The absolute path, with the scheme of its file system."""
         return self._system.makeQualified(self._path).toString()
 
-    def mounted_path(self) -> str | None:
-        """The operating system's path for this location; None on a remote file system."""
-        uri = self.uri()
-        return uri.removeprefix("file:") if uri.startswith("file:") else None
-
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from corpledger.sources.key_files import LINES_PER_FILE, read_keys, write_key_list, write_run_files
 from corpledger.sources.response_log import ResponseLog, parse_log_lines
-from corpledger.storage.files import Location
 from tests.support import at, frame, raw, rows_of
 
 
@@ -29,11 +28,9 @@ def test_keys_are_stripped_and_otherwise_left_alone(spark, tmp_path):
     assert rows_of(read_keys(spark, str(tmp_path), "other")) == [("other", key) for key in keys]
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_any_run_id_and_line_survive_the_trip_through_files(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
-    keys = sorted((run, "\N{ZERO WIDTH NO-BREAK SPACE}1") for run in ("01", "", "a/b=c%", "_é.*"))
+def test_any_run_id_and_line_survive_the_trip_through_files(spark, tmp_path):
+    runs = ("01", "", "a/b=c%", "_é.*", "ежедневная-загрузка-реестра", "long\n" * 2000)
+    keys = sorted((run, "\N{ZERO WIDTH NO-BREAK SPACE}1") for run in runs)
     lines = raw(spark, "key_lines", *({"run_id": run, "line_text": key} for run, key in keys))
     assert rows_of(read_keys(spark, write_run_files(lines, str(tmp_path)))) == keys
 
@@ -51,7 +48,9 @@ def test_a_key_list_is_in_order_across_its_files(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = [(f"{n:03d}", -n) for n in range(100)]
     companies = frame(spark, "company_number string, priority int", *ranked)
-    files = sorted(Path(write_key_list(companies, str(tmp_path), "priority")).glob("part-*"))
+    write_key_list(companies, str(tmp_path), "old")
+    files = sorted(Path(write_key_list(companies, str(tmp_path), "a b", "priority")).glob("part-*"))
+    assert rows_of(read_keys(spark, str(tmp_path))) == [("a b", key) for key, _ in ranked]
     assert len(files) > 1
     assert "".join(file.read_text() for file in files).split() == [key for key, _ in ranked[::-1]]
 
