@@ -81,12 +81,12 @@ class StatusPeriods:
             f"{path}/sightings",
             StructType.fromDDL(self._SIGHTINGS),
             key=[*_COMPANY, "from_log", "sighting_id"],
+            group=_COMPANY,
         )
         self._periods = DerivedTable(
             sightings,
             f"{path}/periods",
             key=[*_COMPANY, "period_no"],
-            group=_COMPANY,
             derive=lambda seen: status_periods(seen).drop("sightings", "next_status"),
         )
 

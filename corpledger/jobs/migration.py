@@ -19,7 +19,11 @@ def migrate_history(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """
     mapping = publish(plan_backfill(snapshots), f"{output_dir}/id_mapping")
     survivors = apply_backfill(snapshots, mapping).orderBy("company_number", F.desc("fetched_at"))
-    copy = SnapshotTable(snapshots.sparkSession, f"{output_dir}/snapshots").ensure(survivors)
-    if not bad_keys(copy.read().dropna(subset="payload_hash"), CONTENT_KEY).isEmpty():
-        raise DataTestError(f"{copy.location.path} holds some content more than once")
+    copy = SnapshotTable(snapshots.sparkSession, f"{output_dir}/snapshots")
+    copy.ensure(survivors, check=_require_unique_content)
     return mapping
+
+
+def _require_unique_content(snapshots: DataFrame) -> None:
+    if not bad_keys(snapshots.dropna(subset="payload_hash"), CONTENT_KEY).isEmpty():
+        raise DataTestError("the migrated history would hold some content more than once")

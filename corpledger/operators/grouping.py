@@ -7,9 +7,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 # The most key hashes that are broadcast, at eight bytes each.
 BROADCAST_KEYS = 1_000_000
+# The hash partitions of a keyed table. Stored tables depend on this number.
+BUCKETS = 8
+TILE_ROWS = 1024
+
+_RANGED = (StringType, IntegralType, DateType)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -53,21 +59,63 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, member: str, condition: Column, how: str
+) -> DataFrame:
+    """Join ``left`` as ``a`` with ``right`` as ``b`` on ``key`` and ``condition``.
+
+    Every row says in ``n_left`` and ``n_right`` how many rows its key has on each side. A crowded
+    key is cut by the hash of ``member`` into tiles of bounded size, which go to different tasks.
+    """
+
+    def tiles(side: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"n_{side}") / TILE_ROWS), F.lit(1))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64(member), tiles(own)))
+        return rows.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(other) - 1)))
+
+    a, b = dealt(left, "left", "right").alias("a"), dealt(right, "right", "left").alias("b")
+    same = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (key, "left_tile", "right_tile")]
+    return a.join(never_broadcast(b), [*same, condition], how)
+
+
+def bucket_of(key_hash: Column) -> Column:
+    """Which of the `BUCKETS` a key falls in, given its ``xxhash64``."""
+    return F.pmod(key_hash, F.lit(BUCKETS)).cast("int")
+
+
 class KeyFilter:
     """Narrows large tables to the keys that occur in a batch, and by chance a few more.
 
-    The batch's keys are hashed and counted. If they are few, the hashes are broadcast and the
+    The range of each key column goes into the scan, where it skips partitions and row groups.
+    The batch's keys are also hashed and counted. If they are few, the hashes are broadcast and the
     large table is filtered where it is read, without a shuffle.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
         self._hash = F.xxhash64(*keys)
-        self._hashes = batch.select(self._hash.alias("_wanted")).distinct().checkpoint()
-        self.is_small = self._hashes.count() <= BROADCAST_KEYS
+        wanted = batch.select(*keys).distinct().checkpoint()
+        ranged = [field.name for field in wanted.schema if isinstance(field.dataType, _RANGED)]
+        count, self.buckets, *bounds = wanted.agg(
+            F.count("*"),
+            F.collect_set(bucket_of(self._hash)),
+            *(F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in ranged),
+        ).first()
+        self.is_small = count <= BROADCAST_KEYS
+        self._hashes = wanted.select(self._hash.alias("_wanted"))
+        self.in_range = F.lit(True)
+        for key, (least, most, has_null) in zip(ranged, bounds):
+            self.in_range &= F.col(key).between(least, most) | (F.isnull(key) & bool(has_null))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         hashes = F.broadcast(self._hashes) if self.is_small else never_broadcast(self._hashes)
-        return rows.join(hashes, self._hash == F.col("_wanted"), "left_semi")
+        return rows.where(self.in_range).join(hashes, self._hash == F.col("_wanted"), "left_semi")
+
+    def cheaply(self, rows: DataFrame) -> DataFrame:
+        """Narrow ``rows`` as far as can be done without a shuffle, ahead of an exact step."""
+        return self(rows) if self.is_small else rows.where(self.in_range)
 
 
 def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,8 +123,7 @@ def without_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
 
     Only the keys of ``stored`` are read, and for a small batch only its own are shuffled.
     """
-    in_batch = KeyFilter(batch, keys)
-    known = in_batch(stored) if in_batch.is_small else stored
+    known = KeyFilter(batch, keys).cheaply(stored)
     return batch.join(known.select(*keys).distinct(), list(keys), "left_anti")
 
 

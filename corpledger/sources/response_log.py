@@ -42,7 +42,7 @@ class ResponseLog:
             spark,
             f"{path}/attempts",
             f"{RESPONSES}, sent_day date",
-            key=["response_id"],
+            key=["sent_day", "response_id"],
             partition_by=["sent_day"],
         )
         self.quarantine = AppendOnlyTable(

@@ -61,11 +61,14 @@ class StagingFolder(Location):
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/_staging-{uuid.uuid4().hex}")
+        self._whereabouts = self._path
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows written here, for their writer to examine before committing them."""
-        contents = [f"{self.path}/*"] if self.size() else []
-        return self.spark.read.schema(schema).parquet(*contents)
+        reader = self.spark.read.schema(schema)
+        if not self.size():
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(f"{self.path}/*")
 
     def change_suffixes(self, old: str, new: str) -> None:
         """Give the files written here another ending than the one that Spark's writer chose."""
@@ -85,11 +88,14 @@ class StagingFolder(Location):
         # Where another writer won just now, the file system has moved this folder into theirs.
         nested = target / self.name
         if not nested.exists():
+            self._whereabouts = target._path
             return True
         if not self._system.rename(nested._path, self._path):
             raise OSError(f"cannot rename {nested.path} to {self.path}")
         return False
 
     def discard(self) -> None:
-        """Remove this folder with what was written to it."""
+        """Remove this folder with what was written to it. A promoted one is first hidden again."""
+        if self._whereabouts is not self._path:
+            self._system.rename(self._whereabouts, self._path)
         self._system.delete(self._path, True)

@@ -2,22 +2,33 @@
 
 Spark writes each change to a hidden folder, and one rename makes it the next version. Readers
 therefore never see half a write, a replayed write finds its version taken and does nothing, and of
-two writers racing for a version exactly one wins. Committed files are never changed or removed.
+two writers racing for a version exactly one wins. Versions are never changed or removed.
 Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
+
+So that reads do not open ever more folders, small versions are now and then packed into a sorted
+copy, ``<table>/_packed/version=<n>/``, which stands in for a run of versions that ends at n.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from corpledger.operators.grouping import KeyFilter, latest, without_keys
+from corpledger.operators.grouping import KeyFilter, bucket_of, latest, union_all, without_keys
 from corpledger.storage.files import Location, StagingFolder
 
+# A table is packed once a read would have to open more folders than this.
+MAX_PARTS = 8
+# How long a superseded pack stays for the readers that are still using it.
+PACK_RETENTION_SECONDS = 3600
+
 _VERSION_PREFIX = "version="
+_FIRST_VERSION_MARK = "_from-"
 
 
 class VersionedFolder:
@@ -77,6 +88,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder.path_of(version))
 
 
+class _Part(NamedTuple):
+    """A single version, or a pack of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    is_pack: bool
+
+
 class Table(VersionedFolder):
     """Versions that share a declared schema; the table is all of them together."""
 
@@ -90,23 +109,26 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._packs = VersionedFolder(spark, f"{self.location.path}/_packed")
+        self._own_packs: dict[int, StagingFolder] = {}
+        self._superseded: list[tuple[float, StagingFolder]] = []
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later commits do not change the returned frame."""
-        return self.read_versions(self.versions()).drop("version")
+        return self._read_parts(self._parts(self.versions())).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, with the number of theirs as ``version``."""
-        schema = StructType([*self.schema, StructField("version", IntegerType())])
-        reader = self.spark.read.schema(schema)
-        if not versions:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.location.path).parquet(*map(self.path_of, versions))
-        return rows.select(schema.names)
+        return self._read_from(self, versions)
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Commit ``rows`` as the given version. False, and no change, if it exists already."""
-        return version not in self.versions() and self._settle(self._stage_rows(rows), version)
+        return version not in self.versions() and self._settle(self.stage_rows(rows), version)
+
+    def stage_rows(self, rows: DataFrame) -> StagingFolder:
+        """Write ``rows`` in the table's layout to a folder that no reader sees."""
+        writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
+        return self.stage(writer.parquet)
 
     def _settle(self, staged: StagingFolder, version: int) -> bool:
         committed = self.commit(staged, version)
@@ -114,13 +136,77 @@ class Table(VersionedFolder):
             staged.discard()
         return committed
 
-    def _stage_rows(self, rows: DataFrame) -> StagingFolder:
-        writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
-        return self.stage(writer.parquet)
+    def _read_from(self, folder: VersionedFolder, versions: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("version", IntegerType())])
+        reader = self.spark.read.schema(schema)
+        if not versions:
+            return reader.parquet().limit(0)
+        reader = reader.option("basePath", folder.location.path)
+        return reader.parquet(*map(folder.path_of, versions)).select(schema.names)
+
+    def _parts(self, versions: Sequence[int]) -> list[_Part]:
+        """Few folders that together hold exactly ``versions``, which start at the table's first."""
+        packed, parts = set(self._packs.versions()), []
+        for last in reversed(versions):
+            if parts and last >= parts[-1].first:
+                continue
+            first = last
+            if last in packed:
+                names = Location(self.spark, self._packs.path_of(last)).children()
+                (mark,) = (name for name in names if name.startswith(_FIRST_VERSION_MARK))
+                first = int(mark.removeprefix(_FIRST_VERSION_MARK))
+            parts.append(_Part(first, last, last in packed))
+        return parts[::-1]
+
+    def _read_parts(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self.read_versions([part.last for part in parts if not part.is_pack])
+        packs = [part.last for part in parts if part.is_pack]
+        return rows.union(self._read_from(self._packs, packs)) if packs else rows
+
+    def _due_parts(self) -> list[_Part]:
+        """The newest parts, if there are too many, back to one that outweighs them together.
+
+        A large part is thus rewritten only after as much again has been added.
+        """
+        parts = self._parts(self.versions())
+        if len(parts) <= MAX_PARTS:
+            return []
+        folders = [(self._packs if part.is_pack else self).path_of(part.last) for part in parts]
+        sizes, start = [Location(self.spark, path).size() for path in folders], len(parts) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        return parts[start:]
+
+    def _pack(self, parts: Sequence[_Part], rows: DataFrame, order: Sequence[Column | str]) -> None:
+        """Let ``rows``, sorted and checked, stand in for ``parts`` from now on."""
+        first, last = parts[0].first, parts[-1].last
+        staged = self.stage_rows(rows.orderBy(*self.partition_by, *order))
+        if self._fingerprint(staged.read(self.schema)) != self._fingerprint(rows):
+            staged.discard()
+            raise OSError(f"packing {self.location.path} would have changed its rows")
+        (staged / f"{_FIRST_VERSION_MARK}{first}").create()
+        if not self._packs.commit(staged, last):
+            staged.discard()
+            return
+
+        # Only packs that this writer made are ever removed; the versions behind them stay.
+        now = time.monotonic()
+        while self._superseded and now - self._superseded[0][0] >= PACK_RETENTION_SECONDS:
+            self._superseded.pop(0)[1].discard()
+        covered = [version for version in self._own_packs if version >= first]
+        self._superseded += [(now, self._own_packs.pop(version)) for version in covered]
+        self._own_packs[last] = staged
+
+    def _fingerprint(self, rows: DataFrame) -> Row:
+        as_text = F.struct(*self.schema.names).cast("string")
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(as_text).cast("decimal(28)"))).first()
 
 
 class AppendOnlyTable(Table):
-    """A table that holds each ``key`` once, with any number of concurrent writers."""
+    """A table that holds each ``key`` once, with any number of concurrent writers.
+
+    Put any ``partition_by`` columns in the key too; an append then checks only its own partitions.
+    """
 
     def __init__(
         self,
@@ -143,29 +229,47 @@ class AppendOnlyTable(Table):
         while True:
             seen = self.versions()
             version = max(seen, default=0) + 1
-            fresh = without_keys(rows, self.read_versions(seen), self.key) if seen else rows
-            staged = self._stage_rows(self._arrange(fresh, seen))
+            stored = self._read_parts(self._parts(seen))
+            fresh = without_keys(rows, stored, self.key) if seen else rows
+            staged = self.stage_rows(self._arrange(fresh, seen))
             if staged.read(self.schema).isEmpty():
                 staged.discard()
                 return self.read_versions([]).drop("version")
             if self._settle(staged, version):
+                self._pack_whole(self._due_parts())
                 return self.read_versions([version]).drop("version")
 
+    def compact(self) -> None:
+        """Pack the whole table into files sorted by key, so that a lookup skips most of them."""
+        self._pack_whole(self._parts(self.versions()))
+
     def read_after(self, version: int) -> DataFrame:
         """The rows that the table has gained since the given version."""
         return self.read_versions([v for v in self.versions() if v > version]).drop("version")
 
+    def _pack_whole(self, parts: Sequence[_Part]) -> None:
+        if parts and parts[-1].is_pack and len(parts) > 1:
+            # A version ends at most one pack, so an empty one is added for the new pack to end at.
+            self.write(self.read_versions([]), parts[-1].last + 1)
+            parts = self._parts(self.versions())
+        if parts and not parts[-1].is_pack:
+            self._pack(parts, self._read_parts(parts), self._order())
+
+    def _order(self) -> list[Column | str]:
+        return self.key
+
     def _arrange(self, fresh: DataFrame, seen: Sequence[int]) -> DataFrame:
         """Make new rows ready to be written on top of the versions ``seen``."""
         # Few files per folder, while a crowded folder is still written by many tasks.
         return fresh.hint("rebalance", *self.partition_by) if self.partition_by else fresh
 
 
-class KeyedTable:
+class KeyedTable(Table):
     """A table of one row per ``key`` that a single writer updates and deletes from.
 
-    Each version holds only the rows it changes, so a merge costs what the batch costs. Reads lay
-    these over the last full copy, which is renewed every ``copy_every`` versions.
+    Each version holds only the rows it changes, and a read takes each key's newest. The files are
+    partitioned by a hash of the ``group`` columns, by default the key, and sorted by them, so a
+    read for a few groups skips the other partitions and most row groups.
     """
 
     def __init__(
@@ -174,69 +278,67 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        copy_every: int = 16,
+        group: Sequence[str] | None = None,
     ):
-        stored = StructType([*schema, StructField("deleted", BooleanType())])
+        marks = [StructField("deleted", BooleanType()), StructField("bucket", IntegerType())]
+        super().__init__(spark, path, StructType([*schema, *marks]), partition_by=["bucket"])
         self.key = list(key)
+        self.group = list(group or key)
         self.columns = schema.names
-        self._copy_every = copy_every
-        self._changes = Table(spark, f"{path}/changes", stored)
-        self._copies = Table(spark, f"{path}/copies", stored)
-
-    def latest_version(self) -> int:
-        """The newest committed version, or 0 if there is none."""
-        return self._changes.latest_version()
+        # A row that moves leaves a deletion in its old group, so each group can be read alone.
+        self._place = list(dict.fromkeys([*self.group, *key]))
 
-    def read(
-        self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, version: int | None = None, only: KeyFilter | None = None) -> DataFrame:
         """The table as it stood after ``version``, by default the newest.
 
-        ``only`` filters the rows, before the changes are laid over them.
+        ``only`` narrows it by columns of the key or the group.
         """
-        versions = [v for v in self._changes.versions() if version is None or v <= version]
-        copies = [v for v in self._copies.versions() if v in versions]
-        store, base = (self._copies, copies[-1:]) if copies else (self._changes, versions[:1])
-        rows = only(store.read_versions(base))
-        newer = [v for v in versions if v > base[0]]
-        if newer:
-            changes = self._changes.read_versions(newer)
-            winners = latest(changes, self.key, ["version"]) if len(newer) > 1 else changes
-            rows = rows.join(changes, self.key, "left_anti").unionByName(only(winners))
-        return rows.where(~F.col("deleted")).select(self.columns)
+        parts = self._parts([v for v in self.versions() if version is None or v <= version])
+        rows = self._read_parts(parts)
+        if only is not None:
+            by_group = only.keys == self.group
+            rows = only(rows.where(F.col("bucket").isin(only.buckets)) if by_group else rows)
+        newest = latest(rows, self._place, ["version"]) if len(parts) > 1 else rows
+        return newest.where(~F.col("deleted")).select(self.columns)
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Upsert ``rows``, one per key; a row whose optional ``deleted`` is true removes its key.
 
-        Merging a version that exists already changes nothing.
+        Merging a version that exists already changes nothing. If the key leaves a row's group
+        open, ``rows`` are read several times, and the stored keys are searched for rows that move.
         """
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        if version > self.latest_version() and not self._changes.write(rows, version):
-            raise FileExistsError(f"another writer has committed {self._changes.path_of(version)}")
-        if version % self._copy_every == 0:
-            self._copies.write(self.read(version).withColumn("deleted", F.lit(False)), version)
+        if version > self.latest_version() > 0 and len(self._place) > len(self.key):
+            key, group = F.struct(*self.key).alias("_key"), F.struct(*self.group)
+            stored = self.read(only=KeyFilter(rows, self.key)).select("*", key)
+            compared = stored.join(rows.select(key, group.alias("_new_group")), "_key")
+            left_behind = compared.where(group != F.col("_new_group"))
+            rows = union_all(rows, left_behind.withColumn("deleted", F.lit(True)))
+        self._commit_changes(rows, version)
 
     def replace(self, stale: DataFrame, fresh: DataFrame, version: int) -> None:
         """Put ``fresh`` in place of the stored rows ``stale``, writing only what differs."""
-        row = F.struct(*self.columns)
-        both = fresh.select(*self.key, row.alias("new")).join(
-            stale.select(*self.key, row.alias("old")), self.key, "full"
+        row, place = F.struct(*self.columns), F.struct(*self._place).alias("place")
+        both = fresh.select(place, row.alias("new")).join(
+            stale.select(place, row.alias("old")), "place", "full"
         )
         differing = both.where(~F.col("new").eqNullSafe(F.col("old")))
         changes = differing.select(
             F.coalesce("new", "old").alias("row"), F.isnull("new").alias("deleted")
         )
-        self.merge(changes.select("row.*", "deleted"), version)
+        self._commit_changes(changes.select("row.*", "deleted"), version)
 
-    def groups_changed_by(self, version: int, group: Sequence[str]) -> DataFrame:
-        """The values of the ``group`` columns that rows had or got in a version."""
-        changes = self._changes.read_versions([version])
-        groups = changes.select(*group)
-        if not set(group) <= set(self.key):
-            replaced = self.read(version - 1).join(changes, self.key, "left_semi")
-            groups = groups.unionByName(replaced.select(*group))
-        return groups
+    def _commit_changes(self, changes: DataFrame, version: int) -> None:
+        if version <= self.latest_version():
+            return
+        bucketed = changes.withColumn("bucket", bucket_of(F.xxhash64(*self.group)))
+        if not self.write(bucketed.sortWithinPartitions("bucket", *self._place), version):
+            raise FileExistsError(f"another writer has committed {self.path_of(version)}")
+        if parts := self._due_parts():
+            newest = latest(self._read_parts(parts), self._place, ["version"])
+            is_whole = parts[0].first == self.versions()[0]
+            self._pack(parts, newest.where("NOT deleted") if is_whole else newest, self._place)
 
 
 class DerivedTable:
@@ -251,13 +353,10 @@ class DerivedTable:
         facts: KeyedTable,
         path: str,
         key: Sequence[str],
-        group: Sequence[str],
         derive: Callable[[DataFrame], DataFrame],
     ):
-        no_rows = derive(facts.read(0))
         self.facts = facts
-        self._rows = KeyedTable(no_rows.sparkSession, path, no_rows.schema, key)
-        self._group = list(group)
+        self._rows = KeyedTable(facts.spark, path, derive(facts.read(0)).schema, key, facts.group)
         self._derive = derive
 
     def read(self) -> DataFrame:
@@ -272,6 +371,6 @@ class DerivedTable:
             if due == 1:
                 self._rows.merge(self._derive(self.facts.read(due)), due)
                 continue
-            touched = KeyFilter(self.facts.groups_changed_by(due, self._group), self._group)
+            touched = KeyFilter(self.facts.read_versions([due]), self.facts.group)
             fresh = self._derive(self.facts.read(due, only=touched))
             self._rows.replace(self._rows.read(due - 1, only=touched), fresh, due)

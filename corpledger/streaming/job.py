@@ -77,6 +77,6 @@ def derived_job(
     This serves results that a later fact can take back, which a second streaming aggregate
     cannot express.
     """
-    stored = KeyedTable(facts.sparkSession, f"{output_dir}/facts", facts.schema, fact_key)
-    table = DerivedTable(stored, f"{output_dir}/table", key, group, derive)
+    stored = KeyedTable(facts.sparkSession, f"{output_dir}/facts", facts.schema, fact_key, group)
+    table = DerivedTable(stored, f"{output_dir}/table", key, derive)
     return StreamJob(facts, output_dir, table.merge, table.read)

@@ -1,12 +1,14 @@
 """Key files and the JSON Lines request log. The damaged lines are made up for the tests."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpledger.operators.grouping import without_keys
 from corpledger.sources.key_files import LINES_PER_FILE, read_keys, write_key_list, write_run_files
 from corpledger.sources.response_log import ResponseLog, parse_log_lines
 from tests.support import at, frame, raw, rows_of
@@ -83,3 +85,6 @@ def test_landing_keeps_sound_lines_once_and_sets_the_rest_aside(spark, tmp_path)
     }
     assert log.attempts.versions() == log.quarantine.versions() == [1]
     assert (tmp_path / "log/attempts/version=1/sent_day=2026-04-01").is_dir()
+    checked = without_keys(landed.checkpoint(), log.attempts.read(), log.attempts.key)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*sent_day#\d+ >= 2026-04-01", plan)

@@ -1,6 +1,7 @@
 """Published, keyed and derived tables, and the shared folder."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from corpledger.operators import grouping
 from corpledger.runtime import scratch_path, shared_folder
+from corpledger.storage import tables
 from corpledger.storage.files import Location
 from corpledger.storage.tables import (
     DerivedTable,
@@ -23,9 +25,10 @@ SCHEMA = "id int, team string"
 
 
 @pytest.fixture
-def members(spark, tmp_path):
+def members(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
     schema = StructType.fromDDL(SCHEMA)
-    return KeyedTable(spark, str(tmp_path / "members"), schema, ["id"], copy_every=3)
+    return KeyedTable(spark, str(tmp_path / "members"), schema, ["id"], group=["team"])
 
 
 def test_publishing_replaces_a_table_without_disturbing_its_readers(spark, tmp_path):
@@ -60,6 +63,27 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, members):
     assert [rows_of(members.read(version)) for version in range(8)] == states
 
 
+def test_small_batches_touch_one_partition_and_never_rewrite_a_large_table(
+    spark, tmp_path, monkeypatch, settings
+):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "PACK_RETENTION_SECONDS", 0)
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["id"])
+    table.merge(spark.range(50_000).selectExpr("int(id) AS id", "'a' AS team"), 1)
+    for version in range(2, 8):
+        table.merge(frame(spark, SCHEMA, (7, str(version))), version)
+
+    assert len(list(tmp_path.glob("version=7/bucket=*"))) == 1
+    assert len(list(tmp_path.glob("_packed/*/bucket=*"))) == 2
+    found = table.read(only=grouping.KeyFilter(frame(spark, SCHEMA, (7, None)), ["id"]))
+    scans = re.findall("FileScan .*", found._jdf.queryExecution().executedPlan().toString())
+    pruned = r"PartitionFilters: \[[^]]*bucket.*PushedFilters: \[[^]]*LessThanOrEqual\(id,7\)"
+    assert len(scans) == 2 and all(re.search(pruned, scan) for scan in scans)
+    assert rows_of(found) == [(7, "7")] and table.read().count() == 50_000
+    assert rows_of(table.read(3).where("id = 7")) == [(7, "3")]
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_a_batch_is_compared_exactly_whether_broadcast_or_not(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(grouping, "BROADCAST_KEYS", broadcast_keys)
@@ -75,7 +99,7 @@ def test_a_derived_table_catches_up_after_a_stop_between_its_writes(spark, membe
     def sizes(rows):
         return rows.groupBy("team").agg(F.count("*").alias("size"))
 
-    teams = DerivedTable(members, str(tmp_path / "teams"), ["team"], ["team"], sizes)
+    teams = DerivedTable(members, str(tmp_path / "teams"), ["team"], sizes)
     teams.merge(frame(spark, SCHEMA, (1, "a"), (2, "b"), (3, "c")), 1)
     members.merge(frame(spark, SCHEMA, (1, "b")), 2)
     teams.merge(frame(spark, SCHEMA, (4, "d")), 3)
