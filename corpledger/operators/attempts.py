@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpledger.functions import http
 from corpledger.functions.documents import with_column_once
-from corpledger.operators.grouping import latest
+from corpledger.operators.grouping import KeyFilter, latest
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 
 OUTCOMES = ("ok", "not_found", "auth_error", "api_error", "retries_exhausted", "incomplete")
@@ -77,6 +77,14 @@ def resolve_attempts(
     return latest(attempts, ["request_id"], precedence).withColumn("outcome", outcome)
 
 
+def whole_requests(responses: DataFrame, attempts: DataFrame) -> DataFrame:
+    """All attempts of the requests that any of ``attempts`` belongs to, and maybe of a few more.
+
+    A retry may be logged under another run or key, so requests are never narrowed by those.
+    """
+    return KeyFilter(attempts, ["request_id"]).cheaply(responses)
+
+
 def run_progress(requests: DataFrame) -> DataFrame:
     """Count each run's resolved requests by outcome."""
     return requests.groupBy("run_id").agg(

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.text import strip_white_space
-from corpledger.operators.attempts import profile_answers, resolve_attempts
+from corpledger.operators.attempts import profile_answers, resolve_attempts, whole_requests
 from corpledger.operators.contracts import check_profiles
-from corpledger.operators.grouping import latest, never_broadcast, skew_join, union_all
+from corpledger.operators.grouping import (
+    KeyFilter,
+    fan_out,
+    latest,
+    never_broadcast,
+    skew_join,
+    union_all,
+)
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
 
 RUN_KEY = ["run_id", "company_number"]
@@ -30,19 +37,20 @@ def listed_requests(
     """The resolved requests for keys that their run listed, with their ``body`` checked.
 
     ``violations`` is empty for a valid profile. A request that succeeded with any other body gets
-    the outcome ``invalid_payload``. Retries are resolved without the bodies, which are most of the
-    log; these are checked where they are read and shuffled once.
+    the outcome ``invalid_payload``. The log is first narrowed, where it is read, to the requests
+    that touch the listed runs. Retries are resolved without the bodies, which are most of the log,
+    and only the deciding attempts' bodies are parsed.
     """
-    requests = resolve_attempts(responses, policy, carry=("company_number", "credential_id"))
+    in_runs = KeyFilter(keys, ["run_id"]).cheaply(responses)
+    attempts = whole_requests(responses, in_runs)
+    requests = resolve_attempts(attempts, policy, carry=("company_number", "credential_id"))
     listed = skew_join(requests, keys.select(RUN_KEY).distinct(), RUN_KEY, "left_semi")
-    bodies = (
-        check_profiles(profile_answers(responses), "body")
-        .select("response_id", "violations", "body")
-        .dropDuplicates(["response_id"])
-    )
-    outcome = F.when(F.col("violations") != "", "invalid_payload").otherwise(F.col("outcome"))
-    answered = listed.join(never_broadcast(bodies), "response_id", "left")
-    return answered.withColumn("outcome", outcome)
+    bodies = fan_out(profile_answers(attempts).select("response_id", "body"), "response_id")
+    answered = listed.join(never_broadcast(bodies.distinct()), "response_id", "left")
+    violations = F.when(F.col("outcome") == "ok", F.col("violations"))
+    outcome = F.when(violations != "", "invalid_payload").otherwise(F.col("outcome"))
+    checked = check_profiles(answered, "body").select(*listed.columns, "violations", "body")
+    return checked.withColumns({"violations": violations, "outcome": outcome})
 
 
 def lookup_profiles(keys: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpledger.functions.documents import as_document, as_number, with_column_once, with_document
-from corpledger.operators.attempts import distinct_attempts, resolve_attempts
+from corpledger.operators.attempts import distinct_attempts, resolve_attempts, whole_requests
 from corpledger.operators.chains import follow_chain
 from corpledger.operators.contracts import SEARCH_RESULT
 from corpledger.operators.fetches import FETCH_ORDER
-from corpledger.operators.grouping import latest, never_broadcast, skew_join, union_all
+from corpledger.operators.grouping import fan_out, latest, never_broadcast, skew_join, union_all
 from corpledger.operators.ordered import by_time, with_previous
 from corpledger.operators.temporal import as_of_join
 from corpledger.policy import DEFAULT_POLICY, FetchPolicy
@@ -20,7 +20,8 @@ SEARCH_KEY = ["run_id", "search_text"]
 
 def search_answers(responses: DataFrame) -> DataFrame:
     """The search attempts with a status below 400, with their offsets and bodies."""
-    return responses.where(_is_page()).select("response_id", "start_index", "body")
+    is_page = F.isnotnull("search_text") & (F.col("http_status") < 400)
+    return responses.where(is_page).select("response_id", "start_index", "body")
 
 
 def explode_search_items(pages: DataFrame) -> DataFrame:
@@ -39,17 +40,7 @@ def check_search_items(responses: DataFrame) -> DataFrame:
 
     A valid item has its typed fields, and an invalid one its JSON text as ``item``.
     """
-    items = explode_search_items(search_answers(responses))
-    document = as_document(F.col("item"), SEARCH_RESULT.names)
-    return distinct_attempts(
-        SEARCH_RESULT.check(with_column_once(items, "document", document)),
-        "item_index",
-        "position",
-        "valid",
-        "violations",
-        *SEARCH_RESULT.columns,
-        F.when(~F.col("valid"), F.to_json("item")).alias("item"),
-    )
+    return _checked_items(_distinct_pages(responses)).drop("start_index")
 
 
 def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -63,17 +54,14 @@ def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLI
     item_count = F.when(F.isnotnull("document") & items.isNull(), 0).otherwise(
         F.array_size(items.try_cast("array<boolean>"))
     )
-    parsed = with_document(responses, F.when(_is_page(), F.col("body")), ["items", "total_results"])
-    measured = parsed.withColumns(
-        {"item_count": item_count, "total": as_number(F.col("document.total_results"))}
-    )
-    requests = resolve_attempts(
-        measured, policy, carry=("search_text", "start_index", "page_size", "item_count", "total")
-    )
+    total = as_number(F.col("document.total_results"))
+    parsed = with_document(search_answers(responses), "body", ["items", "total_results"])
+    measured = distinct_attempts(parsed, item_count.alias("item_count"), total.alias("total"))
+    searches = whole_requests(responses, responses.where(F.isnotnull("search_text")))
+    requests = resolve_attempts(searches, policy, carry=("search_text", "start_index", "page_size"))
     page_key = [*SEARCH_KEY, "start_index"]
-    usable = latest(requests.dropna(subset=page_key), page_key, FETCH_ORDER).where(
-        F.isnotnull("item_count")
-    )
+    deciding = latest(requests.dropna(subset=page_key), page_key, FETCH_ORDER)
+    usable = deciding.join(measured.where(F.isnotnull("item_count")), "response_id")
 
     start, count = F.col("start_index").cast("bigint"), F.col("item_count")
     stop_reason = (
@@ -88,8 +76,9 @@ def select_search_pages(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLI
 
 
 def page_items(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every item on the selected ``pages``, checked."""
-    return never_broadcast(check_search_items(responses)).join(pages, "response_id")
+    """Every item on the selected ``pages``, checked. No other page is split into items."""
+    bodies = never_broadcast(_distinct_pages(responses).drop("start_index"))
+    return _checked_items(bodies.join(pages, "response_id"))
 
 
 def search_results(items: DataFrame) -> DataFrame:
@@ -190,5 +179,17 @@ def result_changes(pages: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _is_page() -> Column:
-    return F.isnotnull("search_text") & (F.col("http_status") < 400)
+def _distinct_pages(responses: DataFrame) -> DataFrame:
+    return fan_out(search_answers(responses), "response_id").distinct()
+
+
+def _checked_items(pages: DataFrame) -> DataFrame:
+    items = explode_search_items(pages)
+    document = as_document(F.col("item"), SEARCH_RESULT.names)
+    return SEARCH_RESULT.check(with_column_once(items, "document", document)).select(
+        *items.drop("item").columns,
+        "valid",
+        "violations",
+        *SEARCH_RESULT.columns,
+        F.when(~F.col("valid"), F.to_json("item")).alias("item"),
+    )

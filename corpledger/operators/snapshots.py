@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from corpledger.functions.canonical import payload_digest
 from corpledger.functions.documents import as_text, with_column_once, with_document
 from corpledger.operators.contracts import PROFILE
-from corpledger.operators.grouping import earliest, never_broadcast, skew_join, without_keys
+from corpledger.operators.grouping import (
+    KeyFilter,
+    earliest,
+    never_broadcast,
+    skew_join,
+    without_keys,
+)
 from corpledger.operators.ordered import (
     Ordering,
     by_time,
@@ -71,14 +77,11 @@ def new_snapshots(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def snapshot_history(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
     """All stored versions of the companies in ``keys``; ``recency`` 1 is the newest."""
     companies = keys.select("company_number").distinct()
-    wanted = skew_join(
-        snapshots.select("company_number", *SNAPSHOT_ORDER),
-        companies,
-        ["company_number"],
-        "left_semi",
-    )
+    stored = KeyFilter(companies, ["company_number"]).cheaply(snapshots)
+    versions = stored.select("company_number", *SNAPSHOT_ORDER)
+    wanted = skew_join(versions, companies, ["company_number"], "left_semi")
     ranked = with_running(wanted, in_snapshot_order().reversed(), recency=total_count())
-    payloads = never_broadcast(snapshots.select("snapshot_id", "http_status", "payload"))
+    payloads = never_broadcast(stored.select("snapshot_id", "http_status", "payload"))
     return ranked.join(payloads, "snapshot_id").select(
         "snapshot_id", "company_number", "recency", "fetched_at", "http_status", "payload"
     )

@@ -6,15 +6,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpledger.operators import ordered
+from corpledger.operators.batches import listed_requests
 from corpledger.operators.grouping import skew_join
+from corpledger.operators.snapshots import snapshot_history
 from corpledger.plans.catalog import all_queries
-from tests.support import data_dir
+from tests.support import data_dir, frame, profile, raw
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_with(rows, column):
+    """Run ``rows`` and count the records that are shuffled while they carry ``column``."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    for node in nodes:
+        if node.nodeName() == "Exchange" and f"{column}#" in node.output().toString():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
 @pytest.fixture
 def query_plan(spark, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
@@ -73,3 +87,28 @@ def test_the_hot_key_of_a_join_with_an_aggregate_is_split(lopsided, settings):
     joined = skew_join(lopsided, lopsided.groupBy("key").count(), ["key"], "left")
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_one_run_shuffles_only_its_own_bodies_and_sees_retries_in_other_runs(spark):
+    own = [
+        {"run_id": "m", "company_number": "a", "request_id": "request-3a", "body": profile()},
+        {"run_id": "m", "company_number": "b", "request_id": "shared", "http_status": 503},
+        {"run_id": "z", "company_number": "b", "request_id": "shared", "attempt": 2, "body": "{}"},
+    ]
+    others = [{"run_id": "az"[n % 2], "body": profile()} for n in range(500)]
+    keys = frame(spark, "run_id string, company_number string", ("m", "a"), ("m", "b"))
+    requests = listed_requests(keys, raw(spark, "responses", *own, *others))
+    assert shuffled_with(requests, "body") == 2
+    assert [(row.company_number, row.outcome) for row in requests.collect()] == [("a", "ok")]
+
+
+def test_a_lookup_shuffles_no_payload_of_another_company(spark):
+    stored = raw(spark, "profile_snapshots", *({"company_number": str(n % 9)} for n in range(90)))
+    history = snapshot_history(stored, frame(spark, "company_number string", ("1",), ("7",)))
+    assert shuffled_with(history, "payload") == 20
+
+
+@pytest.mark.parametrize("name", ["select_search_pages", "search_completeness"])
+def test_search_reads_no_body_of_a_profile(query_plan, name):
+    scans = re.findall(r"PushedFilters: .*\bbody:", query_plan(name))
+    assert scans and all("IsNotNull(search_text)" in scan for scan in scans)
