@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from corpledger.jobs.ingestion import ingest
+from corpledger.jobs.ingestion import ingest, ingest_pending
 from corpledger.operators.data_tests import DataTestError, require_passed
 from corpledger.plans.catalog import all_queries
 from corpledger.plans.inputs import AS_OF
@@ -65,15 +65,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(args: argparse.Namespace) -> int:
+    if args.pending and args.run_id is not None:
+        raise UsageError("--pending takes the runs from the files' names, not from --run-id")
     spark = _session_with_inputs(args.keys, args.request_log)
-    report = ingest(
-        read_key_lines(spark, args.keys, args.run_id),
+    common = (
         spark.read.schema(RESPONSES).parquet(args.request_log),
         SnapshotTable(spark, args.table, args.table_name),
         args.output_dir or f"{args.table.rstrip('/')}_ingestion",
         args.policy,
     )
-    return int(report.failed_wholly)
+    if args.pending:
+        report = ingest_pending(args.keys, *common)
+    else:
+        report = ingest(read_key_lines(spark, args.keys, args.run_id), *common)
+    return int(report is not None and report.failed_runs > 0)
+
+
+def _compact(args: argparse.Namespace) -> int:
+    SnapshotTable(_session_with_inputs(args.table), args.table).compact()
+    return 0
 
 
 def _land(args: argparse.Namespace) -> int:
@@ -154,15 +164,19 @@ def _parser() -> argparse.ArgumentParser:
     as_of = {"type": date.fromisoformat, "default": AS_OF, "help": "reporting date (%(default)s)"}
     data_dir = {"help": "folder with the raw tables as <name>.parquet"}
 
-    takes = command("ingest", _ingest, "store the profiles of listed keys; fail if all keys fail")
+    takes = command("ingest", _ingest, "store the profiles of listed keys; fail if any run does")
     takes("keys", help="a key file, or a folder of them")
     takes("request_log", help="the landed request log, as Parquet")
     takes("table", help="folder of the snapshot table; created if absent")
     takes("--run-id", help="the run the keys belong to (the file's name)")
+    takes("--pending", action="store_true", help="skip the runs that were ingested before")
     takes("--table-name", help="namespace.table to offer the table under in the catalog")
-    takes("--output-dir", help="folder for results and quarantine (<table>_ingestion)")
+    takes("--output-dir", help="folder for the ledger and quarantine (<table>_ingestion)")
     takes("--max-attempts", type=int, help="attempts that count per request (5)")
 
+    takes = command("compact", _compact, "sort a snapshot table by company for cheap lookups")
+    takes("table", help="folder of the snapshot table")
+
     takes = command("land", _land, "load JSON Lines files into the request log")
     takes("files", help="a JSON Lines file, or a folder of them")
     takes("log_dir", help="folder of the tables 'attempts' and 'quarantine'")

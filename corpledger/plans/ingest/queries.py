@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corpledger.jobs.ingestion import IngestionReport, ingest, store_profiles
 from corpledger.operators import batches, snapshots
 from corpledger.operators.attempts import served_profiles
+from corpledger.operators.temporal import split_by_arrival
 from corpledger.plans.inputs import checked_requests, history_table, listed_keys, output_folder
 from corpledger.runtime import run_together
 from corpledger.sources import key_files
@@ -75,6 +76,22 @@ def append_snapshots(
     return table.append(_served_documents(spark, data_dir)).select(_STORED_CONTENT)
 
 
+def compact_snapshot_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, appends: int = 4
+) -> DataFrame:
+    """Append every served document in time order, sort the table by company and return it.
+
+    The whole batch is offered once more at the end, as a rerun would, and adds nothing.
+    """
+    table = history_table(spark, data_dir, output_folder(spark, output_dir))
+    served = _served_documents(spark, data_dir)
+    for batch in split_by_arrival(served, "fetched_at", appends):
+        table.append(batch)
+    table.compact()
+    table.append(served)
+    return table.read().drop("snapshot_id")
+
+
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested key with its valid profile or the reason it has none. Stores nothing."""
     requests = checked_requests(spark, data_dir).select(

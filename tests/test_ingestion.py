@@ -5,12 +5,11 @@ from datetime import date
 import pytest
 
 from corpledger.cli import main
-from corpledger.jobs.ingestion import ingest, profile_quarantine, store_profiles
+from corpledger.jobs.ingestion import RunLedger, ingest, profile_quarantine, store_profiles
 from corpledger.operators.batches import clean_keys, listed_requests
 from corpledger.plans.catalog import duckdb_sql
 from corpledger.plans.ingest.queries import ingest_concurrent_runs
 from corpledger.storage.snapshot_table import SnapshotTable
-from corpledger.storage.tables import read_published
 from tests.support import at, data_dir, profile, raw, rows_of, run_sql, write_raw_tables
 
 LOG = [
@@ -35,7 +34,7 @@ def test_every_key_gets_its_own_outcome_and_a_rerun_adds_nothing(spark, tmp_path
     table = SnapshotTable(spark, str(tmp_path / "snapshots"))
     for _ in range(2):
         report = ingest(keys, raw(spark, "responses", *LOG), table, str(tmp_path))
-        assert rows_of(read_published(spark, str(tmp_path / "results"))) == [
+        assert rows_of(RunLedger(spark, str(tmp_path)).results()) == [
             ("lost", "good", False, "no_response", None),
             ("run", "gone", False, "not_found", 404),
             ("run", "good", True, None, 200),
@@ -98,3 +97,21 @@ def test_the_command_fails_only_if_every_key_fails(
     assert main(["ingest", *paths, *options]) == exit_code
     assert message in caplog.text
     assert spark.read.parquet(paths[2]).count() == int(message[0])
+
+
+def test_a_failed_run_is_named_and_later_calls_take_only_new_files(spark, tmp_path, caplog):
+    log = [{"run_id": "a", "body": profile()}, {"run_id": "b", "http_status": 401}]
+    folder = write_raw_tables(tmp_path, responses=[*log, {"run_id": "c d", "body": profile()}])
+    (inbox := tmp_path / "inbox").mkdir()
+    command = f"ingest {inbox} {folder}/responses.parquet {folder}/table --pending".split()
+    exit_codes = []
+    for delivery in (["a", "b"], ["c d"], []):
+        for run in delivery:
+            (inbox / f"{run}.txt").write_text("00000001")
+        exit_codes.append(main(command))
+
+    assert exit_codes == [1, 0, 0] and "failed wholly: 1, starting with b" in caplog.text
+    ledger = RunLedger(spark, f"{folder}/table_ingestion")
+    verdicts = rows_of(ledger.verdicts(), "run_id", "call_no", "exit_code", "appended")
+    assert verdicts == [("a", 1, 0, 1), ("b", 1, 1, 0), ("c d", 2, 0, 0)]
+    assert rows_of(ledger.results(), "run_id", "ok") == [("a", True), ("b", False), ("c d", True)]
