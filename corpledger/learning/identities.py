@@ -1,15 +1,25 @@
-"""Resolving the roles of the whole register into people."""
+"""Resolving the roles of the whole register into people.
+
+Across a whole register, two descriptions that agree are not necessarily one person: the larger it
+is, the more strangers share a name and a month of birth. Agreement is therefore weighed by how many
+people could be expected to agree as well by chance, going by how common each shared value is.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from operator import mul
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.learning.classifier import with_score
+from corpledger.functions.time import midnight
+from corpledger.learning.classifier import Features, fit_and_save, with_score
 from corpledger.learning.person_match import agreement
 from corpledger.operators.graph import connected_components
-from corpledger.operators.grouping import skew_join
+from corpledger.operators.grouping import latest, skew_join, tiled_join, union_all
 from corpledger.operators.linking import first_role
 from corpledger.operators.ordered import total_count, with_group_totals
 from corpledger.operators.verification import ROLE_KEY
@@ -18,33 +28,99 @@ from corpledger.runtime import materialize
 # Two descriptions of one person agree in all fields of at least one block, unless they differ in
 # several ways at once. Each block forgives the fault it is named after.
 BLOCKS = {
-    "moved": ("given", "surname", "birth_year", "birth_month"),
     "abbreviated": ("initial", "surname", "birth_year", "birth_month"),
-    "misspelt": ("given", "birth_year", "birth_month", "locality"),
+    "misspelt_end": ("given", "surname_start", "birth_year", "birth_month"),
+    "misspelt_start": ("given", "surname_end", "birth_year", "birth_month"),
+    "renamed": ("initial", "birth_year", "birth_month", "postal_code"),
     "wrong_month": ("given", "surname", "birth_year", "locality"),
-    "no_birth": ("given", "surname", "postal_code"),
+    "no_birth": ("initial", "surname", "postal_code"),
 }
 
+# Shares are taken of at least this many people, so that in a tiny register no value is common.
+_LEAST_POPULATION = 1000
+# About this many other spellings count as a misspelling of any one name.
+_MISSPELLINGS = 5
+
+
+def weigh_descriptions(roles: DataFrame) -> DataFrame:
+    """Each distinct ``person`` of `described_roles`, with the ``share`` that has each value."""
+    people = roles.select("person").distinct().checkpoint()
+    population = max(people.count(), _LEAST_POPULATION)
+    fields = [*people.schema["person"].dataType.names, "initial"]
+    values = F.create_map(*(x for name in fields for x in (F.lit(name), _text_of(name))))
+    facts = people.select("person", F.explode(values))
+    shares = facts.groupBy("key", "value").agg((F.count("*") / population).alias("share"))
+    weighed = skew_join(facts, shares, ["key", "value"], "left").groupBy("person")
+    picked = (F.max(F.when(F.col("key") == name, F.col("share"))).alias(name) for name in fields)
+    share = F.struct(*picked, F.lit(population).alias("population"))
+    return materialize(weighed.agg(share.alias("share")))
+
+
+def labelled_pairs(
+    roles: DataFrame, descriptions: DataFrame, labels: DataFrame, test_from: date
+) -> DataFrame:
+    """The descriptions ``a`` and ``b`` of each reviewed pair of roles, with its latest verdict.
+
+    ``held_out`` marks the verdicts from the given day on.
+    """
+    by_officer = F.isnotnull("other_appointment_id")
+    pairs = labels.where(F.isnotnull("same_person")).select(
+        _role(F.lit(True), F.col("appointment_id")).alias("role_a"),
+        _role(by_officer, F.coalesce("other_appointment_id", "control_id")).alias("role_b"),
+        "same_person",
+        "labelled_at",
+        "label_id",
+    )
+    pairs = latest(pairs, ["role_a", "role_b"], ["labelled_at", "label_id"])
+    described = skew_join(roles, descriptions, ["person"], "inner").select(
+        _role(F.col("role_kind") != "controller", F.col("role_id")), F.struct("person", "share")
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(described.toDF(f"role_{side}", side), f"role_{side}")
+    held_out = F.col("labelled_at") >= midnight(test_from)
+    return pairs.select("a", "b", "same_person", held_out.alias("held_out"))
+
+
+def fit_identity_model(pairs: DataFrame, path: str) -> PipelineModel:
+    """Fit and save the model on the `labelled_pairs` that are not held out."""
+    return fit_and_save(pairs.where("NOT held_out"), identity_features(), "same_person", path)
+
+
+def identity_features() -> Features:
+    """How far the descriptions ``a`` and ``b`` agree, and how surprising that is."""
+    surprise = F.least(-F.log10(_expected_lookalikes()), F.lit(6.0)) / 3
+    return {**agreement("a.person", "b.person"), "surprise": surprise}
 
-def resolve_people(roles: DataFrame, model: PipelineModel, min_score: float = 0.8) -> DataFrame:
+
+def resolve_people(
+    roles: DataFrame,
+    descriptions: DataFrame,
+    model: PipelineModel,
+    min_score: float = 0.7,
+    max_lookalikes: float = 0.001,
+) -> DataFrame:
     """Give each of `described_roles` the identity of its holder.
 
-    Roles with one person id are a single holder, described by their commonest spellings. Each
-    holder is compared with the best described member of each of its `BLOCKS`, so the work is
-    linear however crowded a block is. Holders that the match model accepts, directly or through
-    others, are one person, named after their first role by ``cluster_kind`` and ``cluster_id``.
+    All ``descriptions`` within each of the `BLOCKS` are compared, a crowded block in tiles. A pair
+    is linked if the model accepts it, unless both surname and postcode differ or more than
+    ``max_lookalikes`` strangers could be expected to agree as well. That bounds the false links
+    per person however large the register grows. Roles that such links or a person id connect are
+    one person, named after their first role by ``cluster_kind`` and ``cluster_id``.
     """
+    alike = agreement("a.person", "b.person")
+    same_home = F.coalesce(alike["postal_code"], F.lit(False))
+    related = same_home | alike["surname"].isin("same", "misspelt")
+    pairs = _block_pairs(descriptions, related & (_expected_lookalikes() <= max_lookalikes))
+    scored = with_score(pairs, identity_features(), model, "score")
+    ends = F.to_json("a.person").alias("src"), F.to_json("b.person").alias("dst")
+    matches = materialize(scored.where(F.col("score") >= min_score).select(*ends))
+
+    # Roles are tied to their description only if it is telling enough to match itself.
     holder = F.when(F.isnotnull("person_id"), F.concat_ws(":", F.lit("person"), "person_id"))
     held = roles.withColumn("node", F.coalesce(holder, F.concat_ws(":", *ROLE_KEY)))
-    fields = roles.schema["person"].dataType.names
-    commonest = [F.mode(f"person.{name}", deterministic=True).alias(name) for name in fields]
-    holders = held.groupBy("node").agg(F.struct(*commonest).alias("person")).checkpoint()
-
-    pairs = _candidates(holders)
-    for end in ("src", "dst"):
-        pairs = skew_join(pairs, holders.toDF(end, f"{end}_person"), [end], "inner")
-    scored = with_score(pairs, agreement("src_person", "dst_person"), model, "score")
-    links = scored.where(F.col("score") >= min_score).select("src", "dst")
+    ties = held.select(F.to_json("person").alias("src"), F.col("node").alias("dst")).distinct()
+    telling = matches.where("src = dst").select("src").distinct()
+    links = union_all(skew_join(ties, telling, ["src"], "left_semi"), matches.where("src != dst"))
 
     linked = skew_join(held, connected_components(materialize(links)), ["node"], "left")
     people = with_group_totals(
@@ -65,25 +141,56 @@ def resolve_people(roles: DataFrame, model: PipelineModel, min_score: float = 0.
     )
 
 
-def _candidates(holders: DataFrame) -> DataFrame:
-    """Each holder as ``src`` with the best described other member of its blocks as ``dst``."""
-    fields = holders.schema["person"].dataType.names
-    detail = sum(F.isnotnull(f"person.{name}").cast("int") for name in fields)
+def _block_pairs(descriptions: DataFrame, condition: Column) -> DataFrame:
+    """The pairs ``a`` and ``b`` in a block that meet ``condition``, each with itself included."""
     blocks = F.array_compact(F.array(*(_block(name, parts) for name, parts in BLOCKS.items())))
-    members = holders.withColumn("block", F.explode(blocks))
-    best = F.max(F.struct(F.length("person.given") > 1, detail, "node"))["node"]
-    shared = members.groupBy("block").agg(best.alias("dst"), F.count("*").alias("members"))
-    return (
-        skew_join(members, shared.where("members > 1"), ["block"], "inner")
-        .select(F.col("node").alias("src"), "dst")
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+    members = descriptions.withColumn("block", F.explode(blocks))
+    crowd = F.count("*")
+    sizes = members.groupBy("block").agg(crowd.alias("n_left"), crowd.alias("n_right"))
+    members = skew_join(members, sizes, ["block"], "inner")
+    wanted = (F.col("a.person") <= F.col("b.person")) & condition
+    pairs = tiled_join(members, members, "block", "person", wanted, "inner")
+    sides = (F.struct(f"{side}.person", f"{side}.share").alias(side) for side in ("a", "b"))
+    return pairs.select(*sides).distinct()
+
+
+def _expected_lookalikes() -> Column:
+    """How many people would by chance share all that the descriptions ``a`` and ``b`` share."""
+    alike = agreement("a.person", "b.person")
+
+    def share(field: str) -> Column:
+        return F.greatest(f"a.share.{field}", f"b.share.{field}")
+
+    def name_share(part: str) -> Column:
+        misspelt = F.least(_MISSPELLINGS * share(part), F.lit(1))
+        return F.when(alike[part] == "same", share(part)).when(alike[part] == "misspelt", misspelt)
+
+    shares = [
+        name_share("given").when(alike["given"] == "initial", share("initial")),
+        name_share("middle"),
+        name_share("surname"),
+        F.when(alike["birth_year"], share("birth_year")),
+        F.when(alike["birth_month"], share("birth_month")),
+        F.coalesce(*(F.when(alike[place], share(place)) for place in ("postal_code", "locality"))),
+    ]
+    return reduce(mul, (F.coalesce(part, F.lit(1)) for part in shares), share("population"))
 
 
 def _block(name: str, parts: tuple[str, ...]) -> Column:
     """The block a ``person`` falls in; null if one of its parts is unknown."""
-    initial = F.left("person.given", F.lit(1))
-    values = [initial if part == "initial" else F.col(f"person.{part}") for part in parts]
+    values = [_text_of(part) for part in parts]
     all_known = F.least(*(value.isNotNull() for value in values))
     return F.when(all_known, F.xxhash64(F.lit(name), *values))
+
+
+def _text_of(part: str) -> Column:
+    derived = {
+        "initial": F.left("person.given", F.lit(1)),
+        "surname_start": F.left("person.surname", F.lit(2)),
+        "surname_end": F.right("person.surname", F.lit(2)),
+    }
+    return derived.get(part, F.col(f"person.{part}").cast("string"))
+
+
+def _role(is_office: Column, role_id: Column) -> Column:
+    return F.struct(is_office.alias("is_office"), role_id.alias("role_id"))

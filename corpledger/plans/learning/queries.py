@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from corpledger.functions.time import add_months
-from corpledger.learning import change_likelihood, person_match, unusual_runs, verification_risk
-from corpledger.learning.classifier import quality_report
-from corpledger.learning.identities import resolve_people
+from corpledger.learning import (
+    change_likelihood,
+    identities,
+    person_match,
+    unusual_runs,
+    verification_risk,
+)
+from corpledger.learning.classifier import quality_report, with_score
 from corpledger.learning.volume_forecast import forecast_volume
 from corpledger.plans.inputs import AS_OF, all_role_records, full_roster, listed_keys, output_folder
 from corpledger.sources.raw import load_table
@@ -29,7 +33,11 @@ def learn_person_match(
 ) -> DataFrame:
     """The chance that each director and individual controller of a company are one person."""
     output_dir = output_folder(spark, output_dir)
-    roles, labels, model = _match_model(spark, data_dir, output_dir, as_of)
+    roles = person_match.described_roles(all_role_records(spark, data_dir)).checkpoint()
+    labels = person_match.current_labels(
+        load_table(spark, data_dir, "match_labels"), test_from=add_months(as_of, -_HELD_OUT_MONTHS)
+    )
+    model = person_match.fit_match_model(roles, labels, f"{output_dir}/model")
     pairs = person_match.score_company_pairs(roles, labels, model).checkpoint()
     held_out = pairs.where("label_use = 'test'")
     publish(quality_report(held_out, "score", "same_person"), f"{output_dir}/quality")
@@ -40,8 +48,15 @@ def learn_person_identities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """The person behind every role, despite misspellings, initials and second ids."""
-    roles, _, model = _match_model(spark, data_dir, output_folder(spark, output_dir), as_of)
-    return resolve_people(roles, model)
+    output_dir = output_folder(spark, output_dir)
+    roles = person_match.described_roles(all_role_records(spark, data_dir)).checkpoint()
+    descriptions = identities.weigh_descriptions(roles)
+    labels = load_table(spark, data_dir, "identity_labels")
+    pairs = identities.labelled_pairs(roles, descriptions, labels, add_months(as_of, -1))
+    model = identities.fit_identity_model(pairs, f"{output_dir}/model")
+    held_out = with_score(pairs.where("held_out"), identities.identity_features(), model, "score")
+    publish(quality_report(held_out, "score", "same_person"), f"{output_dir}/quality")
+    return identities.resolve_people(roles, descriptions, model)
 
 
 def learn_change_likelihood(
@@ -86,13 +101,3 @@ def learn_unusual_runs(
     traits = unusual_runs.run_traits(listed_keys(spark, data_dir), responses).checkpoint()
     model = f"{output_folder(spark, output_dir)}/model"
     return unusual_runs.rank_runs(traits, publish(unusual_runs.learn_baseline(traits), model))
-
-
-def _match_model(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: date
-) -> tuple[DataFrame, DataFrame, PipelineModel]:
-    roles = person_match.described_roles(all_role_records(spark, data_dir)).checkpoint()
-    labels = person_match.current_labels(
-        load_table(spark, data_dir, "match_labels"), test_from=add_months(as_of, -_HELD_OUT_MONTHS)
-    )
-    return roles, labels, person_match.fit_match_model(roles, labels, f"{output_dir}/model")

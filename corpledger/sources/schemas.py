@@ -49,6 +49,12 @@ MATCH_LABELS = """
     labelled_at timestamp
 """
 
+# One manual verdict on whether two roles at different companies have the same holder.
+IDENTITY_LABELS = """
+    label_id bigint, appointment_id bigint, other_appointment_id bigint, control_id bigint,
+    same_person boolean, labelled_at timestamp
+"""
+
 RAW_TABLES = {
     "key_lines": KEY_LINES,
     "responses": RESPONSES,
@@ -57,4 +63,5 @@ RAW_TABLES = {
     "officers": OFFICERS,
     "controllers": CONTROLLERS,
     "match_labels": MATCH_LABELS,
+    "identity_labels": IDENTITY_LABELS,
 }

@@ -71,6 +71,7 @@ def _defaults(name, n):
         "officers": {**person, "appointment_id": n, "officer_role": "director"},
         "controllers": {**person, "control_id": n, "controller_kind": "individual"},
         "match_labels": {"label_id": n, "labelled_at": at(n)},
+        "identity_labels": {"label_id": n, "labelled_at": at(n)},
     }[name]
 
 

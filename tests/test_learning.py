@@ -3,11 +3,11 @@
 import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpledger.learning import classifier, person_match
-from corpledger.learning.identities import resolve_people
+from corpledger.learning import classifier, identities, person_match
 from corpledger.learning.verification_risk import risk_scores
 from corpledger.learning.volume_forecast import forecast_volume
 from corpledger.operators.verification import ROLE_KEY, known_before, role_records
@@ -62,9 +62,35 @@ def test_every_pair_of_a_crowded_company_is_scored_once(spark, matching):
     ]
 
 
-def test_identities_recover_person_ids_that_are_hidden_from_them(matching):
-    roles, _, model = matching
-    blind = resolve_people(roles.withColumn("person_id", F.lit(None).cast("bigint")), model)
+@pytest.fixture(scope="module")
+def resolve_people(spark, matching, tmp_path_factory):
+    """Resolves any roles with a model fitted on the sample's pairs across companies."""
+    verdicts = load_table(spark, data_dir("sf0.1"), "identity_labels")
+    descriptions = identities.weigh_descriptions(matching[0])
+    pairs = identities.labelled_pairs(matching[0], descriptions, verdicts, date(2026, 6, 1))
+    model = identities.fit_identity_model(pairs, str(tmp_path_factory.mktemp("model")))
+    return lambda rows: identities.resolve_people(rows, identities.weigh_descriptions(rows), model)
+
+
+@pytest.mark.parametrize("size", [15_000, 150_000])
+def test_strangers_are_rarely_merged_however_many_there_are(spark, matching, resolve_people, size):
+    known = matching[0].select("person").distinct().sort("person").select("person.*").toArrow()
+    independent = [["given"], ["middle"], ["surname"], ["birth_year", "birth_month"]]
+    chance, columns = random.Random(1), {"role_id": list(range(size))}
+    for names in [*independent, ["postal_code", "locality"]]:
+        drawn = known.take(chance.choices(range(known.num_rows), k=size))
+        columns |= {name: drawn[name] for name in names}
+    strangers = spark.createDataFrame(pa.table(columns)).select(
+        "role_id", F.lit("director").alias("role_kind"), F.struct(known.column_names).alias("person")
+    )
+    roles = strangers.unionByName(matching[0].limit(0), allowMissingColumns=True).checkpoint()
+    merged = resolve_people(roles).where("cluster_size > 1").count()
+    assert merged < 0.0003 * size
+
+
+def test_identities_recover_person_ids_that_are_hidden_from_them(matching, resolve_people):
+    roles = matching[0]
+    blind = resolve_people(roles.withColumn("person_id", F.lit(None).cast("bigint")))
     people = blind.drop("person_id").join(roles.dropna(subset="person_id"), ROLE_KEY)
     people = people.select("cluster_id", "person_id").toPandas().assign(one=1)
     agreeing = people.groupby(["cluster_id", "person_id"]).one.transform("sum")
@@ -73,7 +99,7 @@ def test_identities_recover_person_ids_that_are_hidden_from_them(matching):
     assert precision.mean() > 0.96 and recall.mean() > 0.98
 
 
-def test_identities_join_spellings_and_keep_relatives_apart(spark, matching):
+def test_identities_join_spellings_and_keep_relatives_apart(spark, resolve_people):
     def person(name, year=1970, **columns):
         address = {"locality": "Northby", "postal_code": "ZZ1 1ZZ"}
         return dict(full_name=name, birth_year=year, birth_month=4, address=address) | columns
@@ -85,12 +111,16 @@ def test_identities_join_spellings_and_keep_relatives_apart(spark, matching):
         person("QUILLFEATHER, Orla", 1999, birth_month=9),
         person("QUILLFEATHER, Tam", 1968),
         {"full_name": None},
+        person("BRANDT, Orla", address={"locality": "Northby", "postal_code": "YY2 2YY"}),
     ]
+    # Better described strangers share every block that the misspelt surname falls in.
+    officers += [person(f"{letter * 9}, Otto Wyn") for letter in "BC"]
+    officers += [person(f"QU{letter * 9}ER, Orla Wyn", address=None) for letter in "BC"]
     controllers = raw(spark, "controllers", person("dr  orla quillfeather"))
     records = role_records(raw(spark, "officers", *officers), controllers)
-    people = resolve_people(person_match.described_roles(records), matching[2])
+    people = resolve_people(person_match.described_roles(records))
     clusters = [row[2] for row in rows_of(people, "role_kind", "role_id", "cluster_id")]
-    assert clusters == [1, 1, 1, 1, 4, 5, 6]
+    assert clusters[:8] == [1, 1, 1, 1, 4, 5, 6, 7] and 1 not in clusters[8:]
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpledger.operators import ordered
+from corpledger.operators import ordered, search
 from corpledger.operators.batches import listed_requests
 from corpledger.operators.grouping import skew_join
 from corpledger.operators.snapshots import snapshot_history
@@ -109,6 +109,8 @@ def test_a_lookup_shuffles_no_payload_of_another_company(spark):
 
 
 @pytest.mark.parametrize("name", ["select_search_pages", "search_completeness"])
-def test_search_reads_no_body_of_a_profile(query_plan, name):
+def test_search_reads_no_body_of_a_profile(query_plan, monkeypatch, name):
+    # The walk along the pages saves its input, which would hide the scans from the plan.
+    monkeypatch.setattr(search, "follow_chain", lambda p, *_: p.withColumn("complete", F.lit(True)))
     scans = re.findall(r"PushedFilters: .*\bbody:", query_plan(name))
     assert scans and all("IsNotNull(search_text)" in scan for scan in scans)
