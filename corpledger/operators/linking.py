@@ -77,27 +77,43 @@ def owner_name_matches(
     return pairs.select("control_id", F.col("company_number").alias("matched_number"), "similarity")
 
 
-def check_owner_links(statements: DataFrame, matches: DataFrame) -> DataFrame:
-    """Judge the typed number of each corporate controller by its `owner_name_matches`.
+def check_owner_links(
+    statements: DataFrame, profiles: DataFrame, threshold: float = 0.8
+) -> DataFrame:
+    """Judge the typed number of each corporate controller by the companies with a similar name.
 
     The ``verdict`` is ``confirmed`` if a matching company has that number and ``unmatched`` if no
     name matches. Otherwise it is ``ambiguous`` if several match equally well; a single best match
     is the ``suggested_number``, which ``mends`` an unusable number or ``contradicts`` a usable one.
+    Each name is judged once, so a controller is never paired with all bearers of a name.
     """
     parent = normal_company_number("registration_number").alias("parent_number")
-    typed = statements.select("control_id", "company_number", parent)
-    matched, similarity = F.col("matched_number"), F.col("similarity")
-    best = F.max_by(matched, F.struct(similarity, matched))
+    name = company_name_key("full_name").alias("text")
+    owners = statements.select("control_id", "company_number", parent, name).checkpoint()
+    companies = profiles.select("company_number", company_name_key("company_name").alias("text"))
+    companies = companies.checkpoint()
+    pairs = similar_texts(owners, companies, threshold).checkpoint()
+
+    numbers = companies.toDF("parent_number", "right_text")
+    bearers = numbers.groupBy("right_text").agg(
+        F.count("*").alias("ties"), F.min("parent_number").alias("best")
+    )
+    levels = (
+        skew_join(pairs, bearers, ["right_text"], "inner")
+        .groupBy("left_text", "similarity")
+        .agg(F.sum("ties").alias("ties"), F.min("best").alias("best"))
+    )
+    best = latest(levels, ["left_text"], ["similarity"]).drop("similarity")
+    judged = skew_join(owners.withColumnRenamed("text", "left_text"), best, ["left_text"], "left")
+    judged = skew_join(judged, numbers, ["parent_number"], "left")
+    judged = skew_join(judged, pairs, ["left_text", "right_text"], "left")
     verdict = (
-        F.when(F.bool_or(matched == F.col("parent_number")), "confirmed")
-        .when(best.isNull(), "unmatched")
-        .when(best != F.min_by(matched, F.struct(-similarity, matched)), "ambiguous")
+        F.when(F.isnotnull("similarity"), "confirmed")
+        .when(F.isnull("best"), "unmatched")
+        .when(F.col("ties") > 1, "ambiguous")
         .when(F.isnull("parent_number"), "mends")
         .otherwise("contradicts")
     )
-    suggestion = F.when(verdict.isin("mends", "contradicts"), best)
-    return (
-        skew_join(typed, matches, ["control_id"], "left")
-        .groupBy(typed.columns)
-        .agg(verdict.alias("verdict"), suggestion.alias("suggested_number"))
-    )
+    suggestion = F.when(verdict.isin("mends", "contradicts"), F.col("best"))
+    typed = owners.drop("text").columns
+    return judged.select(*typed, verdict.alias("verdict"), suggestion.alias("suggested_number"))

@@ -28,7 +28,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    texts = fan_out(_with_rare_pieces(left, right, threshold), "text").checkpoint()
+    texts = fan_out(_with_rare_pieces(left, right, threshold), "text")
+    texts = texts.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     size = F.size("pieces")
     paired = (_least_overlap(size, threshold) >= 2) & (size <= _LONGEST_PAIRED)
     # The left text decides between pairs and single trigrams; a right text offers whichever kinds
@@ -38,17 +39,20 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     probes = _signed(texts.where("on_left"), "left", paired, ~paired)
     targets = _signed(texts.where("on_right"), "right", may_meet_paired, may_meet_single)
 
-    left_size, right_size = F.size("left_pieces"), F.size("right_pieces")
-    shared = F.size(F.array_intersect("left_pieces", "right_pieces"))
-    needed = (left_size + right_size) * (threshold / (1 + threshold)) - _SLACK
-    return (
+    needed = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold)) - _SLACK
+    pairs = (
         probes.join(never_broadcast(targets), "signature")
         .where(F.least("left_most_shared", "right_most_shared") >= needed)
-        .withColumn("similarity", shared / (left_size + right_size - shared))
-        .where(F.col("similarity") >= threshold)
-        .select("left_text", "right_text", "similarity")
+        .select("left_id", "right_id")
         .distinct()
     )
+    for side in ("left", "right"):
+        named = texts.select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "pieces")))
+        pairs = skew_join(pairs, never_broadcast(named), [f"{side}_id"], "inner")
+    shared = F.size(F.array_intersect("left_pieces", "right_pieces"))
+    similarity = shared / (F.size("left_pieces") + F.size("right_pieces") - shared)
+    scored = pairs.select("left_text", "right_text", similarity.alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def _least_overlap(size: Column, threshold: float) -> Column:
@@ -89,8 +93,8 @@ def _signed(texts: DataFrame, side: str, pairs: Column, singles: Column) -> Data
         .where((first < second) | singles)
         .select(
             F.xxhash64("first", F.get("rare", second)).alias("signature"),
-            F.col("text").alias(f"{side}_text"),
-            F.col("pieces").alias(f"{side}_pieces"),
+            F.col("id").alias(f"{side}_id"),
+            F.size("pieces").alias(f"{side}_size"),
             (F.size("pieces") - second + (first < second).cast("int")).alias(f"{side}_most_shared"),
         )
     )

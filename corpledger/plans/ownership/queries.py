@@ -80,8 +80,9 @@ def approx_owner_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_link_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each corporate controller's name confirms, mends or contradicts its typed number."""
     controllers = load_table(spark, data_dir, "controllers")
-    statements = ownership.current_statements(controllers, "company_number", "registration_number")
-    return linking.check_owner_links(statements, approx_owner_name_matches(spark, data_dir))
+    typed = ("company_number", "registration_number", "full_name")
+    statements = ownership.current_statements(controllers, *typed)
+    return linking.check_owner_links(statements, stored_profiles(spark, data_dir))
 
 
 def _edges_and_individuals(
