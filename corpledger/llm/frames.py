@@ -15,7 +15,6 @@ DOC_KEY = ["doc_no", "doc_tag"]
 SPANS = "array<struct<start: int, end: int>>"
 
 _LAST_ID = 2**63 - 1
-_TILE_ROWS = 1024
 
 
 def whole_text() -> Column:
@@ -84,27 +83,6 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(text.cast("binary"), join_gaps)).otherwise(text)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, member: str, condition: Column, how: str
-) -> DataFrame:
-    """Join ``left`` as ``a`` with ``right`` as ``b`` on ``key`` and ``condition``.
-
-    Every row says in ``n_left`` and ``n_right`` how many rows its key has on each side. A crowded
-    key is cut by the hash of ``member`` into tiles of bounded size, which go to different tasks.
-    """
-
-    def tiles(side: str) -> Column:
-        return F.ceil(F.col(f"n_{side}") / _TILE_ROWS)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64(member), tiles(own)))
-        return rows.withColumn(f"{other}_tile", F.explode(indexes(tiles(other))))
-
-    a, b = dealt(left, "left", "right").alias("a"), dealt(right, "right", "left").alias("b")
-    same = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (key, "left_tile", "right_tile")]
-    return a.join(never_broadcast(b), [*same, condition], how)
-
-
 def _doc_key() -> tuple[Column, Column]:
     doc_no = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return doc_no, F.xxhash64(F.isnull("doc_id"), whole_text())

@@ -32,10 +32,10 @@ from corpledger.llm.arrays import (
     ranges,
     run_heads,
 )
-from corpledger.llm.frames import DOC_KEY, fetch_texts, keyed_texts, tiled_join
+from corpledger.llm.frames import DOC_KEY, fetch_texts, keyed_texts
 from corpledger.llm.tasks import text_chunks, text_udf, total_counts
 from corpledger.operators.graph import connected_components
-from corpledger.operators.grouping import never_broadcast, skew_join
+from corpledger.operators.grouping import never_broadcast, skew_join, tiled_join
 from corpledger.runtime import Scratch, materialize
 
 # Pivot passes end once the exhaustive pass would compare no more pairs than this per posting.

@@ -22,11 +22,10 @@ from corpledger.llm.frames import (
     keyed_texts,
     let,
     once,
-    tiled_join,
     whole_text,
     with_findings,
 )
-from corpledger.operators.grouping import never_broadcast, skew_join
+from corpledger.operators.grouping import never_broadcast, skew_join, tiled_join
 from corpledger.runtime import Scratch, materialize
 
 _CROWDED_BUCKET = 16

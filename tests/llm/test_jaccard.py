@@ -53,7 +53,7 @@ def test_the_report_equals_brute_force(spark, tmp_path):
 
 @pytest.mark.parametrize("width, percent, sketch_bits", [(5, 80, 20), (1, 70, 1)])
 def test_crowds_near_the_threshold_lose_no_link(spark, monkeypatch, width, percent, sketch_bits):
-    monkeypatch.setattr("corpledger.llm.frames._TILE_ROWS", 16)
+    monkeypatch.setattr("corpledger.operators.grouping.TILE_ROWS", 16)
     rng = random.Random(width)
     texts = [varied(rng, prose(n % 2, 100), rng.randint(1, 5)) for n in range(240)]
     texts += [" ".join(rng.sample("abcdefghijklmnopqr", 6)) for _ in range(120)]

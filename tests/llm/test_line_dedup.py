@@ -61,7 +61,7 @@ def test_the_banded_distance_equals_dynamic_programming(spark, most):
 
 @pytest.mark.parametrize("most", [1, 2, 3])
 def test_removed_lines_equal_brute_force(spark, monkeypatch, most):
-    monkeypatch.setattr("corpledger.llm.frames._TILE_ROWS", 8)
+    monkeypatch.setattr("corpledger.operators.grouping.TILE_ROWS", 8)
     rng = random.Random(most)
     bases = [prose(size, 30)[:size] for size in [*range(20, 36), 47, 48, 63, 64, 65, 72]]
 
