@@ -77,7 +77,7 @@ def new_snapshots(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def snapshot_history(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
     """All stored versions of the companies in ``keys``; ``recency`` 1 is the newest."""
     companies = keys.select("company_number").distinct()
-    stored = KeyFilter(companies, ["company_number"]).cheaply(snapshots)
+    stored = KeyFilter(keys, ["company_number"]).cheaply(snapshots)
     versions = stored.select("company_number", *SNAPSHOT_ORDER)
     wanted = skew_join(versions, companies, ["company_number"], "left_semi")
     ranked = with_running(wanted, in_snapshot_order().reversed(), recency=total_count())

@@ -44,7 +44,9 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     defaults = dict(TUNING_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
