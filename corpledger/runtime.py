@@ -62,12 +62,15 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The shuffle files behind them are freed at once."""
-        before = self._spark.conf.get(_FREE_SHUFFLE_FILES)
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        was_off = self._spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
+        if was_off:
+            self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
         try:
             return _written(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
         finally:
-            self._spark.conf.set(_FREE_SHUFFLE_FILES, before)
+            # Only whoever turned it on turns it off, so jobs side by side never leave it on.
+            if was_off:
+                self._spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
