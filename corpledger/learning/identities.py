@@ -59,7 +59,7 @@ def weigh_descriptions(roles: DataFrame) -> DataFrame:
 def labelled_pairs(
     roles: DataFrame, descriptions: DataFrame, labels: DataFrame, test_from: date
 ) -> DataFrame:
-    """The descriptions ``a`` and ``b`` of each reviewed pair of roles, with its latest verdict.
+    """The descriptions ``a`` and ``b`` of each labelled pair of roles, with its latest verdict.
 
     ``held_out`` marks the verdicts from the given day on.
     """

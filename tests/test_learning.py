@@ -80,9 +80,8 @@ def test_strangers_are_rarely_merged_however_many_there_are(spark, matching, res
     for names in [*independent, ["postal_code", "locality"]]:
         drawn = known.take(chance.choices(range(known.num_rows), k=size))
         columns |= {name: drawn[name] for name in names}
-    strangers = spark.createDataFrame(pa.table(columns)).select(
-        "role_id", F.lit("director").alias("role_kind"), F.struct(known.column_names).alias("person")
-    )
+    described = F.lit("director").alias("role_kind"), F.struct(known.column_names).alias("person")
+    strangers = spark.createDataFrame(pa.table(columns)).select("role_id", *described)
     roles = strangers.unionByName(matching[0].limit(0), allowMissingColumns=True).checkpoint()
     merged = resolve_people(roles).where("cluster_size > 1").count()
     assert merged < 0.0003 * size

@@ -35,7 +35,8 @@ def test_snapshot_reports(register):
             {"company_number": TWO, "fetched_at": at(), "payload": "[]"},
         ],
     )
-    assert [row[:3] for row in report("snapshot_history")] == [(1, ONE, 1), (2, ONE, 3), (3, ONE, 2)]
+    recency = [row[:3] for row in report("snapshot_history")]
+    assert recency == [(1, ONE, 1), (2, ONE, 3), (3, ONE, 2)]
     assert report("snapshot_counts") == [(ONE, 3, 2, at(), at(days=70)), (TWO, 1, 1, at(), at())]
     assert report("status_transitions") == [
         ("active", "unknown", 1, 1, 1.0, 0.0),
@@ -72,7 +73,7 @@ def test_fetch_reports(spark, register, tmp_path):
             {"company_number": THREE, "fetched_at": at(-1, days=61)},
             {"company_number": "fresh", "fetched_at": at(days=61)},
         ],
-        change_feed=[{"published_at": at(4), "payload": B}, {"published_at": at(4)}, {"payload": B}],
+        change_feed=[{"published_at": at(n), "payload": p} for n, p in ((4, B), (4, A), (5, B))],
     )
     assert report("lost_reversions") == [(3, ONE, at(3), 2, at(1))]
     assert report("vanished_companies") == [(ONE, at(5), at(9), 2)]
@@ -198,7 +199,8 @@ def test_ownership_reports(register):
     ]
     twins = [{"company_number": n, "payload": profile(company_name="TWIN")} for n in (TWO, THREE)]
     report = register(controllers=controllers, profile_snapshots=[{}, *twins])
-    assert report("ownership_edges") == [(ONE, TWO, 2, 0.5), (TWO, THREE, 1, 0), (THREE, THREE, 1, 0)]
+    edges = report("ownership_edges")
+    assert edges == [(ONE, TWO, 2, 0.5), (TWO, THREE, 1, 0), (THREE, THREE, 1, 0)]
     assert report("unverified_propagation") == [
         (ONE, 0, ONE, False),
         (TWO, 1, ONE, True),
