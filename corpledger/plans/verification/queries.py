@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from corpledger.functions.time import add_months
-from corpledger.jobs.warehouse import build_warehouse, publish_tested, standard_models
-from corpledger.operators import linking, verification
+from corpledger.jobs.warehouse import Model, build_warehouse, publish_tested, standard_models
+from corpledger.operators import linking, timeline, verification
 from corpledger.operators.data_tests import DataTestError
 from corpledger.plans.inputs import (
     AS_OF,
@@ -31,10 +31,18 @@ def compliance_mart(
     """Each company's verification compliance, tested and then published under its date."""
     model = standard_models(as_of)["compliance_mart"]
     mart = model.build(stored_profiles(spark, data_dir), full_roster(spark, data_dir, as_of))
-    publication = publish_tested(model, mart, output_folder(spark, output_dir))
-    if publication.rows is None:
-        raise DataTestError(f"the mart failed its tests: {publication.failures}")
-    return publication.rows
+    return _published(model, mart, output_folder(spark, output_dir))
+
+
+def company_timeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each company's versions, roles and verifications in order, published sorted by company."""
+    key, inputs = timeline.TIMELINE_KEY, ["profile_snapshots", "role_records"]
+    model = Model("timeline", "marts", inputs, timeline.company_timeline, timeline.TIMELINE, key)
+    snapshots = load_table(spark, data_dir, "profile_snapshots")
+    events = model.build(snapshots, all_role_records(spark, data_dir))
+    return _published(model, events.orderBy(key), output_folder(spark, output_dir))
 
 
 def warehouse_build(
@@ -81,3 +89,10 @@ def director_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def person_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The roles that belong to one person, and whether that person is verified in another."""
     return linking.person_clusters(full_roster(spark, data_dir, as_of, linking.PERSON_COLUMNS))
+
+
+def _published(model: Model, rows: DataFrame, output_dir: str) -> DataFrame:
+    publication = publish_tested(model, rows, output_dir)
+    if publication.rows is None:
+        raise DataTestError(f"{model.name} failed its tests: {publication.failures}")
+    return publication.rows

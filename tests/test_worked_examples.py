@@ -179,6 +179,15 @@ def test_verification_reports(register):
         ("director", 3, "director", 1, 3, True),
         ("director", 4, "director", 4, 2, True),
     ]
+    assert [(row[1], row[3], row[6], row[9]) for row in report("company_timeline")[:7]] == [
+        (1, "controller", "first_seen", None),
+        (2, "controller", "verified", MAY),
+        (3, "director", "first_seen", None),
+        (4, "director", "verified", MAY),
+        (5, "director", "withdrawn", None),
+        (6, "director", "verified", late),
+        (1, "director", "first_seen", None),
+    ]
     trend = {row[0]: row[2:] for row in report("compliance_trend") if row[1] == "director"}
     assert (len(trend), trend[APRIL], trend[JUNE]) == (12, (0, 0, 0, 0, None), (4, 1, 0, 3, 0.25))
 
