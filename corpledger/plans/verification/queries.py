@@ -39,7 +39,7 @@ def company_timeline(
 ) -> DataFrame:
     """Each company's versions, roles and verifications in order, published sorted by company."""
     key, inputs = timeline.TIMELINE_KEY, ["profile_snapshots", "role_records"]
-    model = Model("timeline", "marts", inputs, timeline.company_timeline, timeline.TIMELINE, key)
+    model = Model("timeline", "mart", inputs, timeline.company_timeline, timeline.TIMELINE, key)
     snapshots = load_table(spark, data_dir, "profile_snapshots")
     events = model.build(snapshots, all_role_records(spark, data_dir))
     return _published(model, events.orderBy(key), output_folder(spark, output_dir))

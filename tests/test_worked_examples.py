@@ -226,3 +226,61 @@ def test_ownership_reports(register):
         ("unmatched", None),
         ("mends", ONE),
     ]
+
+
+def test_monitors(register):
+    answers = [{"sent_at": at(days=day)} for day in (*range(80, 88), 87, 89, 90)]
+    report = register(
+        responses=answers,
+        officers=[{"fetched_at": at(days=88)}, {"fetched_at": at(days=92)}],
+        profile_snapshots=[
+            {"fetched_at": at(), "payload": '{"type": null, "a.b": {"c": [{"d": 1}]}}'},
+            {"fetched_at": at(), "payload": "[]"},
+            {"fetched_at": at(days=61), "payload": '{"type": null}'},
+            {"fetched_at": at(-1.5, days=88), "payload": '{"type": 1}'},
+        ],
+    )
+    assert report("source_freshness") == [
+        ("controllers", None, None, "error"),
+        ("officers", at(days=88), 259_200, "warn"),
+        ("profile_snapshots", at(-1.5, days=88), 259_201, "error"),
+        ("responses", at(days=90), 86_400, "pass"),
+    ]
+    volumes = report("volume_anomalies")
+    assert volumes[7] == ("responses", date(2026, 6, 27), 2, 1.0, 0.0, "high")
+    verdicts = ["no_baseline"] * 7 + ["high", "silent", "normal", "normal"]
+    assert [row[-1] for row in volumes] == verdicts
+    assert report("payload_schema_drift") == [
+        (APRIL, r"a\.b", "object", 1, 1.0, APRIL, False),
+        (APRIL, r"a\.b.c", "array", 1, 1.0, APRIL, False),
+        (APRIL, "type", "null", 1, 1.0, APRIL, True),
+        (JUNE, "type", "null", 1, 0.5, APRIL, True),
+        (JUNE, "type", "number", 1, 0.5, JUNE, True),
+    ]
+
+
+def test_rollup_and_mistyped_keys(register):
+    report = register(
+        key_lines=[{"line_text": text} for text in (ONE, "1", " 1", "sc 12", "0 2")],
+        responses=[{"company_number": "1", "http_status": 404}],
+        profile_snapshots=[
+            {"payload": profile(type="ltd", jurisdiction="wales")},
+            {"company_number": TWO, "payload": profile(None, type="ltd")},
+            {"company_number": THREE, "payload": B},
+        ],
+        officers=[
+            {"verification": {"verified_on": MAY}},
+            {"company_number": TWO, "verification": {"due_on": MAY}},
+            {"company_number": THREE},
+        ],
+    )
+    compliant, overdue, both = (1, 1, 0, 1, 1.0), (1, 0, 1, 1, 0.0), (2, 1, 1, 2, 0.5)
+    assert report("compliance_rollup") == [
+        ("both", "unknown", "ltd", *overdue),
+        ("both", "wales", "ltd", *compliant),
+        ("company_type", "all", "ltd", *both),
+        ("jurisdiction", "unknown", "all", *overdue),
+        ("jurisdiction", "wales", "all", *compliant),
+        ("total", "all", "all", *both),
+    ]
+    assert report("mistyped_keys") == [("0 2", 1, 0, TWO), ("1", 2, 1, ONE), ("sc 12", 1, 0, None)]
