@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
+from corpledger.runtime import run_together
+
 # The most key hashes that are broadcast, at eight bytes each.
 BROADCAST_KEYS = 1_000_000
 # The hash partitions of a keyed table. Stored tables depend on this number.
@@ -90,22 +92,24 @@ class KeyFilter:
 
     The range of each key column goes into the scan, where it skips partitions and row groups.
     The batch's keys are also hashed and counted. If they are few, the hashes are broadcast and the
-    large table is filtered where it is read, without a shuffle. ``batch`` is read again each time,
-    so give a plain scan or a checkpoint.
+    large table is filtered where it is read, without a shuffle.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self._hash = F.xxhash64(*keys)
         ranged = [key for key in keys if isinstance(batch.schema[key].dataType, _RANGED)]
-        most_keys, self.buckets, *bounds = batch.agg(
+        summary = batch.agg(
             # Twice the estimate lies twenty standard errors above it.
             F.least(F.count("*"), 2 * F.approx_count_distinct(self._hash)),
             F.collect_set(bucket_of(self._hash)),
             *(F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in ranged),
-        ).first()
+        )
+        hashes = batch.select(self._hash.alias("_wanted")).distinct()
+        self._hashes, (most_keys, self.buckets, *bounds) = run_together(
+            batch.sparkSession, hashes.checkpoint, summary.first
+        )
         self.is_small = most_keys <= BROADCAST_KEYS
-        self._hashes = batch.select(self._hash.alias("_wanted")).distinct()
         self.in_range = F.lit(True)
         for key, (least, most, has_null) in zip(ranged, bounds):
             self.in_range &= F.col(key).between(least, most) | (F.isnull(key) & bool(has_null))
