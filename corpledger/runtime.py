@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from corpledger.storage.files import Location, StagingFolder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the `shared_folder`."""
@@ -41,9 +45,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This costs more than ``checkpoint()``, but later plans know the true size of the result and
     read only the columns they need, which pays off for tables that are joined repeatedly.
     """
+    if folder := _transient_folder.get():
+        return _written(rows, f"{folder}/{uuid.uuid4().hex}")
     return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` has written during it.
+
+    This is for work that stores its own results and is repeated without end, as micro-batches are.
+    """
+    folder = StagingFolder(Location(spark, shared_folder(spark)))
+    token = _transient_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _transient_folder.reset(token)
+        folder.discard()
+
+
 class Scratch:
     """Room in the shared folder for the intermediate tables of a ``with`` block.
 
@@ -79,7 +100,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 

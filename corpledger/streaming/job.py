@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from corpledger.runtime import transient_tables
 from corpledger.storage.tables import DerivedTable, KeyedTable
 
 
@@ -54,7 +55,8 @@ class StreamJob:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # State advances only as a batch is read, so read it exactly once, even on a replay that
         # the tables are going to ignore.
-        self.merge(batch.checkpoint(), batch_id + 1)
+        with transient_tables(batch.sparkSession):
+            self.merge(batch.checkpoint(), batch_id + 1)
 
 
 def upsert_job(updates: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
