@@ -35,6 +35,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingestion or micro-batch generates more classes than the 100 kept by default, and the
+    # next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
