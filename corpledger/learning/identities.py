@@ -126,7 +126,6 @@ def resolve_people(
     people = with_group_totals(
         linked.drop("person").withColumn("component", F.coalesce("component", "node")),
         ["component"],
-        ROLE_KEY,
         first=first_role(),
         cluster_size=total_count(),
     )

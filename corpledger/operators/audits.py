@@ -40,8 +40,7 @@ def audit_retry_waits(responses: DataFrame, policy: FetchPolicy = DEFAULT_POLICY
         is_retriable(status).alias("retriable"),
         F.when(status.isNotNull() & is_retriable(status), retry_after).alias("retry_after"),
     )
-    block = F.struct("attempt", F.shiftright("response_id", 14))
-    in_attempt_order = Ordering(["request_id"], ["attempt", "response_id"], lambda _: block)
+    in_attempt_order = Ordering(["request_id"], ["attempt", "response_id"])
     retried = with_next(attempts, in_attempt_order, retried_at="sent_at").where(
         F.col("retriable") & F.isnotnull("retried_at")
     )
@@ -126,9 +125,8 @@ def audit_shared_credentials(responses: DataFrame) -> DataFrame:
         .withColumn("sent_at", F.expr("if(sign < 0, overlap_start, overlap_end)"))
     )
     attempts = distinct_attempts(responses, *run, "sent_at").withColumn("sign", F.lit(0))
-    timeline = with_running(
-        union_all(attempts, marks), by_time(run, "sent_at", "sign"), so_far=total_count(sign == 0)
-    )
+    in_order = by_time(run, "sent_at", "sign", "response_id", "run_a", "run_b")
+    timeline = with_running(union_all(attempts, marks), in_order, so_far=total_count(sign == 0))
     return (
         timeline.where(sign != 0)
         .groupBy(overlaps.columns)
@@ -156,7 +154,7 @@ def audit_unlogged_usage(responses: DataFrame, policy: FetchPolicy = DEFAULT_POL
         "logged",
         keys=["credential_id"],
         micros=F.col("at"),
-        ties=[window_end.asc_nulls_first()],
+        ties=["window_end", "response_id"],
         width=policy.window_micros,
         weight=window_end.isNull().cast("int"),
     )

@@ -29,7 +29,7 @@ def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
 def feed_gaps(feed: DataFrame) -> DataFrame:
     """The ranges of timepoints that each shard has skipped, and when they must have happened."""
     events = feed.groupBy(EVENT_KEY).agg(F.min("published_at").alias("published_before"))
-    in_sequence = Ordering(["shard"], ["timepoint"], lambda _: F.shiftright("timepoint", 12))
+    in_sequence = Ordering(["shard"], ["timepoint"])
     this, following = F.col("timepoint"), F.col("following")
     return (
         with_next(events, in_sequence, following=this, published_after="published_before")

@@ -61,9 +61,7 @@ def lost_reversions(responses: DataFrame) -> DataFrame:
     """
     seen = _with_previous_content(observations(responses, "payload_hash"))
     changes = seen.where(~F.col("payload_hash").eqNullSafe(F.col("previous_hash")))
-    dated = with_group_totals(
-        changes, CONTENT_KEY, ["response_id"], first=total_min(F.struct(*FETCH_ORDER))
-    )
+    dated = with_group_totals(changes, CONTENT_KEY, first=total_min(F.struct(*FETCH_ORDER)))
     return dated.where(F.col("first.response_id") != F.col("response_id")).select(
         "response_id",
         "company_number",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpledger.functions.canonical import leaf_values
 from corpledger.functions.documents import as_date, as_text, nested, with_column_once
-from corpledger.functions.time import DAY, HOUR, micros_between, month_of
+from corpledger.functions.time import DAY, micros_between, month_of
 from corpledger.operators.contracts import valid_profiles
 from corpledger.operators.grouping import latest, skew_join
 from corpledger.operators.ordered import (
@@ -107,7 +107,7 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("moves"), F.count_distinct("company_number").alias("companies")
     )
     departures = moves.groupBy("from_status").agg(F.count("*").alias("departures"))
-    stays = counts.join(exact_median(moves, pair, "stay", block_width=HOUR), pair)
+    stays = counts.join(exact_median(moves, pair, "stay"), pair)
     return skew_join(stays, departures, ["from_status"], "inner").select(
         *pair,
         "moves",

@@ -40,7 +40,7 @@ def person_clusters(roles: DataFrame) -> DataFrame:
         .withColumn("nameless", F.when(F.isnull("name"), F.struct(*ROLE_KEY)))
     )
     anchored = with_group_totals(
-        named, ["name", "nameless"], ROLE_KEY, node=total_min("person_id")
+        named, ["name", "nameless"], node=total_min("person_id")
     ).checkpoint()
     aliases = anchored.where(F.col("person_id") != F.col("node")).select("person_id", "node")
     people = connected_components(aliases.toDF("src", "dst"))
@@ -50,7 +50,6 @@ def person_clusters(roles: DataFrame) -> DataFrame:
     clustered = with_group_totals(
         skew_join(anchored, people, ["node"], "left").withColumn("cluster", cluster),
         ["cluster"],
-        ROLE_KEY,
         first=first_role(),
         cluster_size=total_count(),
         verified=total_count(is_verified()),

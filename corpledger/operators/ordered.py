@@ -1,10 +1,9 @@
 """Window functions for groups that are too large for one task.
 
 An ordinary window sends a whole group to one task, and here one company or credential can be a
-third of a table. These functions cut each group's sequence into blocks, usually of time, and first
-work inside the blocks. Only one or two rows per block then meet to pass values from block to
-block. No window holds more than one block of a group, or two rows for each of its blocks. The
-input is read once and never joined with itself.
+third of a table, even at a single instant. These functions cut the groups into blocks at sampled
+rows, so a large group gets many blocks and nearly every small one stays whole. The rows are saved
+and then shuffled once. All that passes from block to block is one summary row for each.
 """
 
 from __future__ import annotations
@@ -12,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpledger.functions.time import DAY, MINUTE, floor_to
-from corpledger.operators.grouping import shuffle_partitions, skew_join
+from corpledger.operators.grouping import shuffle_partitions, skew_join, union_all
+from corpledger.runtime import materialize
 
-_SALTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -27,37 +26,23 @@ class Ordering:
 
     Attributes:
         keys: The columns that make a group.
-        order: The columns that order its rows. To speak of neighbours, they must leave no ties.
-        block: Given the number of shuffle partitions, a non-null expression that never decreases
-            along ``order``. It affects only how the work is spread.
+        order: The columns that order its rows. Rows that tie in all of them share a block, and
+            have no defined neighbours.
         descending: Whether the sequence runs backwards.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Callable[[int], Column]
     descending: bool = False
 
     def reversed(self) -> Ordering:
         """The same sequence, walked from its other end."""
         return replace(self, descending=not self.descending)
 
-    def within(self, part: str) -> WindowSpec:
-        """This order over the rows of a group that agree in the column ``part``."""
-        direction = F.desc if self.descending else F.asc
-        return Window.partitionBy(*self.keys, part).orderBy(*map(direction, self.order))
-
 
 def by_time(keys: Sequence[str], time: str, *ties: str) -> Ordering:
-    """Order each group by the timestamp ``time``, then by ``ties``.
-
-    A day is cut into one block per shuffle partition, down to blocks of a minute.
-    """
-
-    def block(partitions: int) -> Column:
-        return floor_to(F.unix_micros(time), max(DAY // partitions, MINUTE))
-
-    return Ordering(keys, [time, *ties], block)
+    """Order each group by the timestamp ``time``, then by ``ties``."""
+    return Ordering(keys, [time, *ties])
 
 
 @dataclass(frozen=True)
@@ -67,19 +52,17 @@ class Total:
     Attributes:
         value: What is aggregated.
         aggregate: The aggregate function; it is applied to the parts' results as well.
-        combine: Joins the result for later rows with that for earlier ones; either may be null.
         include_current: Whether a running total covers the row it stands on.
     """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
     include_current: bool = True
 
 
 def total_sum(value: Column | str) -> Total:
-    """The sum of ``value``; 0 over no rows."""
-    return Total(value, F.sum, lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier))
+    """The sum of ``value``, in which a null counts as 0."""
+    return Total(F.zeroifnull(value), F.sum)
 
 
 def total_count(condition: Column | None = None) -> Total:
@@ -89,33 +72,24 @@ def total_count(condition: Column | None = None) -> Total:
 
 def total_min(value: Column | str) -> Total:
     """The least non-null ``value``."""
-    return Total(value, F.min, F.least)
+    return Total(value, F.min)
 
 
 def total_max(value: Column | str, include_current: bool = True) -> Total:
     """The greatest non-null ``value``."""
-    return Total(value, F.max, F.greatest, include_current)
+    return Total(value, F.max, include_current)
 
 
-def last_known(value: Column | str) -> Total:
-    """The most recent non-null ``value``."""
-    return Total(value, lambda column: F.last(column, ignorenulls=True), F.coalesce)
+def last_known(value: Column | str, include_current: bool = True) -> Total:
+    """The most recent non-null ``value``, for `with_running` only."""
+    return Total(value, _last_non_null, include_current)
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, **values: Column | str) -> DataFrame:
     """Add ``values`` as the preceding row of the group has them; null on its first row."""
-    inside, across = ordering.within("_block"), ordering.within("_lane")
     value = F.named_struct(*(part for name in values for part in (F.lit(name), values[name])))
-    before = F.lag("_value").over(inside)
-    is_interior = before.isNotNull() & F.lead("_block").over(inside).isNotNull()
-    return (
-        _in_blocks(rows, ordering)
-        .withColumn("_value", value)
-        # The first and last rows of all blocks share the null lane; the others stay apart.
-        .withColumns({"_before": before, "_lane": F.when(is_interior, F.col("_block"))})
-        .withColumn("_before", F.coalesce("_before", F.lag("_value").over(across)))
-        .select(*rows.columns, "_before.*")
-    )
+    compared = with_running(rows, ordering, _before=last_known(value, include_current=False))
+    return compared.select(*rows.columns, "_before.*")
 
 
 def with_next(rows: DataFrame, ordering: Ordering, **values: Column | str) -> DataFrame:
@@ -124,19 +98,39 @@ def with_next(rows: DataFrame, ordering: Ordering, **values: Column | str) -> Da
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **totals: Total) -> DataFrame:
-    """Add ``totals`` over each group's rows from its first up to the current one."""
-    return _with_totals(rows, ordering, totals, running=True)
-
+    """Add ``totals`` over each group's rows from its first up to the current one.
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **totals: Total
-) -> DataFrame:
-    """Add ``totals`` over the whole group to each of its rows, salting groups by ``row_id``."""
-
-    def salt(partitions: int) -> Column:
-        return F.pmod(F.xxhash64(*row_id), F.lit(_SALTS_PER_PARTITION * partitions))
+    Each block of a group that was cut is led by an extra row that stands for all blocks before it.
+    """
+    keys, place, first = ordering.keys, F.struct(*ordering.order), Window.unboundedPreceding
+    direction, last_by = (F.desc, F.min_by) if ordering.descending else (F.asc, F.max_by)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(direction("_block")).rowsBetween(first, -1)
+    inside = Window.partitionBy(*keys, "_block").orderBy("_own", *map(direction, ordering.order))
 
-    return _with_totals(rows, Ordering(keys, row_id, salt), totals, running=False)
+    values, summaries, carried, results = {"_own": F.lit(True)}, [], {"_own": F.lit(False)}, []
+    for name, total in totals.items():
+        value = f"_value_{name}"
+        values[value] = F.col(total.value) if isinstance(total.value, str) else total.value
+        if total.aggregate is _last_non_null:
+            summaries.append(last_by(value, F.when(F.isnotnull(value), place)).alias(value))
+        else:
+            summaries.append(total.aggregate(value).alias(value))
+        carried[value] = total.aggregate(value).over(earlier_blocks)
+        so_far = inside.rowsBetween(first, 0 if total.include_current else -1)
+        results.append(total.aggregate(value).over(so_far).alias(name))
+
+    blocks = _in_blocks(rows, ordering).withColumns(values)
+    leads = blocks.where("_is_cut").groupBy(*keys, "_block").agg(*summaries).withColumns(carried)
+    totalled = union_all(blocks, leads).select("_own", *rows.columns, *results)
+    return totalled.where("_own").drop("_own")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
+    """Add ``totals`` over the whole group to each of its rows. Null keys make a group too."""
+    saved = materialize(rows).withColumn("_group", F.struct(*keys))
+    results = (total.aggregate(total.value).alias(name) for name, total in totals.items())
+    groups = saved.groupBy("_group").agg(*results)
+    return skew_join(saved, groups, ["_group"], "left").drop("_group")
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
@@ -156,47 +150,46 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -
     return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, number.alias(name))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of a non-null integer ``value`` for each group with non-null keys.
 
     Spark's own median keeps all distinct values of a group in one task's memory.
     """
     tally = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    ordering = Ordering(keys, [value], lambda _: floor_to(F.col(value), block_width))
-    ranked = with_running(tally, ordering, _up_to=total_sum("_ties"))
+    ranked = with_running(tally, Ordering(keys, [value]), _up_to=total_sum("_ties"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     holds_middle = F.expr("_size BETWEEN 2 * (_up_to - _ties) AND 2 * _up_to")
     middle = skew_join(ranked, sizes, keys, "inner").where(holds_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
+def _last_non_null(value: Column | str) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
 def _in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    blocks = rows.withColumn("_block", ordering.block(shuffle_partitions(rows)))
-    # Stated outright, because a window would also accept input partitioned by the keys alone.
-    return blocks.repartition(*ordering.keys, "_block")
-
-
-def _with_totals(
-    rows: DataFrame, ordering: Ordering, totals: dict[str, Total], running: bool
-) -> DataFrame:
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    inside, across = ordering.within("_block"), ordering.within("_lane")
-    whole_block = inside.rowsBetween(first, last)
-    other_blocks = across.rowsBetween(first, -1 if running else last)
-
-    # The first row of each block takes the block's total to the null lane, learns there what
-    # the other blocks add up to, and brings that back to its own.
-    local = {"_lane": F.when(F.row_number().over(inside) > 1, F.col("_block"))}
-    carried, results = {}, []
-    for name, total in totals.items():
-        own, carry = f"_own_{name}", f"_carry_{name}"
-        local[carry] = total.aggregate(total.value).over(whole_block)
-        carried[carry] = F.when(F.isnull("_lane"), total.aggregate(carry).over(other_blocks))
-        result = F.first(carry, ignorenulls=True).over(whole_block)
-        if running:
-            so_far = inside.rowsBetween(first, 0 if total.include_current else -1)
-            local[own] = total.aggregate(total.value).over(so_far)
-            result = total.combine(F.col(own), result)
-        results.append(result.alias(name))
-    blocks = _in_blocks(rows, ordering).withColumns(local)
-    return blocks.withColumns(carried).select(*rows.columns, *results)
+    """Save ``rows`` and add whether their group ``_is_cut``, and their ``_block`` in it.
+
+    The cuts are rows picked by their hash, so every reading and every retry finds the same. They
+    are broadcast, and their number is bounded by the shuffle partitions, not by the data.
+    """
+    place = F.struct(*ordering.order)
+    saved = materialize(rows.withColumn("_group", F.xxhash64(F.lit(0), *ordering.keys)))
+    wanted = _CUTS_PER_PARTITION * shuffle_partitions(rows)
+    is_cut = F.pmod(F.xxhash64("_group", place), F.lit(saved.count() // wanted + 1)) == 0
+    picked = saved.where(is_cut).select("_group", place.alias("cut"))
+    cuts = (
+        picked.orderBy(F.xxhash64("cut"), "_group", "cut")
+        .limit(2 * wanted - 1)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+    )
+
+    # A row's block is the number of its group's cuts up to it, found by bisection.
+    blocks = saved.join(F.broadcast(cuts), "_group", "left").withColumn("_block", F.lit(0))
+    block = F.col("_block")
+    for bit in reversed(range((2 * wanted - 1).bit_length())):
+        further = block + (1 << bit)
+        has_passed = F.try_element_at("_cuts", further) <= place
+        blocks = blocks.withColumn("_block", F.when(has_passed, further).otherwise(block))
+    return blocks.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))

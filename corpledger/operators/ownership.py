@@ -55,10 +55,40 @@ def ownership_edges(controllers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def control_facts(controllers: DataFrame, as_of: date) -> DataFrame:
+    """What the latest record of each statement means on ``as_of``, for a table or a stream.
+
+    It links its company to a ``parent_number``, names an ``unverified`` individual, or neither.
+    """
+    day = F.lit(as_of)
+    kind = F.when(is_active(day), F.col("controller_kind"))
+    parent = F.when(kind == "corporate", normal_company_number("registration_number"))
+    verified = F.coalesce(F.col("verification.verified_on") <= day, F.lit(False))
+    records = controllers.select(
+        "control_id",
+        *RECORD_ORDER,
+        "company_number",
+        parent.alias("parent_number"),
+        (kind.eqNullSafe("individual") & ~verified).alias("unverified"),
+    )
+    return latest(records, ["control_id"], RECORD_ORDER).drop(*RECORD_ORDER)
+
+
 def unverified_propagation(edges: DataFrame, controllers: DataFrame) -> DataFrame:
-    """Every company at or below one that has an unverified controller on the given roster.
+    """Every company at or below one that has an unverified controller on the given roster."""
+    return spread_exposure(edges, as_sources(controllers.where(~is_verified())))
 
-    Each gets its nearest such source and the ``depth`` below it. ``inherited`` says whether any
+
+def as_sources(rows: DataFrame) -> DataFrame:
+    """The companies of ``rows``, each exposed by itself at ``depth`` 0."""
+    own = {"depth": F.lit(0), "source_number": F.col("company_number")}
+    return rows.select("company_number").distinct().withColumns(own)
+
+
+def spread_exposure(edges: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Every company at or below the ``exposed``, which have a ``depth`` and a ``source_number``.
+
+    Each gets its nearest source and the ``depth`` below it. ``inherited`` says whether any
     source other than the company itself reaches it, which the least and greatest source reveal.
     """
 
@@ -70,18 +100,23 @@ def unverified_propagation(edges: DataFrame, controllers: DataFrame) -> DataFram
         nearest, least, greatest = F.min(value.nearest), F.min(value.least), F.max(value.greatest)
         return reach(nearest.depth, nearest.source_number, least, greatest)
 
-    node, value = F.col("node"), F.col("value")
-    sources = _nodes(controllers.where(~is_verified()))
-    start = sources.withColumn("value", reach(F.lit(0), node, node, node))
+    node, value, source = F.col("node"), F.col("value"), F.col("source_number")
+    start = exposed.select("company_number", reach(F.col("depth"), source, source, source))
     depth = value.nearest.depth + F.col("weight")
     sent = reach(depth, value.nearest.source_number, value.least, value.greatest)
-    return propagate(start, _steps(edges), merge, sent).select(
+    return propagate(start.toDF("node", "value"), _steps(edges), merge, sent).select(
         node.alias("company_number"),
         "value.nearest.*",
         ((value.least != node) | (value.greatest != node)).alias("inherited"),
     )
 
 
+def with_subsidiaries(companies: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``company_number`` of ``companies`` and of all that they own, at any depth."""
+    reached = propagate(_nodes(companies).withColumn("value", F.lit(0)), _steps(edges), F.min)
+    return reached.select(F.col("node").alias("company_number"))
+
+
 def exposure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The companies that are in only one of two results of `unverified_propagation`."""
     return union_all(
@@ -111,9 +146,7 @@ def ultimate_controllers(edges: DataFrame, controllers: DataFrame) -> DataFrame:
 def ownership_cycles(edges: DataFrame) -> DataFrame:
     """The companies that end up owning themselves, with the ring they are part of."""
     arcs = materialize(_arcs(edges))
-    rings = with_group_totals(
-        cyclic_components(arcs), ["component"], ["node"], ring_size=total_count()
-    )
+    rings = with_group_totals(cyclic_components(arcs), ["component"], ring_size=total_count())
     loops = arcs.where(F.col("src") == F.col("dst")).toDF("node", "itself")
     return rings.join(loops, "node", "left").select(
         F.col("node").alias("company_number"),
@@ -142,7 +175,6 @@ def corporate_groups(edges: DataFrame, roles: DataFrame) -> DataFrame:
     groups = with_group_totals(
         members,
         ["component"],
-        ["node"],
         group_id=total_min("node"),
         group_size=total_count(),
         group_roles=total_sum("roles"),

@@ -152,8 +152,6 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
 
 def _with_first_of_content(snapshots: DataFrame) -> DataFrame:
     """Add ``first_id``: the earliest snapshot with this content, or its own id without a hash."""
-    grouped = with_group_totals(
-        snapshots, CONTENT_KEY, ["snapshot_id"], first=total_min(F.struct(*SNAPSHOT_ORDER))
-    )
+    grouped = with_group_totals(snapshots, CONTENT_KEY, first=total_min(F.struct(*SNAPSHOT_ORDER)))
     first_id = F.nvl2("payload_hash", "first.snapshot_id", "snapshot_id")
     return grouped.withColumn("first_id", first_id).drop("first")

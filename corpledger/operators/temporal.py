@@ -6,12 +6,18 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.functions.time import floor_to
 from corpledger.operators.grouping import fan_out, never_broadcast, union_all
-from corpledger.operators.ordered import by_time, last_known, total_count, with_running
+from corpledger.operators.ordered import (
+    Ordering,
+    by_time,
+    last_known,
+    total_count,
+    total_sum,
+    with_running,
+)
 
 _PARTNERS_PER_TILE = 256
 
@@ -35,6 +41,8 @@ def as_of_join(
         forward: Take the first right row at or after the time instead.
     """
     right_time, *ties = right_order
+    # Left rows of one instant need no order, but with one they can be cut into blocks.
+    lookups = left.withColumns({"_time": F.col(left_time), "_salt": F.xxhash64(*left.columns)})
     timeline = union_all(
         right.select(
             *keys,
@@ -43,9 +51,9 @@ def as_of_join(
             F.struct(*ties).alias("_tie"),
             F.struct(*(name for name in right.columns if name not in keys)).alias("_right"),
         ),
-        left.withColumns({"_time": F.col(left_time), "_side": F.lit(-1 if forward else 1)}),
+        lookups.withColumn("_side", F.lit(-1 if forward else 1)),
     )
-    ordering = by_time(keys, "_time", "_side", "_tie")
+    ordering = by_time(keys, "_time", "_side", "_tie", "_salt")
     filled = with_running(
         timeline, ordering.reversed() if forward else ordering, match=last_known("_right")
     )
@@ -57,29 +65,22 @@ def with_trailing_sum(
     name: str,
     keys: Sequence[str],
     micros: Column,
-    ties: Sequence[Column | str],
+    ties: Sequence[str],
     width: int,
     weight: Column,
 ) -> DataFrame:
     """Sum ``weight`` over each row and those before it that are less than ``width`` older.
 
-    Every row enters the sum at its time and leaves it ``width`` microseconds later. Cut into
-    slots of that width, the rows that leave during a slot are exactly those still counted when it
-    begins, so each slot is a self-contained running sum. A sliding range frame would instead add
-    up the whole window again for every row.
+    Every row enters a running sum at its time and leaves it ``width`` microseconds later. A sliding
+    range frame would instead add up the whole window again for every row.
     """
     moves = rows.withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
     enters = F.col("_enters")
     at = F.when(enters, micros).otherwise(micros + width)
-    moves = moves.withColumns({"_at": at, "_slot": floor_to(at, width)}).repartition(*keys, "_slot")
-    slot = Window.partitionBy(*keys, "_slot").orderBy("_at", "_enters", *ties)
-    at_start = F.sum(F.when(enters, 0).otherwise(weight)).over(
-        slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    since_start = F.sum(F.when(enters, weight).otherwise(-weight)).over(
-        slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return moves.withColumn(name, at_start + since_start).where(enters).select(*rows.columns, name)
+    moves = moves.withColumns({"_at": at, "_tie": F.struct(*ties)})
+    change = total_sum(F.when(enters, weight).otherwise(-weight))
+    summed = with_running(moves, Ordering(keys, ["_at", "_enters", "_tie"]), **{name: change})
+    return summed.where(enters).select(*rows.columns, name)
 
 
 def overlapping_spans(

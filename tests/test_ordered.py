@@ -69,9 +69,29 @@ def test_running_totals(rows):
     assert rows_of(totals) == rows_of(expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 100])
+def test_few_cuts_or_one_at_every_row_give_the_same(rows, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    backwards = ordered.Ordering(["key"], ["value", "id"]).reversed()
+    window = Window.partitionBy("key").orderBy(F.desc("value"), F.desc("id"))
+    totals = ordered.with_running(rows, backwards, a=total_count(), b=last_known("value"))
+    expected = rows.select("*", F.row_number().over(window), F.last("value", True).over(window))
+    assert rows_of(totals) == rows_of(expected)
+
+
+def test_repeated_rows_no_keys_and_no_rows(rows):
+    def numbers(table):
+        numbered = ordered.with_running(table, by_time([], "time"), n=total_count())
+        return rows_of(numbered, "n", "time")
+
+    times = [time for (time,) in rows_of(rows.union(rows), "time")]
+    assert numbers(rows.union(rows)) == list(enumerate(times, 1))
+    assert numbers(rows.limit(0)) == []
+
+
 def test_group_totals(rows):
     group = Window.partitionBy("key")
-    totals = ordered.with_group_totals(rows, ["key"], ["id"], a=total_count(), b=total_min("value"))
+    totals = ordered.with_group_totals(rows, ["key"], a=total_count(), b=total_min("value"))
     expected = rows.select("*", F.count("*").over(group), F.min("value").over(group))
     assert rows_of(totals) == rows_of(expected)
 
@@ -85,7 +105,7 @@ def test_row_numbers_across_several_ranges(spark, rows, settings):
 
 def test_exact_medians(spark):
     data = [row for row in events(2) if row[3] is not None]
-    medians = ordered.exact_median(frame(spark, SCHEMA, *data), ["key"], "value", block_width=7)
+    medians = ordered.exact_median(frame(spark, SCHEMA, *data), ["key"], "value")
     assert rows_of(medians) == [
         (key, statistics.median(row[3] for row in data if row[1] == key))
         for key in sorted({row[1] for row in data})

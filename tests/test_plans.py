@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpledger.operators import ordered, search
+from corpledger.operators import ordered, search, temporal
 from corpledger.operators.batches import listed_requests
 from corpledger.operators.grouping import skew_join
 from corpledger.operators.snapshots import snapshot_history
 from corpledger.plans.catalog import all_queries
+from corpledger.runtime import materialize
 from tests.support import data_dir, frame, profile, raw
 
 
@@ -30,9 +31,21 @@ def shuffled_with(rows, column):
 
 
 @pytest.fixture
-def query_plan(spark, settings):
+def query_plan(spark, settings, monkeypatch):
+    """The plan of a query, after those of the inputs that its windows save."""
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    return lambda name: plan_of(all_queries()[name](spark, data_dir("sf0.001")))
+    saved = []
+
+    def save(rows):
+        saved.append(rows)
+        return materialize(rows)
+
+    def plans(name):
+        result = all_queries()[name](spark, data_dir("sf0.001"))
+        return "\n".join(map(plan_of, [*saved, result]))
+
+    monkeypatch.setattr(ordered, "materialize", save)
+    return plans
 
 
 @pytest.fixture
@@ -64,15 +77,34 @@ def test_only_served_profiles_are_read_and_digested_once_in_batches(query_plan):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
-def test_no_window_is_partitioned_by_the_key_alone(lopsided, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def numbered(rows):
     ordering = ordered.by_time(["key"], "time", "id")
-    numbered = ordered.with_running(lopsided.repartition("key"), ordering, n=ordered.total_count())
-    plan = re.sub(r"#\d+L?", "", plan_of(numbered))
-    *own, inherited = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
-    assert (own, inherited) == (["key, _block", "key, _lane", "key, _block"], "key")
-    tasks = numbered.where("n > 0").groupBy(F.spark_partition_id()).count()
-    assert tasks.agg(F.max("count")).first()[0] < 90_000 / 5
+    return ordered.with_running(rows, ordering, n=ordered.total_count())
+
+
+def recent_rows(rows):
+    return temporal.with_trailing_sum(
+        rows, "n", ["key"], F.unix_micros("time"), ["id"], width=10**8, weight=F.lit(1)
+    )
+
+
+def looked_up(rows):
+    timeline = rows.where("id < 5000")
+    matched = temporal.as_of_join(rows, timeline, ["key"], "time", ["time", "id"])
+    return matched.withColumn("n", F.zeroifnull("match.id") + 1)
+
+
+@pytest.mark.parametrize("time", ["time", "timestamp_seconds(0)"])
+@pytest.mark.parametrize("window", [numbered, recent_rows, looked_up])
+def test_a_hot_key_spreads_over_tasks_even_at_one_instant(lopsided, settings, window, time):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = window(lopsided.withColumn("time", F.expr(time)).repartition("key")).where("n > 0")
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 5
+
+
+def test_a_window_shuffles_each_row_once_and_a_few_summaries(lopsided):
+    assert 90_000 < shuffled_with(numbered(lopsided), "key") < 91_000
 
 
 def test_the_hot_key_of_a_join_with_an_aggregate_is_split(lopsided, settings):
