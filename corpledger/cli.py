@@ -41,6 +41,7 @@ STREAMS = {
     "run_progress": (requests.run_progress, ["responses"]),
     "quota_usage": (requests.quota_usage, ["responses"]),
     "live_compliance": (compliance.live_compliance, ["officers", "controllers"]),
+    "live_exposure": (compliance.live_exposure, ["controllers"]),
 }
 
 

@@ -16,7 +16,7 @@ from corpledger.plans.inputs import AS_OF, history_table, output_folder
 from corpledger.sources.raw import load_table
 from corpledger.storage.snapshot_table import HISTORY_VERSION
 from corpledger.streaming import feed, requests
-from corpledger.streaming.compliance import live_compliance
+from corpledger.streaming.compliance import live_compliance, live_exposure
 from corpledger.streaming.job import StreamJob
 from corpledger.streaming.replay import Replay, run_replay
 
@@ -97,6 +97,13 @@ def stream_compliance(
     return _replay(spark, data_dir, output_dir, job, "officers", "controllers")
 
 
+def stream_unverified_propagation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The companies under an unverified controller, kept current as statements arrive."""
+    return _replay(spark, data_dir, output_dir, partial(live_exposure, as_of=as_of), "controllers")
+
+
 def _replay(
     spark: SparkSession,
     data_dir: str,

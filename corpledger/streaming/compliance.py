@@ -1,4 +1,4 @@
-"""The streaming job over officer and controller records."""
+"""The streaming jobs over officer and controller records."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpledger.jobs.exposure import ExposureTable
+from corpledger.operators.ownership import control_facts
 from corpledger.operators.verification import (
     ROLE_KEY,
     company_compliance,
@@ -29,3 +31,9 @@ def live_compliance(
         group=["company_number"],
         derive=lambda roles: company_compliance(serving(roles, F.lit(as_of))),
     )
+
+
+def live_exposure(controllers: DataFrame, output_dir: str, as_of: date) -> StreamJob:
+    """Keep the companies at or below an unverified controller current, and clear them again."""
+    table = ExposureTable(controllers.sparkSession, output_dir)
+    return StreamJob(control_facts(controllers, as_of), output_dir, table.merge, table.read)

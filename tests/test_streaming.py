@@ -11,7 +11,7 @@ from corpledger.sources.raw import read_stream
 from corpledger.sources.schemas import RAW_TABLES
 from corpledger.storage.tables import Table
 from corpledger.streaming import feed, requests
-from corpledger.streaming.compliance import live_compliance
+from corpledger.streaming.compliance import live_compliance, live_exposure
 from tests.support import at, profile, raw, rows_of
 
 
@@ -109,6 +109,23 @@ def test_a_company_leaves_the_table_with_its_last_role(feeder):
     assert stream.after(officers=[serving]).count() == 0
 
 
+def test_a_ring_is_cleared_with_its_source_and_a_late_record_changes_nothing(feeder):
+    stream = feeder(partial(live_exposure, as_of=date(2026, 7, 1)), "controllers")
+    unverified = {"control_id": 100, "company_number": "00000001", "fetched_at": at(5)}
+    verified = {**unverified, "fetched_at": at(9), "verification": {"verified_on": at().date()}}
+    links = [
+        {"controller_kind": "corporate", "registration_number": parent, "company_number": owned}
+        for parent, owned in [("1", "00000002"), ("2", "00000003"), (" 3", "00000002")]
+    ]
+    assert rows_of(stream.after(controllers=[unverified, *links])) == [
+        ("00000001", 0, "00000001", False),
+        ("00000002", 1, "00000001", True),
+        ("00000003", 2, "00000001", True),
+    ]
+    assert stream.after(controllers=[verified]).count() == 0
+    assert stream.after(controllers=[unverified]).count() == 0
+
+
 @pytest.mark.parametrize("crash_after_writing", [False, True])
 def test_a_crash_in_a_batch_loses_and_repeats_nothing(feeder, crash_after_writing):
     def crash(batch, version):
