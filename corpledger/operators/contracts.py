@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -37,10 +37,12 @@ class Member:
     is_date: bool = False
     alias: str | None = None
 
+    @cache
     def value(self) -> Column:
         """The member's typed value in the column ``document``; null if it has none."""
         return (as_date if self.is_date else as_text)(self._raw())
 
+    @cache
     def passes(self) -> Column:
         """True if the member of the column ``document`` is acceptable; never null."""
         fits = self.value().isNotNull() if self.is_date else is_text(self._raw())
@@ -55,6 +57,7 @@ class Contract:
     """The members that a kind of document is checked for.
 
     Its methods read the column ``document``, as `with_document` adds it for the contract's `names`.
+    Their expressions take hundreds of calls into the JVM to build, so each is built only once.
     """
 
     members: tuple[Member, ...]
@@ -69,10 +72,12 @@ class Contract:
         """The names of the typed fields."""
         return [member.alias or member.name for member in self.members]
 
+    @cache
     def holds(self) -> Column:
         """True if there is a document and all its members pass."""
         return reduce(and_, (member.passes() for member in self.members), F.isnotnull("document"))
 
+    @cache
     def violations(self) -> Column:
         """The failing members, alphabetical and joined with commas, or ``not_object``."""
         members = sorted(self.members, key=lambda member: member.name)

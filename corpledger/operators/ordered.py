@@ -173,23 +173,23 @@ def _in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
     The cuts are rows picked by their hash, so every reading and every retry finds the same. They
     are broadcast, and their number is bounded by the shuffle partitions, not by the data.
     """
-    place = F.struct(*ordering.order)
     saved = materialize(rows.withColumn("_group", F.xxhash64(F.lit(0), *ordering.keys)))
+    placed = saved.withColumns({"_place": F.struct(*ordering.order), "_block": F.lit(0)})
     wanted = _CUTS_PER_PARTITION * shuffle_partitions(rows)
-    is_cut = F.pmod(F.xxhash64("_group", place), F.lit(saved.count() // wanted + 1)) == 0
-    picked = saved.where(is_cut).select("_group", place.alias("cut"))
+    most_cuts, stride = 2 * wanted - 1, saved.count() // wanted + 1
     cuts = (
-        picked.orderBy(F.xxhash64("cut"), "_group", "cut")
-        .limit(2 * wanted - 1)
+        placed.selectExpr("xxhash64(_group, _place) AS lot", "_group", "_place")
+        .where(f"lot % {stride} = 0")
+        .orderBy("lot", "_group", "_place")
+        .limit(most_cuts)
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
     )
 
     # A row's block is the number of its group's cuts up to it, found by bisection.
-    blocks = saved.join(F.broadcast(cuts), "_group", "left").withColumn("_block", F.lit(0))
-    block = F.col("_block")
-    for bit in reversed(range((2 * wanted - 1).bit_length())):
-        further = block + (1 << bit)
-        has_passed = F.try_element_at("_cuts", further) <= place
-        blocks = blocks.withColumn("_block", F.when(has_passed, further).otherwise(block))
+    blocks = placed.join(F.broadcast(cuts), "_group", "left")
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"_block + {1 << bit}"
+        step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _block)"
+        blocks = blocks.withColumn("_block", F.expr(step))
     return blocks.select(*rows.columns, "_block", F.isnotnull("_cuts").alias("_is_cut"))
