@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from corpledger.operators.grouping import KeyFilter, skew_join, union_all
 from corpledger.operators.ownership import as_sources, spread_exposure, with_subsidiaries
 from corpledger.runtime import materialize
-from corpledger.storage.tables import KeyedTable
+from corpledger.storage.tables import LiveTable
 
 # So many levels are walked one by one, shuffling only the links in reach. Whatever lies deeper is
 # found by doubling over all links, which takes few passes however long a chain is.
@@ -31,8 +31,8 @@ class ExposureTable:
     def __init__(self, spark: SparkSession, output_dir: str):
         facts, exposure = StructType.fromDDL(_FACTS), StructType.fromDDL(_EXPOSURE)
         link = _COMPANY + _PARENT
-        self._facts = KeyedTable(spark, f"{output_dir}/facts", facts, ["control_id"], link)
-        self._rows = KeyedTable(spark, f"{output_dir}/table", exposure, _COMPANY)
+        self._facts = LiveTable(spark, f"{output_dir}/facts", facts, ["control_id"], link)
+        self._rows = LiveTable(spark, f"{output_dir}/table", exposure, _COMPANY)
 
     def read(self) -> DataFrame:
         """The exposed companies as they stand."""
@@ -87,7 +87,7 @@ def _companies_outside(companies: DataFrame, others: DataFrame) -> DataFrame:
     return companies.distinct().join(others, _COMPANY, "left_anti")
 
 
-def _rows_for(table: KeyedTable, version: int, keys: DataFrame) -> DataFrame:
+def _rows_for(table: LiveTable, version: int, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` after ``version`` that agree with a row of ``keys``."""
     narrowed = table.read(version, only=KeyFilter(keys, keys.columns))
     return skew_join(narrowed, keys, keys.columns, "left_semi")

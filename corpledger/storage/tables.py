@@ -2,7 +2,7 @@
 
 Spark writes each change to a hidden folder, and one rename makes it the next version. Readers
 therefore never see half a write, a replayed write finds its version taken and does nothing, and of
-two writers racing for a version exactly one wins. Versions are never changed or removed.
+two writers racing for a version exactly one wins. Versions are never changed.
 Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
 
 So that reads do not open ever more folders, small versions are now and then packed into a sorted
@@ -24,7 +24,7 @@ from corpledger.storage.files import Location, StagingFolder
 
 # A table is packed once a read would have to open more folders than this.
 MAX_PARTS = 8
-# How long a superseded pack stays for the readers that are still using it.
+# How long a superseded folder stays for the readers that are still using it.
 PACK_RETENTION_SECONDS = 3600
 
 _VERSION_PREFIX = "version="
@@ -189,14 +189,17 @@ class Table(VersionedFolder):
             staged.discard()
             return
 
-        # Only packs that this writer made are ever removed; the versions behind them stay.
+        # Only folders that this writer made are ever removed.
         now = time.monotonic()
         while self._superseded and now - self._superseded[0][0] >= PACK_RETENTION_SECONDS:
             self._superseded.pop(0)[1].discard()
-        covered = [version for version in self._own_packs if version >= first]
-        self._superseded += [(now, self._own_packs.pop(version)) for version in covered]
+        self._superseded += [(now, folder) for folder in self._give_up(range(first, last))]
         self._own_packs[last] = staged
 
+    def _give_up(self, versions: range) -> list[StagingFolder]:
+        """This writer's folders that are needless now that a later pack covers ``versions``."""
+        return [self._own_packs.pop(v) for v in list(self._own_packs) if v in versions]
+
     def _fingerprint(self, rows: DataFrame) -> Row:
         as_text = F.struct(*self.schema.names).cast("string")
         return rows.agg(F.count("*"), F.sum(F.xxhash64(as_text).cast("decimal(28)"))).first()
@@ -337,10 +340,46 @@ class KeyedTable(Table):
             raise FileExistsError(f"another writer has committed {self.path_of(version)}")
         if parts := self._due_parts():
             newest = latest(self._read_parts(parts), self._place, ["version"])
-            is_whole = parts[0].first == self.versions()[0]
+            is_whole = parts[0].first <= self.versions()[0]
             self._pack(parts, newest.where("NOT deleted") if is_whole else newest, self._place)
 
 
+class LiveTable(KeyedTable):
+    """A `KeyedTable` for a writer that never ends, whose size follows its rows, not its age.
+
+    The versions that this writer has committed, which must be numbered without gaps, are removed
+    like superseded packs once a pack covers them. Those of earlier writers stay.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        group: Sequence[str] | None = None,
+    ):
+        super().__init__(spark, path, schema, key, group)
+        self._own_versions: dict[int, StagingFolder] = {}
+
+    def read(self, version: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """As `KeyedTable.read`, but a ``version`` that has been removed is refused."""
+        if version and version not in self.versions():
+            raise FileNotFoundError(f"{self.path_of(version)} has expired or was never written")
+        return super().read(version, only)
+
+    def _settle(self, staged: StagingFolder, version: int) -> bool:
+        committed = super()._settle(staged, version)
+        if committed:
+            self._own_versions[version] = staged
+        return committed
+
+    def _give_up(self, versions: range) -> list[StagingFolder]:
+        # Newest first, so that a version which is still listed has all that it builds on.
+        covered = [v for v in reversed(self._own_versions) if v in versions]
+        return [*map(self._own_versions.pop, covered), *super()._give_up(versions)]
+
+
 class DerivedTable:
     """A table computed group by group from stored facts, kept current as facts arrive.
 
@@ -356,7 +395,7 @@ class DerivedTable:
         derive: Callable[[DataFrame], DataFrame],
     ):
         self.facts = facts
-        self._rows = KeyedTable(facts.spark, path, derive(facts.read(0)).schema, key, facts.group)
+        self._rows = LiveTable(facts.spark, path, derive(facts.read(0)).schema, key, facts.group)
         self._derive = derive
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from corpledger.operators.grouping import latest, union_all
 from corpledger.operators.snapshots import to_snapshots
 from corpledger.runtime import run_together
 from corpledger.storage.snapshot_table import SnapshotTable
-from corpledger.storage.tables import AppendOnlyTable, KeyedTable
+from corpledger.storage.tables import AppendOnlyTable, LiveTable
 from corpledger.streaming.job import StreamJob, derived_job, upsert_job
 
 _QUARANTINE = """
@@ -116,9 +116,9 @@ def silence_alerts(feed: DataFrame, output_dir: str, tolerated_hours: int = 6) -
     """Open an alert while a shard is silent for too long, and close it when the shard resumes."""
     spark = feed.sparkSession
     updates = events.activity_slots(feed, tolerated_hours)
-    slots = KeyedTable(spark, f"{output_dir}/facts", updates.schema, ["shard", "slot"])
+    slots = LiveTable(spark, f"{output_dir}/facts", updates.schema, ["shard", "slot"])
     schema = events.silences(slots.read(0), tolerated_hours).schema
-    alerts = KeyedTable(spark, f"{output_dir}/table", schema, ["shard", "silent_from"])
+    alerts = LiveTable(spark, f"{output_dir}/table", schema, ["shard", "silent_from"])
 
     def merge(batch: DataFrame, version: int) -> None:
         # Any delivery moves the clock for all shards. There are only a few slots per shard and day.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from corpledger.runtime import transient_tables
-from corpledger.storage.tables import DerivedTable, KeyedTable
+from corpledger.storage.tables import DerivedTable, LiveTable
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class StreamJob:
 def upsert_job(updates: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
     """Keep the latest update of each ``key``; one whose optional ``deleted`` is true removes it."""
     schema = updates.drop("deleted").schema
-    table = KeyedTable(updates.sparkSession, f"{output_dir}/table", schema, key)
+    table = LiveTable(updates.sparkSession, f"{output_dir}/table", schema, key)
     return StreamJob(updates, output_dir, table.merge, table.read)
 
 
@@ -79,6 +79,6 @@ def derived_job(
     This serves results that a later fact can take back, which a second streaming aggregate
     cannot express.
     """
-    stored = KeyedTable(facts.sparkSession, f"{output_dir}/facts", facts.schema, fact_key, group)
+    stored = LiveTable(facts.sparkSession, f"{output_dir}/facts", facts.schema, fact_key, group)
     table = DerivedTable(stored, f"{output_dir}/table", key, derive)
     return StreamJob(facts, output_dir, table.merge, table.read)

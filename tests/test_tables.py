@@ -15,6 +15,7 @@ from corpledger.storage.files import Location
 from corpledger.storage.tables import (
     DerivedTable,
     KeyedTable,
+    LiveTable,
     VersionedFolder,
     publish,
     read_published,
@@ -84,6 +85,30 @@ def test_small_batches_touch_one_partition_and_never_rewrite_a_large_table(
     assert rows_of(table.read(3).where("id = 7")) == [(7, "3")]
 
 
+def test_a_live_table_keeps_few_folders_and_those_of_earlier_writers(spark, tmp_path, monkeypatch):
+    def opened():
+        return LiveTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["id"])
+
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "PACK_RETENTION_SECONDS", 0)
+    opened().merge(frame(spark, SCHEMA, (0, "first"), (9, "first")), 1)
+    table, model = opened(), {0: "first", 9: "first"}
+    for version in range(2, 14):
+        before, key, deleted = sorted(model.items()), version % 4, version % 3 == 0
+        change = frame(spark, f"{SCHEMA}, deleted boolean", (key, str(version), deleted))
+        table.merge(change, version)
+        model[key] = str(version)
+        if deleted:
+            del model[key]
+        assert rows_of(table.read(version - 1)) == before
+        assert len(list(tmp_path.rglob("version=*"))) <= 8
+
+    assert rows_of(opened().read()) == sorted(model.items())
+    assert rows_of(opened().read(1)) == [(0, "first"), (9, "first")]
+    with pytest.raises(FileNotFoundError, match="expired"):
+        table.read(4)
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_a_batch_is_compared_exactly_whether_broadcast_or_not(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(grouping, "BROADCAST_KEYS", broadcast_keys)
