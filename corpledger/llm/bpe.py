@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from corpledger.llm.arrays import as_list, lists_of, offsets_of
 from corpledger.llm.frames import once, whole_text, with_fields
 from corpledger.llm.tasks import per_worker, text_udf
-from corpledger.llm.tokenizing import Encoder
+from corpledger.llm.tokenizing import Encoder, byte_level_alphabet
 
 _NO_SYMBOL = -1
 _UNSUPPORTED = (
@@ -93,7 +93,7 @@ class BytePairCodec(Encoder):
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         self._is_byte_level = spec["decoder"] is not None
-        as_bytes = _byte_level_alphabet()
+        as_bytes = {ord(character): byte for byte, character in enumerate(byte_level_alphabet())}
         strings = {
             number: token.translate(as_bytes).encode("latin-1") if self._is_byte_level else token
             for token, number in ids.items()
@@ -171,9 +171,3 @@ def _checked(tokenizer_json: str) -> str:
     ):
         raise ValueError("only plain BPE, with a byte-level decoder or none, is supported")
     return tokenizer_json
-
-
-def _byte_level_alphabet() -> dict[int, int]:
-    """Printable Latin-1 bytes stand for themselves; the others are numbered from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return {0x100 + place: byte for place, byte in enumerate(hidden)}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
+from codecs import charmap_decode
 from itertools import islice
 from pathlib import Path
 
@@ -37,6 +39,11 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Printable ASCII and the Latin and Cyrillic letters that those steps do no more than lower-case.
+# "<" is left out, since special tokens hold it.
+_PLAIN_WORD = re.compile(r"[!-;=-~À-ÖØ-öø-įı-ſЀ-џ]+")
+# The pre-tokeniser's pattern, for the UTF-8 bytes of such a word in lower case.
+_PLAIN_PIECE = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -50,6 +57,13 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def byte_level_alphabet() -> str:
+    """The character for each byte: printable Latin-1 as it is, the others from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    stand_ins = {byte: 0x100 + place for place, byte in enumerate(hidden)}
+    return "".join(chr(stand_ins.get(byte, byte)) for byte in range(256))
+
+
 class Encoder:
     """Encodes chunks of texts with the ``tokenizers`` library, adding no special tokens."""
 
@@ -58,6 +72,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(tokenizer_json))
+        self._alphabet = byte_level_alphabet()
         self._cache: dict[bytes, bytes] = {}
 
     def text_ids(self, text: str) -> list[int]:
@@ -78,28 +93,37 @@ class Encoder:
         before = words.data[words.ends[closed] - 2] | 0x20
         words.split_off_last_byte(closed[(before >= ord("a")) & (before <= ord("z"))])
         numbers, vocabulary = words.numbered()
-        known = self._cache.get
-        packed = [known(word) or self._word_ids(word) for word in as_list(vocabulary)]
-        in_order = pa.array(packed, pa.large_binary()).take(numbers)
+        self._trim_cache()
+        in_order = pa.array(self._packed_ids(as_list(vocabulary)), pa.large_binary()).take(numbers)
         offsets = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets()] // 4
         return lists_of(np.frombuffer(in_order.buffers()[2], np.int32, offsets[-1]), offsets)
 
-    def _word_ids(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not text.isalpha():
-            packed = array("i", self.text_ids(text)).tobytes()
-        elif (lower := word.lower()) != word:
-            return self._cache.get(lower) or self._word_ids(lower)
+    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+        known, learn = self._cache.get, self._learn
+        return [known(word) or learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        """Encode and cache a word. A plain one skips the steps that cost more than its merges."""
+        if word.isalpha():
+            if (lower := word.lower()) != word:
+                return self._cache.get(lower) or self._learn(lower)
+            ids = self.piece_ids(word.decode())
+        elif not _PLAIN_WORD.fullmatch(text := word.decode(errors="replace")):
+            ids = self.text_ids(text)
+        elif (pieces := _PLAIN_PIECE.findall(text.lower().encode())) == [word]:
+            ids = self.piece_ids(charmap_decode(word, "strict", self._alphabet)[0])
         else:
-            ids = self.piece_ids(text) if text.isascii() else self.text_ids(text)
-            packed = array("i", ids).tobytes()
+            return b"".join(self._packed_ids(pieces))
+        packed = array("i", ids).tobytes()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self._cache[word] = packed
+        return packed
+
+    def _trim_cache(self) -> None:
         if len(self._cache) >= _CACHED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             for stale in list(islice(self._cache, _CACHED_WORDS // 2, None)):
                 del self._cache[stale]
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self._cache[word] = packed
-        return packed
 
 
 def _treats_words_alone(spec: dict) -> bool:
@@ -107,6 +131,6 @@ def _treats_words_alone(spec: dict) -> bool:
     return (
         (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-        and not any(map(str.isalpha, special))
+        and all("<" in token for token in special)
         and not set("".join(special).encode()) & set(WHITE_SPACE + _CLOSING_MARKS)
     )

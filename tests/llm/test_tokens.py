@@ -55,10 +55,19 @@ def test_both_encoders_and_the_decoder_equal_the_library(name, texts):
     assert codec.decode(ids).to_pylist() == [library_text(row, name) for row in expected]
 
 
+@pytest.mark.parametrize("kind", [Encoder, BytePairCodec])
+def test_words_that_skip_the_normaliser_equal_the_library(kind):
+    forms = "{0} a{0} {0}a A{0}É {0}{0} 1{0}2 '{0} {0}'S !{0}'ll ?'{0}e {0}<|endoftext|>"
+    texts = [forms.format(chr(code)) for code in range(0x530)]
+    ids = built(kind, WORDS).encode([text.encode() for text in texts])
+    assert ids.to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 10)
-    text = prose(1, 300).title()
-    assert Encoder(read_tokenizer(WORDS)).encode([text.encode()]).to_pylist() == [library_ids(text)]
+    encoder = Encoder(read_tokenizer(WORDS))
+    for text in (prose(1, 300).title(), prose(1, 300), prose(2, 300)):
+        assert encoder.encode([text.encode()]).to_pylist() == [library_ids(text)]
 
 
 def test_the_round_trip_report_equals_the_library(spark, tmp_path):
