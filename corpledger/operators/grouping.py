@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from corpledger.runtime import run_together
+from corpledger.session import LISTED_KEYS
 
 # The most key hashes that are broadcast, at eight bytes each.
 BROADCAST_KEYS = 1_000_000
@@ -90,7 +91,8 @@ def bucket_of(key_hash: Column) -> Column:
 class KeyFilter:
     """Narrows large tables to the keys that occur in a batch, and by chance a few more.
 
-    The range of each key column goes into the scan, where it skips partitions and row groups.
+    The range of each key column goes into the scan, where it skips partitions and row groups. Up to
+    `LISTED_KEYS` keys go there one by one, so that a sorted table is skipped between them too.
     The batch's keys are also hashed and counted. If they are few, the hashes are broadcast and the
     large table is filtered where it is read, without a shuffle.
     """
@@ -105,14 +107,18 @@ class KeyFilter:
             F.collect_set(bucket_of(self._hash)),
             *(F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in ranged),
         )
-        hashes = batch.select(self._hash.alias("_wanted")).distinct()
-        self._hashes, (most_keys, self.buckets, *bounds) = run_together(
-            batch.sparkSession, hashes.checkpoint, summary.first
+        leading = ranged[:1]
+        distinct = batch.select(self._hash.alias("_wanted"), *leading).distinct()
+        distinct, (most_keys, self.buckets, *bounds) = run_together(
+            batch.sparkSession, distinct.checkpoint, summary.first
         )
+        self._hashes = distinct.select("_wanted")
         self.is_small = most_keys <= BROADCAST_KEYS
         self.in_range = F.lit(True)
         for key, (least, most, has_null) in zip(ranged, bounds):
             self.in_range &= F.col(key).between(least, most) | (F.isnull(key) & bool(has_null))
+        if leading and 1 < most_keys <= 2 * LISTED_KEYS:
+            self.in_range &= _listed_in(distinct, *leading)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         hashes = F.broadcast(self._hashes) if self.is_small else never_broadcast(self._hashes)
@@ -145,6 +151,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _listed_in(rows: DataFrame, key: str) -> Column:
+    """A condition that each ``key`` of ``rows`` meets, and that names them if they are few."""
+    values = [value for (value,) in rows.select(key).take(LISTED_KEYS + 1)]
+    # Text that is not valid UTF-8 does not come back as it is stored.
+    is_mangled = any("\N{REPLACEMENT CHARACTER}" in str(value) for value in values)
+    if len(values) > LISTED_KEYS or is_mangled:
+        return F.lit(True)
+    return F.col(key).isin(sorted(set(values) - {None})) | (F.isnull(key) & (None in values))
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in keys))
 

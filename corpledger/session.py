@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from corpledger.runtime import shared_folder
 
+# The most keys that a Parquet scan looks for one by one. It nests a condition for each of them.
+LISTED_KEYS = 256
+
 # Results depend on these: days are UTC days, and a repeated JSON member keeps its last value.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +23,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A longer list of keys skips only the row groups outside its whole range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     # No event is ever too late, so stream state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
