@@ -29,6 +29,13 @@ def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     return let(spelt, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
 
 
+def wide_edit_distance(a: Column, b: Column, max_edits: Column) -> Column:
+    """As `edit_distance`, by Spark's own banded table, for a band of any width in each row."""
+    cores = let(let(F.array(a, b), _reversed_after_common_start), _reversed_after_common_start)
+    found = let(cores, lambda pair: F.call_function("levenshtein", pair[0], pair[1], max_edits))
+    return let(found, lambda distance: F.when(distance < 0, max_edits + 1).otherwise(distance))
+
+
 def _reversed_after_common_start(pair: Column) -> Column:
     def extend(known: Column, power: Column) -> Column:
         step = F.call_function("shiftleft", F.lit(1), power)

@@ -1,20 +1,26 @@
 """Corpus-wide removal of repeated and nearly repeated lines, in Spark SQL alone.
 
 Equal lines are collapsed by a 128-bit digest. The distinct ones meet in a segment-partition join
-(Li, Deng, Wang and Feng 2011, "Pass-Join"): of ``max_edits + 1`` segments of a line, a line within
-``max_edits`` holds one unchanged and hardly shifted. The index and its probes are shuffled as
-hashes, and a line's text is fetched only if it shares a bucket with another line.
+(Li, Deng, Wang and Feng 2011, "Pass-Join"): of ``k + 1`` disjoint segments of a line, a line within
+``k`` edits holds one unchanged and shifted by at most ``k``.
 
-A crowded bucket, such as that of a template's fixed part, is divided again by a second exact rule
-and then cut into tiles. The join only asks whether an earlier match exists, so it emits no pairs.
+Segments have a fixed width, so a line's probes grow with its length and not with the square of its
+threshold. There are three cuts: wide segments that start at a space, wide ones that start anywhere,
+and narrow ones. A line takes the first cut that gives it enough segments and probes that cut and
+those before it, so two matching lines always meet in the earlier of their cuts.
+
+Each line first tries its likeliest match, which settles a crowd of near copies without pairing them
+all. The lines still open then meet all earlier lines of their buckets, in tiles.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpledger.llm.edit_distance import characters, edit_distance
+from corpledger.llm.edit_distance import edit_distance, wide_edit_distance
 from corpledger.llm.frames import (
     DOC_KEY,
     fetch_texts,
@@ -25,17 +31,47 @@ from corpledger.llm.frames import (
     whole_text,
     with_findings,
 )
-from corpledger.operators.grouping import never_broadcast, skew_join, tiled_join
+from corpledger.operators.grouping import never_broadcast, skew_join, tiled_join, union_all
 from corpledger.runtime import Scratch, materialize
 
-_CROWDED_BUCKET = 16
-_LENGTH_CLASS_BITS = 4
+_SEGMENT_CHARS = 14
+_CLASSES_PER_DOUBLING = 4
+# Length classes are indexed in turns, so that only a part of the probes is on disk at a time.
+_TURNS = 4
+
+
+class _Threshold(NamedTuple):
+    """The edits allowed: ``percent`` of the longer line's length, and at least ``edits``."""
+
+    edits: int
+    percent: int
+
+    def between(self, size: Column, other_size: Column) -> Column:
+        """The edits allowed between lines of these sizes."""
+        return self._share(F.greatest(size, other_size), 100)
+
+    def reach(self, size: Column) -> Column:
+        """The most edits allowed between a line of ``size`` and any line that can match it."""
+        return self._share(size, 100 - self.percent)
+
+    def narrow_width(self, least_size: int) -> int:
+        """A width at which each line from ``least_size`` on has more segments than its reach."""
+        rest = 100 - self.percent
+        by_share = least_size * rest // (least_size * self.percent + rest)
+        return min(least_size // (self.edits + 1), by_share, _SEGMENT_CHARS)
+
+    def _share(self, size: Column, whole: int) -> Column:
+        share = F.floor(size.cast("long") * self.percent / whole)
+        return F.greatest(share.cast("int"), F.lit(self.edits))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_near_chars: int = 24
+    docs: DataFrame, max_edits: int = 2, min_near_chars: int = 24, edit_percent: int = 0
 ) -> DataFrame:
-    """Remove every line that equals an earlier line of the corpus or is within ``max_edits``.
+    """Remove every line that equals an earlier line of the corpus or is a few edits from one.
+
+    Two lines may differ by ``max_edits``, or by ``edit_percent`` of the longer one's length if that
+    is more.
 
     Lines end at line feeds and are ordered by ``doc_id`` and position. They are judged against the
     input, so a line goes even if its earlier match goes too. Edits insert, delete or replace one
@@ -49,16 +85,21 @@ def remove_repeated_lines(
         ``docs`` with the cleaned ``text``, the ``n_lines`` that it had apart from blank ones, and
         the ``n_removed`` among them, in place of columns of those names.
     """
-    if min_near_chars < 2 * (max_edits + 1):
+    if not 0 <= edit_percent < 100:
+        raise ValueError("edit_percent must lie between 0 and 99")
+    threshold = _Threshold(max_edits, edit_percent)
+    if threshold.narrow_width(min_near_chars) < 2:
         raise ValueError("min_near_chars must leave two characters for each of the segments")
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.save(_first_occurrences(texts, max_edits, min_near_chars))
-        entries = scratch.save(_shared_entries(lines, max_edits))
-        candidates = scratch.save(_candidates(entries, lines, texts))
-        members = scratch.save(_bucket_members(candidates, max_edits))
-        near = never_broadcast(_with_earlier_match(members, max_edits))
-        kept = lines.join(near, "line_id", "left_anti").select("place.*")
+        places = scratch.save(_first_occurrences(texts))
+        lines = scratch.save(_with_text(places, texts).where(F.col("size") >= min_near_chars))
+        turns = (_entries(lines, threshold, min_near_chars, turn) for turn in range(_TURNS))
+        entries = union_all(*(scratch.save(_shared(turn)) for turn in turns))
+        settled = scratch.save(_matched(_likeliest_pairs(entries, threshold), lines, threshold))
+        pairs = scratch.save(_open_pairs(entries, settled, threshold))
+        near = never_broadcast(settled.union(scratch.save(_matched(pairs, lines, threshold))))
+        kept = places.join(near, "line_id", "left_anti")
         kept = materialize(kept.groupBy(DOC_KEY).agg(F.collect_list("line_no").alias("kept")))
     return with_findings(docs, kept, lambda found: once(_rebuilt(found["kept"])))
 
@@ -67,136 +108,148 @@ def _has_content(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\v\f\r")) != ""
 
 
-def _first_occurrences(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each distinct line's ``line_id``, first ``place`` and ``signatures``."""
-    line, size = F.col("line"), F.col("size")
-    signatures = F.when(size >= min_near_chars, _signatures(line, size, max_edits))
-    first = F.struct(F.struct(*DOC_KEY, "line_no").alias("place"), signatures.alias("signatures"))
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Each distinct line's first `DOC_KEY` and ``line_no``, and a ``line_id`` in their order."""
+    line = F.col("line")
     return (
         texts.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_content(line))
-        .withColumn("size", F.length(line))
-        .withColumns({f"class_{less}": _length_class(size - less) for less in range(max_edits + 1)})
-        .select(F.xxhash64(line), F.xxhash64(size, line), first)
-        .toDF("digest", "second_digest", "first")
+        .select(F.xxhash64(line), F.xxhash64(F.length(line), line), F.struct(*DOC_KEY, "line_no"))
+        .toDF("digest", "second_digest", "place")
         .groupBy("digest", "second_digest")
-        .agg(F.min("first").alias("first"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+        .agg(F.min("place").alias("place"))
+        .select("place.*")
+        .orderBy(*DOC_KEY, "line_no")
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
+def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line_id``, ``line`` and ``size`` of the lines at ``places``."""
+    wanted = places.groupBy(DOC_KEY).agg(F.collect_list(F.struct("line_id", "line_no")).alias("at"))
+
+    def picked(all_lines: Column) -> Column:
+        return F.transform("at", lambda at: at.withField("line", all_lines[at.line_no]))
+
+    lines = fetch_texts(wanted, texts).select(F.inline(let(F.split("text", "\n"), picked)))
+    return lines.select("line_id", "line", F.length("line").alias("size"))
+
+
 def _length_class(size: Column) -> Column:
-    """``size`` rounded down to a few leading bits. Lines of a class are segmented alike."""
-    dropped = F.greatest(F.log2(size).cast("int") + 1 - _LENGTH_CLASS_BITS, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", size, dropped), dropped)
+    return F.floor(F.log2(size) * _CLASSES_PER_DOUBLING).cast("int")
 
 
-def _signatures(line: Column, size: Column, max_edits: int) -> Column:
-    """Hashes of the line's own segments, then of the other substrings with which it probes.
+def _entries(lines: DataFrame, threshold: _Threshold, least_size: int, turn: int) -> DataFrame:
+    """The ``bucket`` of each segment and probe in a turn's length classes, and where it is ``at``.
 
-    Some unchanged segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it.
-    Each segment is therefore placed from the nearer end of the line and shifts by no more than the
-    smaller of the two. A line probes its own length class and those of slightly shorter lines.
+    A segment goes to every class within reach and carries its line's ``n_segments``, which is null
+    for other substrings. A line ``probes`` only its own class.
     """
-
-    def signature(length_class: Column, number: int, shift: int) -> Column:
-        width = F.floor(length_class / (max_edits + 1)).cast("int")
-        from_start = 2 * number <= max_edits
-        start = number * width if from_start else size - (max_edits + 1 - number) * width
-        return F.xxhash64(length_class, F.lit(number), F.substring(line, start + shift + 1, width))
-
-    reach = [min(number, max_edits - number) for number in range(max_edits + 1)]
-    probes = [(n, shift) for n, most in enumerate(reach) for shift in range(-most, most + 1)]
-    probes.sort(key=lambda probe: probe[1] != 0)
-    classes = [F.col(f"class_{less}") for less in range(max_edits + 1)]
-    own, *shorter = (F.array(*(signature(c, *probe) for probe in probes)) for c in classes)
-    further = (
-        F.when(lower != higher, hashes).otherwise(F.array())
-        for higher, lower, hashes in zip(classes, classes[1:], shorter)
+    size, at, cut, length_class = map(F.col, ["size", "at", "cut", "length_class"])
+    reach, narrow = threshold.reach(size), threshold.narrow_width(least_size)
+    classes = F.sequence(_length_class(size - reach), _length_class(size + reach))
+
+    def wide(text: Column | str) -> Column:
+        # With four bytes for each character, a substring is found without a scan.
+        return F.encode(text, "UTF-32")
+
+    def part(text: str, n_chars: Column | int) -> Column:
+        return F.substring(text, 4 * at + 1, 4 * n_chars)
+
+    # No line holds a line feed, so one can mark the start of each segment of the first cut.
+    segment, mark = f"(?s) .{{{_SEGMENT_CHARS - 1}}}", "\n".ljust(_SEGMENT_CHARS)
+    n_marks = F.octet_length("marked") - F.octet_length(F.replace("marked", F.lit("\n")))
+    n_wide = F.floor(size / _SEGMENT_CHARS)
+    own_cut = F.when(F.col("n_marks") > reach, 0).when(n_wide > reach, 1).otherwise(2)
+    width = F.when(cut < 2, _SEGMENT_CHARS).otherwise(narrow)
+    starts = F.when(cut == 0, part("marked", 1) == wide(F.lit("\n"))).otherwise(at % width == 0)
+    is_segment = (cut == F.col("own_cut")) & starts
+    n_segments = F.when(cut == 0, F.col("n_marks")).otherwise(F.floor(size / width).cast("int"))
+    return (
+        lines.withColumn("length_class", F.explode(classes))
+        .where(length_class % _TURNS == turn)
+        .withColumn("probes", length_class == _length_class(size))
+        .withColumn("marked", once(F.regexp_replace("line", segment, mark)))
+        .withColumn("n_marks", once(n_marks))
+        .withColumns({"own_cut": own_cut, "line": wide("line"), "marked": wide("marked")})
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), "own_cut")))
+        .withColumn("at", F.explode(indexes(size - width + 1)))
+        .where((cut > 0) | (part("line", 1) == wide(F.lit(" "))))
+        .where(F.col("probes") | is_segment)
+        .withColumn("bucket", F.xxhash64(length_class, cut, part("line", width)))
+        .withColumn("n_segments", F.when(is_segment, n_segments))
+        .select("bucket", "line_id", "size", "at", "probes", "n_segments")
     )
-    return F.concat(own, *further)
 
 
-def _shared_entries(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``line_id`` and ``bucket`` wherever a segment meets another line, with its ``crowd``."""
-    entries = lines.select("line_id", F.posexplode("signatures").alias("number", "bucket"))
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries of buckets in which a segment has company, with their ``crowd``."""
     buckets = (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("crowd"), F.min("number").alias("number"))
-        .where((F.col("crowd") > 1) & (F.col("number") <= max_edits))
+        .agg(
+            F.count("*").alias("crowd"),
+            (F.bool_or("probes") & F.bool_or(F.isnotnull("n_segments"))).alias("meets"),
+        )
+        .where("crowd > 1 and meets")
     )
-    buckets = never_broadcast(buckets.drop("number"))
-    return skew_join(entries.drop("number"), buckets, ["bucket"], "inner")
+    return skew_join(entries, never_broadcast(buckets.drop("meets")), ["bucket"], "inner")
 
 
-def _candidates(entries: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines of ``entries``, each with its ``place``, its text as ``line`` and its buckets."""
-    buckets = entries.groupBy("line_id").agg(
-        F.collect_set(F.when(F.col("crowd") <= _CROWDED_BUCKET, F.col("bucket"))).alias("small"),
-        F.collect_set(F.when(F.col("crowd") > _CROWDED_BUCKET, F.col("bucket"))).alias("crowded"),
-    )
-    wanted = (
-        lines.join(never_broadcast(buckets), "line_id")
-        .groupBy(*(F.col("place")[name].alias(name) for name in DOC_KEY))
-        .agg(F.collect_list(F.struct("line_id", "place", "small", "crowded")).alias("wanted"))
-    )
+def _aligned(threshold: _Threshold) -> Column:
+    """Whether entry ``b`` is of an earlier line than ``a`` and lies where the edits can move it."""
+    shift, surplus = F.col("a.at") - F.col("b.at"), F.col("a.size") - F.col("b.size")
+    most = threshold.between(F.col("a.size"), F.col("b.size"))
+    is_earlier = F.col("b.line_id") < F.col("a.line_id")
+    return is_earlier & (F.abs(shift) + F.abs(surplus - shift) <= most)
 
-    def with_text(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda w: w.withField("line", all_lines[w.place.line_no]))
 
-    return fetch_texts(wanted, texts).select(F.inline(let(F.split("text", "\n"), with_text)))
+def _likeliest_pairs(entries: DataFrame, threshold: _Threshold) -> DataFrame:
+    """For a ``line_id``, the ``earlier_id`` that comes first in most of its buckets, if several."""
+    entries = entries.select("bucket", F.struct("line_id", "size", "at").alias("a"))
+    firsts = entries.groupBy("bucket").agg(F.min("a").alias("b"))
+    return (
+        skew_join(entries, never_broadcast(firsts), ["bucket"], "inner")
+        .where(_aligned(threshold))
+        .groupBy(F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("earlier_id"))
+        .agg(F.count("*").alias("votes"))
+        .where("votes > 1")
+        .groupBy("line_id")
+        .agg(F.max_by("earlier_id", "votes").alias("earlier_id"))
+    )
 
 
-def _bucket_members(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """One row per line and ``bucket``, with crowded buckets divided by a second signature.
+def _open_pairs(entries: DataFrame, settled: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Each ``line_id`` that is not ``settled`` with every ``earlier_id`` that might match it.
 
-    An edit involves at most two characters. If the alphabet is dealt into ``2 * max_edits + 1``
-    parts, two matching lines are therefore equal once reduced to one of these parts.
+    An edit spoils at most one segment, so one of the lines must find all its others in the other.
     """
-    n_parts = 2 * max_edits + 1
-
-    def refine(codes: Column) -> Column:
-        def divide(part: Column) -> Column:
-            reduced = F.xxhash64(part, F.filter(codes, lambda code: code % n_parts == part))
-            return let(reduced, lambda key: F.transform("crowded", lambda b: F.xxhash64(b, key)))
-
-        buckets = F.flatten(F.transform(indexes(F.lit(n_parts)), divide))
-        return F.struct(buckets.alias("buckets"), _tally(codes).alias("tally"))
-
-    described = ["line_id", "place", "line", F.length("line").alias("size")]
-    codes = F.transform(characters(F.col("line")), lambda character: F.ascii(character))
-    crowded = (
-        candidates.where(F.size("crowded") > 0)
-        .withColumn("refined", once(let(codes, refine)))
-        .select(*described, "refined.tally", F.explode("refined.buckets").alias("bucket"))
-    )
-    return crowded.union(candidates.select(*described, F.lit(0), F.explode("small")))
-
-
-def _tally(codes: Column) -> Column:
-    """32 character counts as two-bit Gray codes, so that one character more or less flips a bit."""
+    members = entries.withColumns({"n_left": F.col("crowd"), "n_right": F.col("crowd")})
+    still_open = members.join(never_broadcast(settled), "line_id", "left_anti")
 
-    def count(tally: Column, code: Column) -> Column:
-        lane = code % 32 * 2
-        flipped = lane + F.getbit(tally, lane).bitwiseXOR(F.getbit(tally, lane + 1))
-        return tally.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), flipped))
+    def n_spoilt(own: str, other: str) -> Column:
+        found = F.when(F.col(f"{other}.probes"), F.col(f"{own}.n_segments"))
+        return F.max(found) - F.count(found)
 
-    return F.aggregate(codes, F.lit(0).cast("long"), count)
+    most = threshold.between(F.col("a.size"), F.col("b.size")).alias("most")
+    return (
+        tiled_join(still_open, members, "bucket", "line_id", _aligned(threshold), "inner")
+        .groupBy("a.line_id", F.col("b.line_id").alias("earlier_id"), most)
+        .agg(F.least(n_spoilt("a", "b"), n_spoilt("b", "a")).alias("n_spoilt"))
+        .where("n_spoilt <= most")
+        .select("line_id", "earlier_id")
+    )
 
 
-def _with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
-    """The ``line_id`` of each line that an earlier line in one of its buckets matches."""
-    crowd = F.count("*")
-    sizes = members.groupBy("bucket").agg(crowd.alias("n_left"), crowd.alias("n_right"))
-    members = skew_join(members, never_broadcast(sizes.where("n_left > 1")), ["bucket"], "inner")
-    size_gap = F.abs(F.col("a.size") - F.col("b.size"))
-    tally_gap = F.bit_count(F.col("a.tally").bitwiseXOR(F.col("b.tally")))
-    plausible = (size_gap <= max_edits) & (size_gap + tally_gap <= 2 * max_edits)
-    matches = F.when(
-        plausible & (F.col("b.place") < F.col("a.place")),
-        edit_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits,
-    )
-    return tiled_join(members, members, "bucket", "line_id", matches, "left_semi").select("line_id")
+def _matched(pairs: DataFrame, lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The ``line_id`` of those ``pairs`` whose lines are within the threshold."""
+    earlier = lines.toDF("earlier_id", "earlier", "earlier_size")
+    pairs = skew_join(pairs, never_broadcast(earlier), ["earlier_id"], "inner")
+    pairs = skew_join(pairs, never_broadcast(lines), ["line_id"], "inner")
+    a, b = F.col("line"), F.col("earlier")
+    most = threshold.between(F.col("size"), F.col("earlier_size"))
+    distance = F.when(most > threshold.edits, wide_edit_distance(a, b, most))
+    distance = distance.otherwise(edit_distance(a, b, threshold.edits))
+    return pairs.where(distance <= most).select("line_id").distinct()
 
 
 def _rebuilt(kept: Column) -> Column:

@@ -32,6 +32,7 @@ from corpledger.session import configure
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.5
+LINE_EDIT_PERCENT = 5
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -133,8 +134,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that the corpus has had before, give or take two edits."""
-    cleaned = remove_repeated_lines(load_corpus_table(spark, data_dir, "documents"))
+    """Each document without the lines that the corpus has had before, within two edits or 5%."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_lines(docs, edit_percent=LINE_EDIT_PERCENT)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 

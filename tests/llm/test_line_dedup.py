@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpledger.llm.edit_distance import edit_distance
+import corpus_pipeline
+from corpledger.llm import queries
+from corpledger.llm.edit_distance import edit_distance, wide_edit_distance
 from corpledger.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import DOCS, documents, odd_rows, prose, write_tables
 from tests.support import frame, in_order, rows_of
 
 
@@ -83,3 +85,43 @@ def test_very_long_lines_are_compared_whole(spark):
     rows = [(1, line), (2, f"X{line[1:-1]}X"), (3, f"Y{line[1:9000]}Y{line[9001:-1]}Y")]
     cleaned = remove_repeated_lines(documents(spark, rows))
     assert rows_of(cleaned, "doc_id", "n_removed") == [(1, 0), (2, 1), (3, 0)]
+
+
+def test_the_wide_distance_equals_dynamic_programming(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("abé🙂", k=rng.choice([0, 1, 8, 90]))) for _ in range(400)]
+    cases = [(text, edited(rng, text, rng.randint(0, 70)), rng.randint(0, 40)) for text in texts]
+    found = frame(spark, "a string, b string, most int", *cases).withColumn(
+        "distance", wide_edit_distance(F.col("a"), F.col("b"), F.col("most"))
+    )
+    assert rows_of(found) == sorted((*case, distance(*case)) for case in cases)
+
+
+def test_report_and_stage_remove_long_lines_with_a_changed_word(spark, tmp_path):
+    line, long_line = prose(1, 80), prose(2, 900)[:4000]
+    rows = [(1, line), (2, line.replace(" ", " changed ", 1)), (3, long_line)]
+    rows += [(4, "X" * 200 + long_line[200:]), (5, long_line[:-201] + "Y" * 201)]
+    folder = write_tables(tmp_path, documents=(DOCS, rows))
+    report = rows_of(queries.line_dedup(spark, folder), "doc_id", "n_removed")
+    assert report == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 0)]
+    staged = corpus_pipeline.dedupe_lines(spark, documents(spark, rows), folder)
+    assert rows_of(staged, "doc_id") == [(1,), (3,), (5,)]
+
+
+def test_a_growing_threshold_equals_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("corpledger.operators.grouping.TILE_ROWS", 4)
+    rng, lines = random.Random(5), []
+    for size in [24, 38, 41, 42, 56, 57, 59, 60, 76, 95, 107, 127, 128, 190, 255, 640]:
+        for gap in [" ", "", "🙂漢字 ", "-longer-words "]:
+            base = prose(f"{size}{gap}", size).replace(" ", gap)[:size]
+            spread = "#".join(base[at : at + 19] for at in range(0, size, 19))
+            lines += [base, spread, base[size // 20 :], base.replace(" ", "_", size // 20)]
+            lines += [edited(rng, base, rng.randint(1, size // 12 + 2)) for _ in range(3)]
+    rng.shuffle(lines)
+    docs = frame(spark, DOCS, *enumerate(lines))
+    most = "greatest(2, greatest(length(a.text), length(b.text)) div 20)"
+    near = f"""b.doc_id < a.doc_id and abs(length(a.text) - length(b.text)) <= {most}
+        and levenshtein(a.text, b.text) <= if(least(len(a.text), len(b.text)) < 24, 0, {most})"""
+    expected = docs.alias("a").join(docs.alias("b"), F.expr(near), "left_semi")
+    removed = remove_repeated_lines(docs, edit_percent=5).where("n_removed = 1")
+    assert rows_of(removed, "doc_id") == rows_of(expected, "doc_id")
