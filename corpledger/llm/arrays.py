@@ -50,9 +50,9 @@ class Words:
         self.ends = np.insert(self.ends, words, cuts)
 
     def join_with_next(self, words: np.ndarray) -> None:
-        """Make one word of each given word, the single byte after it and the next word."""
+        """Make one word of each given word, the separators after it and the next word."""
         self._inside = self._inside.copy()
-        self._inside[self.ends[words]] = True
+        self._inside[ranges(self.ends[words], self.starts[words + 1] - self.ends[words])] = True
         self.starts, self.ends = np.delete(self.starts, words + 1), np.delete(self.ends, words)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from corpledger.llm.arrays import (
@@ -45,6 +46,8 @@ LEET = {
 
 _LEET_COST = 2.5
 _ATTACHED_SYMBOL_COST = 3.0
+# The language model charges nothing for a word without letters, so its characters cost more here.
+_BARE_DIGIT_COST, _BARE_SYMBOL_COST = 4.0, 7.0
 # One double letter or one hyphen is ordinary spelling. More of them are probably padding.
 _ORDINARY_DROP_COST = 7.0
 _PADDING_DROP_COST = 1.0
@@ -54,12 +57,13 @@ _N_SYMBOLS = 32
 _ORDER = 4
 _N_STATES = _N_SYMBOLS ** (_ORDER - 1)
 _BREAK, _NOTHING = 0, -1
-_LINE_FEED = ord("\n")
+_LINE_FEED, _SPACE = ord("\n"), ord(" ")
 _SENTENCE_MARKS = [ord(mark) for mark in ".,;:!?()\"'"]
 
 # A longer run without white space is decoded in consecutive lattices of this many characters.
 _LATTICE_CHARS = 64
 _MIN_SPACED_CHARS = 3
+_GAP = r"[ \t\v\f\r]{2,}|[\t\v\f\r]"
 
 
 def train_character_model(docs: DataFrame) -> np.ndarray:
@@ -109,9 +113,12 @@ def deobfuscate(docs: DataFrame, character_model: np.ndarray) -> DataFrame:
 def restore(texts: list[bytes], character_model: np.ndarray) -> list[str]:
     """The restored texts of one chunk. Each distinct word is decoded once."""
     words = Words(texts, WHITE_SPACE)
-    words.join_with_next(_spaced_out(words))
+    same_line = _same_line(words)
+    links = same_line & _maybe_split(words, character_model)
+    links[_spaced_out(words, same_line)] = True
+    words.join_with_next(np.flatnonzero(links))
     numbers, vocabulary = words.numbered()
-    readings = _changed_readings(vocabulary, character_model)
+    readings = _changed_readings(pc.replace_substring_regex(vocabulary, _GAP, " "), character_model)
     changed = np.flatnonzero(np.isin(numbers, np.fromiter(readings, np.int64), kind="table"))
     rows = np.searchsorted(words.text_starts, words.starts[changed], side="right") - 1
     starts, ends = np.stack([words.starts[changed], words.ends[changed]]) - words.text_starts[rows]
@@ -126,16 +133,55 @@ def restore(texts: list[bytes], character_model: np.ndarray) -> list[str]:
     ]
 
 
-def _spaced_out(words: Words) -> np.ndarray:
+def _same_line(words: Words) -> np.ndarray:
+    """Whether each word but the last is on the same line as the next."""
+    starts_line = np.zeros(len(words.starts) + 1, np.bool_)
+    starts_line[np.searchsorted(words.starts, np.flatnonzero(words.data == _LINE_FEED))] = True
+    return ~starts_line[1:-1]
+
+
+def _maybe_split(words: Words, character_model: np.ndarray) -> np.ndarray:
+    """Whether each word but the last may be a fragment that continues in the next one.
+
+    The model sees past fragments shorter than its order, so a gap between two of them is always
+    left to the lattice. Any other is if the letters around it gain more than closing it costs.
+    """
+    numbers, vocabulary = words.numbered()
+    if len(numbers) < 2:
+        return np.zeros(0, np.bool_)
+    codes, starts, lengths = _spell(vocabulary)
+    letters, is_attached = _leet_letters(codes)
+    symbols = _symbols(np.where(is_attached, letters[:, 0], codes))
+    is_word = np.logical_or.reduceat((symbols != _BREAK) & ~_is_digit(codes), starts)
+
+    def edge(first: np.ndarray, step: int) -> np.ndarray:
+        found = symbols.take(first + step * np.arange(_ORDER - 1)[:, None], mode="wrap")
+        return (found * np.logical_and.accumulate(found != _BREAK) * is_word).astype(np.int32)
+
+    def cost(state: np.ndarray | int, following: np.ndarray) -> np.ndarray:
+        total = 0
+        for symbol in following:
+            gram = state * _N_SYMBOLS + symbol
+            total, state = total + character_model[gram], gram % _N_STATES * (symbol != _BREAK)
+        return total
+
+    heads, tails = edge(starts, 1), edge(starts + lengths - 2, -1)
+    states = sum(symbol * _N_SYMBOLS**back for back, symbol in enumerate(tails))
+    left, right, is_short = numbers[:-1], numbers[1:], lengths <= _ORDER
+    apart = character_model[states * _N_SYMBOLS][left] + cost(0, heads)[right]
+    states, heads = states[left], heads.take(right, axis=1)
+    gains = apart - cost(states, heads) > _ORDINARY_DROP_COST
+    return (states != _BREAK) & (heads[0] != _BREAK) & (gains | is_short[left] & is_short[right])
+
+
+def _spaced_out(words: Words, same_line: np.ndarray) -> np.ndarray:
     """The words that continue in the next one, as part of a run of single characters."""
     first_bytes = words.data[words.starts]
     excess = words.ends - words.starts - 1 - (first_bytes >= 0xC0) - (first_bytes >= 0xE0)
     singles = np.flatnonzero(excess[:-1] == 0)
     after = singles + 1
     closed = (excess[after] == 1) & np.isin(words.data[words.ends[after] - 1], _SENTENCE_MARKS)
-    gaps = words.ends[singles]
-    adjacent = (words.starts[after] == gaps + 1) & (words.data[gaps] == ord(" "))
-    links = singles[adjacent & (closed | (excess[after] == 0))]
+    links = singles[same_line[singles] & (closed | (excess[after] == 0))]
     runs = np.cumsum(np.diff(links, prepend=-2) > 1)
     return links[np.bincount(runs)[runs] >= _MIN_SPACED_CHARS - 1]
 
@@ -149,8 +195,8 @@ def _changed_readings(vocabulary: pa.Array, character_model: np.ndarray) -> dict
     is_inner = (codes != _LINE_FEED) & (np.roll(codes, -1) != _LINE_FEED)
     is_leet = np.isin(codes, list(map(ord, LEET)))
     is_odd = is_leet | (codes == np.roll(codes, 1)) | (is_inner & ~is_letter)
-    has_odd, has_letter = (np.logical_or.reduceat(flags, starts) for flags in (is_odd, is_letter))
-    suspects = np.flatnonzero(has_odd & has_letter)
+    has_odd, has_letter, has_leet = np.logical_or.reduceat([is_odd, is_letter, is_leet], starts, 1)
+    suspects = np.flatnonzero(has_odd & (has_letter | has_leet))
     if not len(suspects):
         return {}
 
@@ -158,8 +204,12 @@ def _changed_readings(vocabulary: pa.Array, character_model: np.ndarray) -> dict
     codes, places = codes[ranges(starts[suspects], lengths)], ranges(0 * lengths, lengths)
     readings, costs = _channel(codes, lengths)
     arcs = _viterbi(readings, costs, np.flatnonzero(places % _LATTICE_CHARS == 0), character_model)
-    is_changed = np.logical_or.reduceat(arcs > 0, np.flatnonzero(places == 0))
-    best = readings[np.arange(len(arcs)), arcs][np.repeat(is_changed, lengths)]
+    best = readings[np.arange(len(arcs)), arcs]
+    flags = [arcs > 0, arcs > 1, _is_digit(best)]
+    is_changed, gains_letter, has_digit = np.logical_or.reduceat(flags, np.where(places == 0)[0], 1)
+    # A number or a row of symbols stays as written unless it is read as a word.
+    is_changed &= has_letter[suspects] | (gains_letter & ~has_digit)
+    best = best[np.repeat(is_changed, lengths)]
     spelt = best[best != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").encode()
     return dict(zip(suspects[is_changed].tolist(), spelt.split(b"\n")))
 
@@ -167,11 +217,10 @@ def _changed_readings(vocabulary: pa.Array, character_model: np.ndarray) -> dict
 def _channel(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Four readings of each character with their costs: itself, nothing, and up to two letters."""
     is_letter = letter_table(codes)[codes]
-    letters = np.zeros((129, 2), np.int64)
-    for written, meant in LEET.items():
-        letters[ord(written), : len(meant)] = code_points(meant)
-    letters = letters[np.minimum(codes, 128)]
-    is_attached = (letters[:, 0] > 0) & ~np.isin(codes, _SENTENCE_MARKS)
+    letters, is_attached = _leet_letters(codes)
+
+    def in_word(flags: np.ndarray) -> np.ndarray:
+        return np.repeat(np.add.reduceat(flags * 1, np.cumsum(lengths) - lengths), lengths)
 
     is_content = is_letter | is_attached
     seen = np.cumsum(is_content)
@@ -181,17 +230,35 @@ def _channel(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
     is_first = run_heads(codes)
     runs = np.cumsum(is_first)
-    n_fillers = np.repeat(np.add.reduceat(is_filler * 1, np.cumsum(lengths) - lengths), lengths)
-    is_repeat = is_content & ~is_first
-    is_padding = np.where(is_repeat, np.bincount(runs)[runs] > 2, n_fillers > 1)
+    # A space is padding only between single characters.
+    is_edge = np.isin(codes, [_SPACE, _LINE_FEED])
+    between_singles = np.roll(is_edge, 2) & np.roll(is_edge | np.isin(codes, _SENTENCE_MARKS), -2)
+    may_pad = is_filler & ((codes != _SPACE) | between_singles)
+    has_letter = in_word(is_letter) > 0
+    is_repeat = is_content & ~is_first & (has_letter | ~_is_digit(codes))
+    is_padding = np.where(is_repeat, np.bincount(runs)[runs] > 2, may_pad & (in_word(may_pad) > 1))
     dropped = np.where(is_padding, _PADDING_DROP_COST, _ORDINARY_DROP_COST)
     dropped[~is_repeat & ~is_filler] = np.inf
-    kept = is_attached * _ATTACHED_SYMBOL_COST
+    bare = np.where(_is_digit(codes), _BARE_DIGIT_COST, _BARE_SYMBOL_COST)
+    kept = is_attached * np.where(has_letter, _ATTACHED_SYMBOL_COST, bare)
 
     readings = np.column_stack([codes, np.full(len(codes), _NOTHING), letters])
     return readings, np.column_stack([kept, dropped, np.where(letters > 0, _LEET_COST, np.inf)])
 
 
+def _leet_letters(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to two letters for each character, and whether it has one and is no sentence mark."""
+    letters = np.zeros((129, 2), np.int64)
+    for written, meant in LEET.items():
+        letters[ord(written), : len(meant)] = code_points(meant)
+    letters = letters[np.minimum(codes, 128)]
+    return letters, (letters[:, 0] > 0) & ~np.isin(codes, _SENTENCE_MARKS)
+
+
+def _is_digit(codes: np.ndarray) -> np.ndarray:
+    return (codes >= ord("0")) & (codes <= ord("9"))
+
+
 def _viterbi(
     readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, character_model: np.ndarray
 ) -> np.ndarray:

@@ -48,6 +48,22 @@ def test_disguises_are_undone_and_other_text_is_left_alone(spark, toxicity_model
     assert values_by(restored, "doc_id", "restored_text") == expected
 
 
+def test_split_words_and_words_without_a_letter_are_restored(spark):
+    # These insults and their disguises are made up for the test.
+    rows = [(n, f"{prose(n, 40)} {['idiot', 'stupid', 'ass'][n % 3]}") for n in range(300)]
+    model = deobfuscation.train_character_model(frame(spark, DOCS, *rows))
+    disguises = {
+        "ass": ["@$$", "4$$", "@ $ $"],
+        "idiot": ["id iot", "1d 10t", "i  d  i  o  t", "i\td\ti\to\tt", "idio t"],
+        "stupid": ["stu pid", "st up  id", "s tupid"],
+    }
+    for word, written in disguises.items():
+        texts = [f"Kalo {disguise} Miren".encode() for disguise in written]
+        assert deobfuscation.restore(texts, model) == [f"Kalo {word} Miren"] * len(texts)
+    plain = ["Ka  lo mi su 10 1000 $100 1,000,000 +++", "id\niot", "id", "iot", ""]
+    assert deobfuscation.restore([text.encode() for text in plain], model) == plain
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model):
     rng, model = random.Random(1), toxicity_model.character_model
 
