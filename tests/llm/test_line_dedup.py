@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corpledger.llm import queries
+from corpledger.llm import line_dedup, queries
 from corpledger.llm.edit_distance import edit_distance, wide_edit_distance
 from corpledger.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import DOCS, documents, odd_rows, prose, write_tables
@@ -125,3 +125,35 @@ def test_a_growing_threshold_equals_a_comparison_of_all_pairs(spark, monkeypatch
     expected = docs.alias("a").join(docs.alias("b"), F.expr(near), "left_semi")
     removed = remove_repeated_lines(docs, edit_percent=5).where("n_removed = 1")
     assert rows_of(removed, "doc_id") == rows_of(expected, "doc_id")
+
+
+def test_probes_are_shuffled_once_and_a_common_phrase_keeps_none(spark, monkeypatch):
+    kept, shared = [], line_dedup._shared
+
+    def watched(*arguments):
+        entries = shared(*arguments)
+        kept.extend(entries.collect())
+        assert "ReusedExchange" in entries._jdf.queryExecution().executedPlan().toString()
+        return entries
+
+    monkeypatch.setattr(line_dedup, "_shared", watched)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines = [f"It is said that {prose(n, 60, letters)}"[:120] for n in range(300)]
+    docs = frame(spark, DOCS, *enumerate([*lines, f"{lines[0]}!"]))
+    removed = remove_repeated_lines(docs, edit_percent=5).where("n_removed = 1")
+    assert rows_of(removed, "doc_id") == [(300,)]
+    assert len({entry.line_id for entry in kept}) < 60
+
+
+def test_turns_lose_no_match_wherever_the_edits_fall(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TURNS", 2)
+    monkeypatch.setattr(line_dedup, "_LEAST_TURN_CHARS", 1)
+    rng, lines = random.Random(7), []
+    for size in [26, 30, 44, 60, 80] * 100 + [100] * 400:
+        base = "".join(rng.choices("cdefghijklmnopqrstuvwxyz     ", k=size))
+        lines += rng.sample([base, edited(rng, base, max(2, size // 20))], 2)
+    docs = frame(spark, DOCS, *enumerate(lines))
+    turns = line_dedup._turns(docs.select(F.length("text").alias("size")))
+    assert [turn.n_parts for turn in turns] == [2, 2, 1]
+    cleaned = remove_repeated_lines(docs, edit_percent=5)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(n, n % 2) for n in range(len(lines))]
