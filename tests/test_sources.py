@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpledger.operators.grouping import without_keys
-from corpledger.sources.key_files import LINES_PER_FILE, read_keys, write_key_list, write_run_files
+from corpledger.session import configure
+from corpledger.sources.key_files import (
+    LINES_PER_FILE,
+    KeyFiles,
+    read_keys,
+    write_key_list,
+    write_run_files,
+)
 from corpledger.sources.response_log import ResponseLog, parse_log_lines
 from tests.support import at, frame, raw, rows_of
 
@@ -57,6 +64,31 @@ def test_a_key_list_is_in_order_across_its_files(spark, tmp_path, settings):
     assert "".join(file.read_text() for file in files).split() == [key for key, _ in ranked[::-1]]
 
 
+def test_chosen_key_files_are_read_alone_and_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    chosen = ["a*", "a?", "a[b]", "a{b,c}", "a b+%41é#", *map(str, range(40))]
+    for run in [*chosen, "ab"]:
+        (tmp_path / f"{run}.txt").write_text(f"key of {run}")
+    files = KeyFiles(spark, str(tmp_path))
+    lines = files.lines([row.file for row in files.runs().collect() if row.run_id in chosen])
+    assert rows_of(lines) == sorted((run, f"key of {run}") for run in chosen)
+    assert lines.rdd.getNumPartitions() <= 8 and files.runs().rdd.getNumPartitions() <= 8
+    assert "INSET" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert files.lines([]).isEmpty()
+
+
+def test_a_cluster_lists_many_folders_with_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        n_tasks = int(configure(spark).conf.get(setting))
+    finally:
+        spark.conf.set(setting, before)
+    assert n_tasks == max(spark.sparkContext.defaultParallelism, 32)
+
+
 def test_a_very_long_body_is_not_taken_for_damage(spark):
     head, tail = entry(1, body="@").split("@")
     line = F.concat(F.lit(head), F.repeat("id", 21_000_000), F.lit(tail)).alias("line")
