@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpledger.functions.documents import with_json_object
-from corpledger.runtime import run_together
+from corpledger.operators.grouping import BROADCAST_KEYS, earliest, never_broadcast, without_keys
+from corpledger.runtime import Scratch, run_together
 from corpledger.sources.schemas import RESPONSES
 from corpledger.storage.tables import AppendOnlyTable
 
@@ -59,15 +60,34 @@ class ResponseLog:
         )
         parsed = parse_log_lines(lines.where(F.trim("line") != ""))
         damaged = F.isnotnull("damage")
-        parsed = parsed.withColumn("line", F.when(damaged, F.col("line"))).checkpoint()
-        attempts = (
-            parsed.where(~damaged)
-            .select("entry.*")
-            .dropDuplicates(["response_id"])
-            .withColumn("sent_day", F.to_date("sent_at"))
-        )
-        run_together(
-            self.spark,
-            lambda: self.attempts.append(attempts),
-            lambda: self.quarantine.append(parsed.where(damaged).drop("entry").distinct()),
-        )
+        line = F.when(damaged, F.col("line")).alias("line")
+        line_id = F.monotonically_increasing_id().alias("line_id")
+        with Scratch(self.spark) as scratch:
+            parsed = scratch.save(parsed.select("file", line, "damage", line_id, "entry.*"))
+            attempts = parsed.where(~damaged).drop(*self.quarantine.schema.names)
+            attempts = attempts.withColumn("sent_day", F.to_date("sent_at"))
+            set_aside = parsed.where(damaged).select(self.quarantine.schema.names).distinct()
+            run_together(
+                self.spark,
+                lambda: self.attempts.append(self._unseen(attempts, scratch).drop("line_id")),
+                lambda: self.quarantine.append(set_aside),
+            )
+
+    def _unseen(self, attempts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The first line of each of ``attempts`` that the log lacks, chosen by ids alone.
+
+        Bodies are most of a log. They are filtered where they are read, unless both the lines to
+        keep and those to leave out are too many to broadcast.
+        """
+        ids = attempts.select(*self.attempts.key, "line_id")
+        firsts = scratch.save(earliest(ids, ["response_id"], ["line_id"]))
+        new = without_keys(firsts, self.attempts.read(), self.attempts.key)
+        new = scratch.save(new.select("line_id"))
+        n_new = new.count()
+        n_others = ids.count() - n_new
+        if min(n_new, n_others) > BROADCAST_KEYS:
+            return attempts.join(never_broadcast(new), "line_id", "left_semi")
+        if n_new <= n_others:
+            return attempts.join(F.broadcast(new), "line_id", "left_semi")
+        others = ids.select("line_id").join(never_broadcast(new), "line_id", "left_anti")
+        return attempts.join(F.broadcast(scratch.save(others)), "line_id", "left_anti")
