@@ -76,3 +76,18 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
     kept = jaccard.drop_near_duplicates(documents(spark, rows))
     assert rows_of(kept, "doc_id", "row") == [(0, "extra"), (7000, "extra"), (7001, "extra")]
     assert sum(compared) < 10 * len(rows)
+
+
+def test_a_crowd_among_many_couples_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, fetch = [], jaccard._PrefixJoin._shingles_of
+
+    def counting(join, sets, pairs):
+        compared.append(pairs.count())
+        return fetch(join, sets, pairs)
+
+    monkeypatch.setattr(jaccard._PrefixJoin, "_shingles_of", counting)
+    rng, firsts = random.Random(2), [0] * 100 + [n - n % 2 for n in range(100, 1500)]
+    rows = [(n, varied(rng, prose(first, 200), 1)) for n, first in enumerate(firsts)]
+    found = jaccard.near_duplicate_components(documents(spark, rows))
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(firsts))
+    assert sum(compared) < len(rows)
