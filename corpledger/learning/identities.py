@@ -19,11 +19,11 @@ from corpledger.functions.time import midnight
 from corpledger.learning.classifier import Features, fit_and_save, with_score
 from corpledger.learning.person_match import agreement
 from corpledger.operators.graph import connected_components
-from corpledger.operators.grouping import latest, skew_join, tiled_join, union_all
+from corpledger.operators.grouping import latest, never_broadcast, skew_join, tiled_join, union_all
 from corpledger.operators.linking import first_role
 from corpledger.operators.ordered import total_count, with_group_totals
 from corpledger.operators.verification import ROLE_KEY
-from corpledger.runtime import materialize
+from corpledger.runtime import Scratch, materialize
 
 # Two descriptions of one person agree in all fields of at least one block, unless they differ in
 # several ways at once. Each block forgives the fault it is named after.
@@ -43,17 +43,26 @@ _MISSPELLINGS = 5
 
 
 def weigh_descriptions(roles: DataFrame) -> DataFrame:
-    """Each distinct ``person`` of `described_roles`, with the ``share`` that has each value."""
-    people = roles.select("person").distinct().checkpoint()
-    population = max(people.count(), _LEAST_POPULATION)
-    fields = [*people.schema["person"].dataType.names, "initial"]
-    values = F.create_map(*(x for name in fields for x in (F.lit(name), _text_of(name))))
-    facts = people.select("person", F.explode(values))
-    shares = facts.groupBy("key", "value").agg((F.count("*") / population).alias("share"))
-    weighed = skew_join(facts, shares, ["key", "value"], "left").groupBy("person")
-    picked = (F.max(F.when(F.col("key") == name, F.col("share"))).alias(name) for name in fields)
-    share = F.struct(*picked, F.lit(population).alias("population"))
-    return materialize(weighed.agg(share.alias("share")))
+    """Each distinct ``person`` of `described_roles`, with the ``share`` that has each value.
+
+    Its ``description_id`` stands in for it wherever its values are not needed.
+    """
+    with Scratch(roles.sparkSession) as scratch:
+        people = roles.select("person").distinct()
+        people = scratch.save(people.withColumn("description_id", F.monotonically_increasing_id()))
+        population = max(people.count(), _LEAST_POPULATION)
+        fields = [*people.schema["person"].dataType.names, "initial"]
+        values = F.posexplode(F.array(*map(_text_of, fields))).alias("field", "value")
+        facts = people.select("description_id", values)
+        counts = facts.groupBy("field", "value").agg(F.count("*").alias("n"))
+        counted = skew_join(facts, counts, ["field", "value"], "left").groupBy("description_id")
+        picked = (
+            (F.max(F.when(F.col("field") == place, F.col("n"))) / population).alias(name)
+            for place, name in enumerate(fields)
+        )
+        share = F.struct(*picked, F.lit(population).alias("population"))
+        shares = never_broadcast(counted.agg(share.alias("share")))
+        return materialize(people.join(shares, "description_id"))
 
 
 def labelled_pairs(
@@ -72,13 +81,16 @@ def labelled_pairs(
         "label_id",
     )
     pairs = latest(pairs, ["role_a", "role_b"], ["labelled_at", "label_id"])
-    described = skew_join(roles, descriptions, ["person"], "inner").select(
-        _role(F.col("role_kind") != "controller", F.col("role_id")), F.struct("person", "share")
-    )
-    for side in ("a", "b"):
-        pairs = pairs.join(described.toDF(f"role_{side}", side), f"role_{side}")
+    role = _role(F.col("role_kind") != "controller", F.col("role_id")).alias("role")
+    labelled = pairs.select(F.explode(F.array("role_a", "role_b")).alias("role")).distinct()
+    holders = roles.select(role, "person").join(labelled, "role", "left_semi")
     held_out = F.col("labelled_at") >= midnight(test_from)
-    return pairs.select("a", "b", "same_person", held_out.alias("held_out"))
+    with Scratch(roles.sparkSession) as scratch:
+        described = skew_join(holders, descriptions, ["person"], "inner")
+        described = scratch.save(described.select("role", _description().alias("description")))
+        for side in ("a", "b"):
+            pairs = pairs.join(described.toDF(f"role_{side}", side), f"role_{side}")
+        return materialize(pairs.select("a", "b", "same_person", held_out.alias("held_out")))
 
 
 def fit_identity_model(pairs: DataFrame, path: str) -> PipelineModel:
@@ -110,19 +122,27 @@ def resolve_people(
     alike = agreement("a.person", "b.person")
     same_home = F.coalesce(alike["postal_code"], F.lit(False))
     related = same_home | alike["surname"].isin("same", "misspelt")
-    pairs = _block_pairs(descriptions, related & (_expected_lookalikes() <= max_lookalikes))
-    scored = with_score(pairs, identity_features(), model, "score")
-    ends = F.to_json("a.person").alias("src"), F.to_json("b.person").alias("dst")
-    matches = materialize(scored.where(F.col("score") >= min_score).select(*ends))
-
-    # Roles are tied to their description only if it is telling enough to match itself.
+    is_candidate = related & (_expected_lookalikes() <= max_lookalikes)
     holder = F.when(F.isnotnull("person_id"), F.concat_ws(":", F.lit("person"), "person_id"))
     held = roles.withColumn("node", F.coalesce(holder, F.concat_ws(":", *ROLE_KEY)))
-    ties = held.select(F.to_json("person").alias("src"), F.col("node").alias("dst")).distinct()
-    telling = matches.where("src = dst").select("src").distinct()
-    links = union_all(skew_join(ties, telling, ["src"], "left_semi"), matches.where("src != dst"))
 
-    linked = skew_join(held, connected_components(materialize(links)), ["node"], "left")
+    def accepted(pairs: DataFrame) -> DataFrame:
+        scored = with_score(pairs, identity_features(), model, "score")
+        return scored.where(F.col("score") >= min_score)
+
+    with Scratch(roles.sparkSession) as scratch:
+        matches = accepted(_block_pairs(descriptions, is_candidate, scratch))
+        matches = scratch.save(matches.select("src", "dst").distinct())
+
+        # Roles are tied to their description only if it is telling enough to match itself.
+        selves = descriptions.where(F.size(_blocks()) > 0)
+        selves = selves.withColumns({"a": _description(), "b": _description()})
+        telling = accepted(selves.where(is_candidate)).select("person", "description_id")
+        ties = skew_join(held, never_broadcast(telling), ["person"], "inner")
+        ties = scratch.save(ties.select("description_id", "node").distinct())
+        components = connected_components(scratch.save(_holder_links(ties, matches, scratch)))
+
+    linked = skew_join(held, components, ["node"], "left")
     people = with_group_totals(
         linked.drop("person").withColumn("component", F.coalesce("component", "node")),
         ["component"],
@@ -140,17 +160,45 @@ def resolve_people(
     )
 
 
-def _block_pairs(descriptions: DataFrame, condition: Column) -> DataFrame:
-    """The pairs ``a`` and ``b`` in a block that meet ``condition``, each with itself included."""
-    blocks = F.array_compact(F.array(*(_block(name, parts) for name, parts in BLOCKS.items())))
-    members = descriptions.withColumn("block", F.explode(blocks))
-    crowd = F.count("*")
-    sizes = members.groupBy("block").agg(crowd.alias("n_left"), crowd.alias("n_right"))
-    members = skew_join(members, sizes, ["block"], "inner")
-    wanted = (F.col("a.person") <= F.col("b.person")) & condition
-    pairs = tiled_join(members, members, "block", "person", wanted, "inner")
+def _block_pairs(descriptions: DataFrame, condition: Column, scratch: Scratch) -> DataFrame:
+    """The different descriptions ``a`` and ``b`` that meet ``condition``, once per shared block.
+
+    ``src`` and ``dst`` are their ids. A description is sent only to blocks in which it has company.
+    """
+    places = descriptions.select("description_id", F.explode(_blocks()).alias("block"))
+    crowds = places.groupBy("block").agg(F.count("*").alias("n_left")).where("n_left > 1")
+    shared = (
+        skew_join(places, never_broadcast(crowds), ["block"], "inner")
+        .groupBy("description_id")
+        .agg(F.collect_list(F.struct("block", "n_left")).alias("blocks"))
+    )
+    members = scratch.save(descriptions.join(never_broadcast(shared), "description_id"))
+    members = members.select("*", F.inline("blocks")).withColumn("n_right", F.col("n_left"))
+    src, dst = F.col("a.description_id"), F.col("b.description_id")
+    wanted = (src < dst) & condition
+    pairs = tiled_join(members, members, "block", "description_id", wanted, "inner")
     sides = (F.struct(f"{side}.person", f"{side}.share").alias(side) for side in ("a", "b"))
-    return pairs.select(*sides).distinct()
+    return pairs.select(src.alias("src"), dst.alias("dst"), *sides)
+
+
+def _holder_links(ties: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges between the holders that ``ties`` to descriptions and ``matches`` of these connect.
+
+    A description's first holder stands in for it, so the many with one holder and no match add no
+    edge. One that has no holder stays a node, since it can still connect its matches.
+    """
+    firsts = scratch.save(ties.groupBy("description_id").agg(F.min("node").alias("first")))
+    firsts = never_broadcast(firsts)
+    shared = skew_join(ties, firsts, ["description_id"], "inner").select("first", "node")
+    for end in ("src", "dst"):
+        node = F.coalesce("first", F.concat_ws(":", F.lit("description"), end))
+        matches = skew_join(matches, firsts.toDF(end, "first"), [end], "left")
+        matches = matches.withColumn(end, node).drop("first")
+    return union_all(shared.toDF("src", "dst"), matches).where("src != dst")
+
+
+def _description() -> Column:
+    return F.struct("person", "share")
 
 
 def _expected_lookalikes() -> Column:
@@ -175,6 +223,10 @@ def _expected_lookalikes() -> Column:
     return reduce(mul, (F.coalesce(part, F.lit(1)) for part in shares), share("population"))
 
 
+def _blocks() -> Column:
+    return F.array_compact(F.array(*(_block(name, parts) for name, parts in BLOCKS.items())))
+
+
 def _block(name: str, parts: tuple[str, ...]) -> Column:
     """The block a ``person`` falls in; null if one of its parts is unknown."""
     values = [_text_of(part) for part in parts]

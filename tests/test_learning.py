@@ -122,6 +122,26 @@ def test_identities_join_spellings_and_keep_relatives_apart(spark, resolve_peopl
     assert clusters[:8] == [1, 1, 1, 1, 4, 5, 6, 7] and 1 not in clusters[8:]
 
 
+def test_only_holders_linked_to_others_enter_the_graph(spark, resolve_people, monkeypatch):
+    edges, components = [], identities.connected_components
+
+    def watched(links):
+        edges.extend(map(sorted, rows_of(links)))
+        return components(links)
+
+    monkeypatch.setattr(identities, "connected_components", watched)
+    address = {"locality": "Northby", "postal_code": "ZZ1 1ZZ"}
+    names = ["QUILLFEATHER, Orla", "QUILFEATHER, Orla", "BRANDT, Tam", "VOSKUIL, Wyn"]
+    officers = [
+        dict(full_name=name, person_id=n, birth_year=year, birth_month=year % 11, address=address)
+        for n, (name, year) in enumerate(zip(names, [1970, 1970, 1950, 1985]), 1)
+    ]
+    records = role_records(raw(spark, "officers", *officers), raw(spark, "controllers"))
+    people = resolve_people(person_match.described_roles(records))
+    assert rows_of(people, "role_id", "cluster_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+    assert edges == [["person:1", "person:2"]]
+
+
 @pytest.mark.parametrize(
     ("query", "score", "truth", "least"),
     [
