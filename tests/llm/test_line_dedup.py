@@ -157,3 +157,17 @@ def test_turns_lose_no_match_wherever_the_edits_fall(spark, monkeypatch):
     assert [turn.n_parts for turn in turns] == [2, 2, 1]
     cleaned = remove_repeated_lines(docs, edit_percent=5)
     assert rows_of(cleaned, "doc_id", "n_removed") == [(n, n % 2) for n in range(len(lines))]
+
+
+def test_the_stage_shuffles_lines_of_one_length_a_share_at_a_time(spark, monkeypatch):
+    shuffled, shared = [], line_dedup._shared
+
+    def counting(entries, *more):
+        shuffled.append(entries.count())
+        return shared(entries, *more)
+
+    monkeypatch.setattr(line_dedup, "_shared", counting)
+    monkeypatch.setattr(line_dedup, "_LEAST_TURN_CHARS", 4000)
+    docs = frame(spark, DOCS, *((n, prose(n, 40)[:100]) for n in range(100)))
+    assert corpus_pipeline.dedupe_lines(spark, docs, "").count() == 100
+    assert max(shuffled) < 0.4 * sum(shuffled)
