@@ -9,6 +9,7 @@ import corpus_pipeline
 from corpledger.llm import line_dedup, queries
 from corpledger.llm.edit_distance import edit_distance, wide_edit_distance
 from corpledger.llm.line_dedup import remove_repeated_lines
+from corpledger.runtime import Scratch
 from tests.llm.corpora import DOCS, documents, odd_rows, prose, write_tables
 from tests.support import frame, in_order, rows_of
 
@@ -171,3 +172,28 @@ def test_the_stage_shuffles_lines_of_one_length_a_share_at_a_time(spark, monkeyp
     docs = frame(spark, DOCS, *((n, prose(n, 40)[:100]) for n in range(100)))
     assert corpus_pipeline.dedupe_lines(spark, docs, "").count() == 100
     assert max(shuffled) < 0.4 * sum(shuffled)
+
+
+def test_a_crowd_at_the_threshold_is_exact_and_its_pairs_are_never_stored(spark, monkeypatch):
+    stored, save = [], Scratch.save
+
+    def counting(scratch, rows):
+        saved = save(scratch, rows)
+        if "bucket" not in saved.columns:
+            stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counting)
+    rng, lines = random.Random(9), []
+    for _ in range(300):
+        line = prose(9, 60)[:200]
+        for at in rng.sample(range(190), 2):
+            word = "".join(rng.choices("bcfgjp", k=rng.randint(3, 5)))
+            line = line[:at] + word + line[at + rng.randint(0, 3) :]
+        lines.append(line)
+    docs = frame(spark, DOCS, *enumerate(lines))
+    near = """b.doc_id < a.doc_id
+        and levenshtein(a.text, b.text, 10) between 0 and greatest(len(a.text), len(b.text)) / 20"""
+    expected = rows_of(docs.alias("a").join(docs.alias("b"), F.expr(near), "anti"), "doc_id")
+    assert rows_of(corpus_pipeline.dedupe_lines(spark, docs, ""), "doc_id") == expected
+    assert 100 < len(expected) < 280 and max(stored) < 5 * len(lines)
