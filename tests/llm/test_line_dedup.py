@@ -1,6 +1,8 @@
 """Line removal and its edit distance against dynamic programming over all pairs."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,3 +199,22 @@ def test_a_crowd_at_the_threshold_is_exact_and_its_pairs_are_never_stored(spark,
     expected = rows_of(docs.alias("a").join(docs.alias("b"), F.expr(near), "anti"), "doc_id")
     assert rows_of(corpus_pipeline.dedupe_lines(spark, docs, ""), "doc_id") == expected
     assert 100 < len(expected) < 280 and max(stored) < 5 * len(lines)
+
+
+def test_the_copy_of_all_lines_is_gone_before_any_are_compared(spark, monkeypatch):
+    files, left, turns, matched = [], [], line_dedup._turns, line_dedup._matched
+
+    def listing(lines):
+        files.extend(Path(urlparse(name).path) for name in lines.inputFiles())
+        assert all(file.exists() for file in files)
+        return turns(lines)
+
+    def looking(*arguments):
+        left.append(sum(file.exists() for file in files))
+        return matched(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_turns", listing)
+    monkeypatch.setattr(line_dedup, "_matched", looking)
+    docs = frame(spark, DOCS, (1, prose(1, 30)), (2, prose(2, 30)), (3, f"{prose(1, 30)}!"))
+    assert rows_of(remove_repeated_lines(docs), "doc_id", "n_removed") == [(1, 0), (2, 0), (3, 1)]
+    assert files and left == [0]
