@@ -91,3 +91,22 @@ def test_a_crowd_among_many_couples_is_not_compared_pair_by_pair(spark, monkeypa
     found = jaccard.near_duplicate_components(documents(spark, rows))
     assert rows_of(found, "doc_id", "component_id") == list(enumerate(firsts))
     assert sum(compared) < len(rows)
+
+
+def test_sets_that_share_a_rare_shingle_by_chance_are_never_paired(spark, monkeypatch):
+    paired, connect = [], jaccard._PrefixJoin.connect
+
+    def counting(join, sets, postings):
+        paired.append(postings.select("group").distinct().count())
+        return connect(join, sets, postings)
+
+    def text(n):
+        own, common = (f"own{n}-{k}" for k in range(5)), (f"common{k}" for k in range(79))
+        by_chance = (f"rare{(n + k) % 200}" for k in range(2))
+        return " ".join([*own, *by_chance, *(f"late{n}-{k % 14}" for k in range(56)), *common])
+
+    monkeypatch.setattr(jaccard._PrefixJoin, "connect", counting)
+    rows = [*((n, text(n)) for n in range(200)), (200, f"{text(7)} more")]
+    found = jaccard.near_duplicate_components(documents(spark, rows), shingle_words=1)
+    assert rows_of(found) == brute_force(rows, 1, 80)
+    assert (200, 101, 7) in rows_of(found) and paired == [2]
