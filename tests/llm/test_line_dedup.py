@@ -218,3 +218,15 @@ def test_the_copy_of_all_lines_is_gone_before_any_are_compared(spark, monkeypatc
     docs = frame(spark, DOCS, (1, prose(1, 30)), (2, prose(2, 30)), (3, f"{prose(1, 30)}!"))
     assert rows_of(remove_repeated_lines(docs), "doc_id", "n_removed") == [(1, 0), (2, 0), (3, 1)]
     assert files and left == [0]
+
+
+def test_the_probes_of_a_crowd_are_not_tried_against_each_other(spark, monkeypatch):
+    meet = line_dedup._meet
+
+    def guarded(threshold):
+        both_probes = F.col("a.n_segments") + F.col("b.n_segments") == 0
+        return F.when(both_probes, F.raise_error(F.lit("two probes"))).otherwise(meet(threshold))
+
+    monkeypatch.setattr(line_dedup, "_meet", guarded)
+    docs = frame(spark, DOCS, *((n, f"{prose(1, 30)} {n}") for n in range(50)))
+    assert rows_of(corpus_pipeline.dedupe_lines(spark, docs, ""), "doc_id") == [(0,)]
