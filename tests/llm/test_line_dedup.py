@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpledger.llm import line_dedup, queries
-from corpledger.llm.edit_distance import edit_distance, wide_edit_distance
+from corpledger.llm.edit_distance import edit_distance, piecewise_distance, wide_edit_distance
 from corpledger.llm.line_dedup import remove_repeated_lines
 from corpledger.runtime import Scratch
 from tests.llm.corpora import DOCS, documents, odd_rows, prose, write_tables
@@ -230,3 +230,71 @@ def test_the_probes_of_a_crowd_are_not_tried_against_each_other(spark, monkeypat
     monkeypatch.setattr(line_dedup, "_meet", guarded)
     docs = frame(spark, DOCS, *((n, f"{prose(1, 30)} {n}") for n in range(50)))
     assert rows_of(corpus_pipeline.dedupe_lines(spark, docs, ""), "doc_id") == [(0,)]
+
+
+def test_the_piecewise_distance_is_never_too_small(spark):
+    rng = random.Random(1)
+    texts = [prose(n, 60)[: rng.choice([0, 1, 32, 33, 70, 150])] for n in range(200)]
+    texts += ["ab🙂" * 40] * 20
+    cases = [(text, edited(rng, text, rng.randint(0, 12)), rng.randint(0, 12)) for text in texts]
+    found = frame(spark, "a string, b string, most int", *cases).withColumn(
+        "bound", piecewise_distance(F.col("a"), F.col("b"), F.col("most"))
+    )
+    assert all(distance(a, b, most) <= bound <= most + 1 for a, b, most, bound in rows_of(found))
+
+
+def test_lone_near_copies_need_neither_families_nor_the_whole_table(spark, monkeypatch):
+    crowded, families = [], line_dedup._families
+
+    def counting(entries):
+        crowded.append(entries.count())
+        return families(entries)
+
+    monkeypatch.setattr(line_dedup, "_families", counting)
+    monkeypatch.setattr(line_dedup, "wide_edit_distance", lambda a, *_: F.raise_error(a))
+    lines = [prose(n, 400) for n in range(5)]
+    lines += [edited(random.Random(line), line, 40) for line in lines]
+    cleaned = remove_repeated_lines(frame(spark, DOCS, *enumerate(lines)), edit_percent=5)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(n, n // 5) for n in range(10)]
+    assert crowded == [0]
+
+
+def test_lines_that_share_only_a_repeated_word_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "wide_edit_distance", lambda a, *_: F.raise_error(a))
+    lines = ["again " * 100 + f"{letter * 4} " * 100 for letter in "bcdeFHJK"]
+    cleaned = remove_repeated_lines(frame(spark, DOCS, *enumerate(lines)), edit_percent=5)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(n, 0) for n in range(len(lines))]
+
+
+def test_a_line_of_long_words_probes_only_at_its_spaces(spark):
+    line = " ".join(f"{n:012}" for n in range(40))
+    lines = frame(spark, "line_id long, line string, size int", (0, line, len(line)))
+    (turn,) = line_dedup._turns(lines)
+    entries = line_dedup._entries(lines, line_dedup._Threshold(2, 5), 24, turn)
+    assert {entry.at for entry in entries.collect()} == set(range(0, len(line), 13))
+
+
+def test_lines_meet_across_length_classes_and_cuts(spark):
+    rng, lines = random.Random(11), []
+    for size in [64, 128, 256, 512]:
+        for word_chars in [*range(3, 24)] * 4:
+            letters = (rng.choices("cdefghijklmnop", k=word_chars) for _ in range(size))
+            line = longer = " ".join(map("".join, letters))[: size - 1]
+            for added in rng.choice(" x") * (size // 20):
+                at = rng.randrange(size)
+                longer = longer[:at] + added + longer[at:]
+            lines += rng.sample([line, longer], 2)
+    cleaned = remove_repeated_lines(frame(spark, DOCS, *enumerate(lines)), edit_percent=5)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(n, n % 2) for n in range(len(lines))]
+
+
+def test_entries_are_made_once_and_joined_without_sorting(spark):
+    texts = [prose(1, 40), f"{prose(1, 40)}!"]
+    rows = ((n, text, len(text)) for n, text in enumerate(texts))
+    lines = frame(spark, "line_id long, line string, size int", *rows)
+    threshold, (turn,) = line_dedup._Threshold(2, 5), line_dedup._turns(lines)
+    shared = line_dedup._shared(line_dedup._entries(lines, threshold, 24, turn), threshold, 2)
+    assert {entry.line_id for entry in shared.collect()} == {0, 1}
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning") <= 3 and "SortMergeJoin" not in plan
+    assert plan.count("regexp_replace") == len(line_dedup._SPACED_WIDTHS)
