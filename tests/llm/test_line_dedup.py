@@ -298,3 +298,20 @@ def test_entries_are_made_once_and_joined_without_sorting(spark):
     plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert plan.count("- Exchange hashpartitioning") <= 3 and "SortMergeJoin" not in plan
     assert plan.count("regexp_replace") == len(line_dedup._SPACED_WIDTHS)
+
+
+def test_the_plans_of_the_stage_stay_small_however_many_turns_it_takes(spark, monkeypatch):
+    turns, later, shared, families = [], [], line_dedup._shared, line_dedup._families
+
+    def noted(plans, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "_shared", lambda *given: noted(turns, shared(*given)))
+    monkeypatch.setattr(line_dedup, "_families", lambda entries: families(noted(later, entries)))
+    monkeypatch.setattr(line_dedup, "_LEAST_TURN_CHARS", 4000)
+    docs = frame(spark, DOCS, *((n, f"{prose(n // 2, 40)[:99]}{n % 2}") for n in range(100)))
+    kept = rows_of(corpus_pipeline.dedupe_lines(spark, docs, ""), "doc_id")
+    assert kept == [(n,) for n in range(0, 100, 2)]
+    assert len(turns) == 3 and max(plan.count("Generate") for plan in turns) <= 15
+    assert [plan.count("Relation") for plan in later] == [1]
