@@ -315,3 +315,34 @@ def test_the_plans_of_the_stage_stay_small_however_many_turns_it_takes(spark, mo
     assert kept == [(n,) for n in range(0, 100, 2)]
     assert len(turns) == 3 and max(plan.count("Generate") for plan in turns) <= 15
     assert [plan.count("Relation") for plan in later] == [1]
+
+
+@pytest.mark.parametrize("shared", ["word", "passage", "phrase"])
+def test_looking_up_a_crowd_makes_a_few_rows_for_each_line(spark, monkeypatch, shared):
+    made, grid_join = [], line_dedup.grid_join
+
+    def counting(*arguments):
+        joined = grid_join(*arguments)
+        made.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(line_dedup, "grid_join", counting)
+    start = {"word": "again " * 30, "passage": prose(4, 30), "phrase": "Incontrovertibly:so "}
+    rng = random.Random(4)
+    ends = ("".join(rng.choices("cdefghijklmnopqrstuvwxyz     ", k=60)) for _ in range(200))
+    lines = [start[shared] + end for end in ends]
+    lines += [edited(rng, line, 3) for line in lines[100:120]]
+    cleaned = remove_repeated_lines(frame(spark, DOCS, *enumerate(lines)), edit_percent=5)
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(n, n // 200) for n in range(220)]
+    assert 0 < max(made) < 10 * len(lines)
+
+
+def test_common_ends_that_overlap_are_stripped_only_once(spark):
+    texts = [unit * n for unit in ["a", "a🙂", "\ufeffé"] for n in [0, 1, 7, 8, 15, 16, 17]]
+    texts += [f"{text}b{text}" for text in texts]
+    pairs = [(a, b) for a in texts for b in texts]
+    a, b = F.col("a"), F.col("b")
+    found = frame(spark, "a string, b string", *pairs).withColumns(
+        {"narrow": edit_distance(a, b, 5), "wide": wide_edit_distance(a, b, F.lit(5))}
+    )
+    assert rows_of(found) == sorted((*pair, *[distance(*pair, 5)] * 2) for pair in pairs)
